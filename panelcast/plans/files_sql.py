@@ -4,8 +4,8 @@ from panelcast.plans.master_sql import strip_sql
 
 
 def _fields(expr: str, sep: str) -> str:
-    pat = f'(?:^|{sep})("(?:[^"]|"")*"|[^{sep}]*)'
-    toks = f"regexp_extract_all({expr}, '{pat}', 1)"
+    pat = f'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
+    toks = f"regexp_extract_all('{sep}' || {expr}, '{pat}', 1)"
     return (f"list_transform({toks}, lambda t: CASE WHEN t LIKE '\"%\"' AND length(t) >= 2 "
             f"THEN replace(t[2:length(t) - 1], '\"\"', '\"') ELSE t END)")
 

@@ -161,3 +161,23 @@ def named_transform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_lines_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_report_lines(read_table(spark, source_dir, "slaughter_rows"))
+
+
+# Raw delimited files of a delivery folder, as the catalog scan loads them.
+RAW_FILE_CATALOG = (
+    DatasetEntry("abates", "abates.csv", "fact", "report_csv"),
+    DatasetEntry("estabelecimentos", "estabelecimentos.csv", "dimension", "csv"),
+    DatasetEntry("fertilizantes_estab", "fertilizantes_estab.csv", "dimension", "csv"),
+)
+
+
+def catalog_scan(spark: SparkSession, folder: str, entries=RAW_FILE_CATALOG) -> DataFrame:
+    """Load every configured dataset of ``folder`` and report what was read.
+
+    An absent dimension is logged and reported as skipped; an absent fact
+    file raises :class:`~panelcast.sources.catalog.MissingFactError`.
+    """
+    from panelcast.sources.catalog import catalog_status
+
+    loaded = load_catalog(spark, folder, entries)
+    return catalog_status(spark, loaded, entries)

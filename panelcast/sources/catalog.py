@@ -28,16 +28,19 @@ class DatasetEntry:
     name: str
     file: str
     role: str = "dimension"  # "fact" or "dimension"
-    fmt: str = "parquet"  # "parquet" or "csv"
+    fmt: str = "parquet"  # "parquet", "csv" or "report_csv"
     transform: str | None = None
 
 
 def read_entry(spark: SparkSession, folder: str, entry: DatasetEntry) -> DataFrame:
     path = f"{folder.rstrip('/')}/{entry.file}"
-    if entry.fmt == "csv":
-        from panelcast.sources.csv_files import read_report_csv
+    if entry.fmt == "report_csv":
+        from panelcast.sources.report_files import read_report_csv
 
         return read_report_csv(spark, path)
+    if entry.fmt == "csv":
+        return (spark.read.option("header", True).option("sep", ";")
+                .option("encoding", "ISO-8859-1").csv(path))
     return spark.read.parquet(path)
 
 

@@ -73,12 +73,16 @@ def decode_files(lines: DataFrame) -> DataFrame:
 
 def _field_pattern(sep: str) -> str:
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    return f'(?:^|{s})("(?:[^"]|"")*"|[^{s}]*)'
+    return f'{s}("(?:[^"]|"")*"|[^{s}]*)'
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """CSV fields of ``line`` for a fixed separator, quotes removed."""
-    toks = F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 1)
+    """CSV fields of ``line`` for a fixed separator, quotes removed.
+
+    The separator is prefixed to the line so that every field match starts
+    with one and is never empty, which keeps leading empty fields.
+    """
+    toks = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep)), 1)
     return F.transform(
         toks,
         lambda t: F.when(t.rlike(r'(?s)^".*"$'),
@@ -203,19 +207,19 @@ def read_report_csv(spark: SparkSession, path: str, sep: str = ";",
                     ) -> DataFrame:
     """Read a delimited report file with a header into text columns.
 
-    Over-long lines are dropped and short lines padded with nulls.  One
-    spare column in the schema catches the first extra field; empty fields
-    are kept as empty text while reading so that an empty extra field still
-    marks its line as over-long, and become null afterwards.
+    Spark's CSV reader decodes the file and drops each file's header line,
+    but with quoting off and a separator that never occurs it returns every
+    line whole; the fields are then split with the CSV-aware tokenizer, so
+    the field count is exact: over-long lines (an empty extra field
+    included) are dropped, short lines padded with nulls, empty fields null.
     """
-    extra = "_extra"
-    schema = ", ".join(f"`{c}` string" for c in list(columns) + [extra])
-    df = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-          .option("mode", "PERMISSIVE").option("nullValue", "\u0000\u0000")
-          .option("emptyValue", "").option("escape", '"')
-          .schema(schema).csv(path))
-    kept = df.where(F.col(extra).isNull())
-    return kept.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns])
+    raw = (spark.read.option("header", True).option("sep", "\u0000").option("quote", "")
+           .option("encoding", encoding).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).schema("line string").csv(path))
+    fields = raw.select(split_fields(F.col("line"), sep).alias("_f"))
+    kept = fields.where(F.size("_f") <= F.lit(len(columns)))
+    return kept.select(*[F.nullif(F.get(F.col("_f"), F.lit(i)), F.lit("")).alias(c)
+                         for i, c in enumerate(columns)])
 
 
 def dialects(lines: DataFrame) -> DataFrame:
