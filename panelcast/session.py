@@ -80,3 +80,14 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over all task slots.
+
+    Per-group Python stages do real work on small inputs; an explicit
+    partition count keeps adaptive execution from coalescing their groups
+    into a few tasks, and the following ``groupBy`` reuses this partitioning.
+    """
+    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    return df.repartition(n, *keys)
