@@ -30,8 +30,15 @@ TOTALS_COLUMNS = ["data", "uf", "especie_normalizada", "quantidade_cabecas", "li
 
 
 def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("data").parquet(path))
+    """Replace only the month partitions present in ``df``."""
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key, "static")
+    conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy("data").parquet(path)
+    finally:
+        conf.set(key, before)
 
 
 def month_totals(current: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
     if not months:
         return
     merged_in = lines
-    if path_exists(spark, f"{current_path}/_SUCCESS"):
+    if path_exists(spark, current_path):
         stored = spark.read.parquet(current_path).where(F.col("data").isin(months))
         merged_in = stored.select(*RAW_COLUMNS, "data").unionByName(lines)
     merged = current_report_lines(merged_in.drop("data")).withColumn("data", parse_month("mes_ano"))
