@@ -78,6 +78,11 @@ def quarantine_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of quarantined lines per rejection reason."""
+    return cl.quarantine_counts(cl.quarantine_report_lines(_lines(spark, source_dir)))
+
+
 def current_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest landed version per natural key, upserted into the current table."""
     from panelcast.sources.tables import upsert_current_lines

@@ -71,11 +71,21 @@ def gbt_estimator(features_col: str = "features", label_col: str = "label",
 
 def encoded_features(feats: DataFrame, uf_vocab, class_vocab,
                      base=BASE_FEATURES) -> tuple[DataFrame, list[str]]:
-    """Feature rows with one-hot key columns; returns (frame, feature names)."""
+    """Feature rows with one-hot key columns; returns (frame, feature columns).
+
+    Key values may hold characters that are not valid in column names, so
+    the indicator columns get positional names; :func:`feature_names` gives
+    the display names ``uf_<value>`` and ``especie_<value>``.
+    """
     dummies = ft.one_hot_columns(uf_vocab, class_vocab)
-    out = feats.withColumns(dummies)
-    names = list(base) + list(dummies)
-    return out, names
+    safe = {f"_onehot_{i}": col for i, col in enumerate(dummies.values())}
+    out = feats.withColumns(safe)
+    return out, list(base) + list(safe)
+
+
+def feature_names(uf_vocab, class_vocab, base=BASE_FEATURES) -> list[str]:
+    """Display names of the columns returned by :func:`encoded_features`."""
+    return list(base) + [f"uf_{v}" for v in uf_vocab] + [f"especie_{v}" for v in class_vocab]
 
 
 def fit_point_model(train: DataFrame, names: list[str], path: str,
@@ -108,12 +118,12 @@ def _holdout(spark: SparkSession, source_dir: str):
     path = f"{dataset_store(spark, source_dir)}/models/holdout_gbt"
     model = stored_point_model(spark, enc.where(F.col("data") < F.lit(VALIDATION_START)),
                                names, path)
-    return enc, names, model
+    return enc, names, feature_names(uv, cv), model
 
 
 def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-step predictions on validation rows, using their true lags."""
-    enc, names, model = _holdout(spark, source_dir)
+    enc, _, _, model = _holdout(spark, source_dir)
     val = enc.where(F.col("data") >= F.lit(VALIDATION_START))
     scored = model.transform(val)
     return scored.select(*KEYS, "data", F.col("quantidade_cabecas").cast("double").alias("actual"),
@@ -135,7 +145,7 @@ def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of total split gain of every named feature of the global model."""
-    _, names, model = _holdout(spark, source_dir)
+    _, _, names, model = _holdout(spark, source_dir)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(n, float(v)) for n, v in zip(names, imp)]
     return spark.createDataFrame(rows, "feature string, importance double")

@@ -181,3 +181,15 @@ SELECT m.* FROM master m WHERE EXISTS (
   SELECT 1 FROM forecast_requests r
   WHERE r.especie IS NOT NULL AND {key_sql('r.uf')} = m.uf AND {key_sql('r.especie')} = m.especie_normalizada)
 """)
+QUARANTINE_SUMMARY_SQL = (
+    "SELECT reason, count(*) AS lines FROM (" + QUARANTINE_REPORT_LINES_SQL + ") GROUP BY reason"
+)
+
+_PROFILE_COLUMNS = (("line_id", "bigint"), ("mes_ano", "string"), ("uf_procedencia", "string"),
+                    ("categoria", "string"), ("qtd", "string"), ("sif_id", "bigint"),
+                    ("overflow", "string"), ("loaded_at", "timestamp_ntz"))
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count(*) AS rows, "
+    f"count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values FROM slaughter_rows"
+    for i, (c, t) in enumerate(_PROFILE_COLUMNS)
+)

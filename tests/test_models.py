@@ -106,3 +106,35 @@ def test_recurse_appends_predictions():
                   lambda ms, vs, mo: calendar_lag_features(ms, vs, mo, ()),
                   lambda x: x[0][2] + 1.0)
     assert [p for *_, p in out] == [4.0, 5.0, 6.0]
+
+
+def test_lstm_gradient_matches_finite_differences():
+    from panelcast.models import lstm
+
+    rng = np.random.default_rng(1)
+    dims = (3, 4, 3, 2)
+    theta = lstm.init(*dims, seed=3)
+    X = rng.normal(size=(5, 6, 3))
+    y = rng.normal(size=5)
+    _, g = lstm.loss_and_grad(theta, X, y, dims)
+    for k in rng.choice(len(theta), size=12, replace=False):
+        e = np.zeros_like(theta)
+        e[k] = 1e-6
+        num = (lstm.loss_and_grad(theta + e, X, y, dims)[0]
+               - lstm.loss_and_grad(theta - e, X, y, dims)[0]) / 2e-6
+        assert num == pytest.approx(g[k], rel=1e-4, abs=1e-7)
+
+
+def test_lstm_local_epochs_reduce_loss():
+    from panelcast.models import lstm
+
+    y = planted(120)
+    y = (y - y.min()) / (y.max() - y.min())
+    X = np.stack([np.column_stack([y[i - 12:i], np.zeros(12), np.zeros(12)]) for i in range(12, 120)])
+    t = y[12:]
+    dims = (3, 8, 6, 4)
+    theta = lstm.init(*dims)
+    before = np.mean((lstm.predict(theta, X, dims) - t) ** 2)
+    for e in range(5):
+        theta = lstm.local_epoch(theta, X, t, dims, 0.01, seed=e)
+    assert np.mean((lstm.predict(theta, X, dims) - t) ** 2) < before
