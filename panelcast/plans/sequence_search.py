@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.config import VALIDATION_START
 from panelcast.models import lstm
 from panelcast.plans.master import stored_master
-from panelcast.session import dataset_store
+from panelcast.session import dataset_store, ship_package
 
 KEYS = ["uf", "especie_normalizada"]
 N_IN = 3
@@ -99,6 +99,7 @@ def sample_settings(n: int, seed: int = 42) -> list[dict]:
 def successive_halving(spark: SparkSession, windows: DataFrame, n_trials: int = 9,
                        budgets=(1, 3, 9), factor: int = 3, seed: int = 42):
     """Run the search; returns (rows of the search table, best setting, weights)."""
+    ship_package(spark)
     train = windows.where(F.col("split") == "train").repartition(8).persist()
     val = windows.where(F.col("split") == "validation").repartition(8).persist()
     settings = sample_settings(n_trials, seed)

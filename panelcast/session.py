@@ -82,6 +82,31 @@ def local_path(path: str) -> str:
     return path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelcast`` importable in Python workers, once per context.
+
+    The package is zipped and added with ``addPyFile``, which distributes it
+    to every executor; clusters that install the package need nothing.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_panelcast_shipped", False):
+        return
+    import importlib.util
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="panelcast-pyfiles-"), "panelcast.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    if importlib.util.find_spec("panelcast") is not None:
+        sc.addPyFile(out)
+    sc._panelcast_shipped = True
+
+
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over all task slots.
 
@@ -89,5 +114,6 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     partition count keeps adaptive execution from coalescing their groups
     into a few tasks, and the following ``groupBy`` reuses this partitioning.
     """
+    ship_package(df.sparkSession)
     n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
     return df.repartition(n, *keys)

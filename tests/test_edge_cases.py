@@ -147,3 +147,21 @@ def test_current_lines_merge_is_idempotent(spark):
     twice = cl.current_report_lines(once)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted(r["line_id"] for r in once.collect()) == [2, 3]
+
+
+def test_approx_profile_is_close_to_exact(spark):
+    from panelcast.plans.cleaning import approx_profile, profile_table
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    exact = {r["column_name"]: r for r in profile_table(spark, folder).collect()}
+    approx = approx_profile(spark, folder).collect()
+    for r in approx:
+        e = exact[r["column_name"]]
+        assert (r["rows"], r["non_null"]) == (e["rows"], e["non_null"])
+        assert abs(r["approx_distinct"] - e["distinct_values"]) <= 0.05 * e["distinct_values"] + 1
+    q = [r for r in approx if r["column_name"] == "qtd"][0]
+    lines = spark.read.parquet(os.path.join(folder, "slaughter_rows.parquet"))
+    vals = sorted(v[0] for v in lines.select(tx.coerce_numeric("qtd")).collect() if v[0] is not None)
+    for p, got in ((0.5, q["p50"]), (0.99, q["p99"])):
+        rank = sum(v <= got for v in vals)
+        assert abs(rank - p * len(vals)) <= 0.01 * len(vals) + 1
