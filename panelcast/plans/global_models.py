@@ -209,10 +209,11 @@ def global_point_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     e = F.col("quantidade_cabecas") - F.col("prediction")
     metrics = test.agg(F.avg(F.abs(e)).alias("MAE"), F.sqrt(F.avg(e * e)).alias("RMSE"),
                        mt.r2_column("quantidade_cabecas", "prediction").alias("R2"))
-    metrics.select(F.lit(REPORT_TASK).alias("task"), F.lit("global").alias("scenario"),
-                   F.create_map(F.lit("MAE"), "MAE", F.lit("RMSE"), "RMSE", F.lit("R2"), "R2")
-                   .alias("metrics")).transform(
-        lambda d: json_report.write_report(d, f"{store}/reports/point_test_metrics") or d)
+    json_report.write_report(
+        metrics.select(F.lit(REPORT_TASK).alias("task"), F.lit("global").alias("scenario"),
+                       F.create_map(F.lit("MAE"), "MAE", F.lit("RMSE"), "RMSE", F.lit("R2"), "R2")
+                       .alias("metrics")),
+        f"{store}/reports/point_test_metrics")
     trees, weights = tr.load_ensemble(spark, _stage_path(spark, path, 1))
     out = _recursive_point(stored_master(spark, source_dir), trees, weights, uv, cv,
                            POINT_HORIZON)
@@ -259,14 +260,21 @@ def fit_quantile_model(spark: SparkSession, data: DataFrame, names: list[str], a
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="g", maxDepth=depth,
                                      leafCol="leaf", seed=seed + r, maxBins=32).fit(lab)
         tree.write().overwrite().save(f"{path}/tree_{r:04d}")
-        leafed = tree.transform(lab)
+        leafed = tree.transform(lab).persist()
         vals = leafed.groupBy("leaf").agg(
             F.percentile(F.col("y") - F.col("f"), alpha).alias("v")).collect()
         lookup = {int(row["leaf"]): float(row["v"]) for row in vals}
         n_leaves = max(lookup) + 1 if lookup else 1
         arr = F.array(*[F.lit(lookup.get(i, 0.0)) for i in range(n_leaves)])
-        cur = leafed.select(*ids, "features", "y", (F.col("f") + F.lit(rate) * F.element_at(
-            arr, F.col("leaf").cast("int") + 1)).alias("f")).checkpoint()
+        nxt = leafed.select(*ids, "features", "y", (F.col("f") + F.lit(rate) * F.element_at(
+            arr, F.col("leaf").cast("int") + 1)).alias("f"))
+        # a reliable checkpoint every few rounds keeps lineage short and
+        # survives lost executors; in between the table stays cached
+        nxt = nxt.checkpoint() if (r + 1) % 5 == 0 or r + 1 == rounds else nxt.persist()
+        nxt.count()
+        leafed.unpersist()
+        cur.unpersist()
+        cur = nxt
         leaf_tables.append([lookup.get(i, 0.0) for i in range(n_leaves)])
     meta = spark.createDataFrame(
         [(float(alpha), float(base), float(rate), int(rounds), names, leaf_tables)],
