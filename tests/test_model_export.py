@@ -7,22 +7,24 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
 from panelcast.models import trees as tr
 from panelcast.plans.global_models import fit_quantile_model, load_quantile_model, predict_quantile
 
 
 def _data(spark, n=200, seed=0):
+    import datetime as dt
+
     rng = np.random.default_rng(seed)
-    rows = [("S", "C", None, float(a), float(b), float(3 * a - b + rng.normal()))
-            for a, b in rng.normal(size=(n, 2))]
+    rows = [("S", "C", dt.date(2000, 1, 1) + dt.timedelta(days=i), float(a), float(b),
+             float(3 * a - b + rng.normal()))
+            for i, (a, b) in enumerate(rng.normal(size=(n, 2)))]
     return spark.createDataFrame(rows, "uf string, especie_normalizada string, data date, "
                                        "a double, b double, quantidade_cabecas double")
 
 
 def test_quantile_model_store_round_trip(spark):
-    df = _data(spark).withColumn("data", F.expr("date_add(date'2020-01-01', cast(a * 100 as int))"))
+    df = _data(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="qmodel-"), "q50")
     fitted = fit_quantile_model(spark, df, ["a", "b"], 0.5, path, rounds=3, depth=3)
     model = load_quantile_model(spark, path)
