@@ -55,11 +55,24 @@ def coerce_numeric(c: str | Column) -> Column:
     return F.when(t.rlike(_NUMBER_TEXT), t.cast("double"))
 
 
-def _class_match(text: Column, terms: Sequence[str]) -> Column:
+# Upper-case accented letters and their unaccented forms, for optional folding.
+_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def fold_accents(c: Column) -> Column:
+    """Replace accented upper-case letters by their plain forms."""
+    return F.translate(c, _ACCENTED, _PLAIN)
+
+
+def _class_match(text: Column, terms: Sequence[str], fold: bool = False) -> Column:
     up = F.upper(text)
+    if fold:
+        up = fold_accents(up)
     cond = None
     for term in terms:
-        hit = up.contains(F.lit(term))
+        t = term.translate(str.maketrans(_ACCENTED, _PLAIN)) if fold else term
+        hit = up.contains(F.lit(t))
         cond = hit if cond is None else (cond | hit)
     return cond
 
@@ -68,17 +81,20 @@ def classify(
     c: str | Column,
     rules: Sequence[tuple[str, Sequence[str]]] = CLASS_RULES,
     last_match: bool = True,
+    fold: bool = False,
 ) -> Column:
     """Class of a free-text category by literal upper-case substring rules.
 
     With ``last_match`` the last matching class in rule order wins, otherwise
     the first one does.  Null text and text matching no rule give null.
+    Matching is accent-sensitive unless ``fold`` removes accents from both
+    the text and the terms.
     """
     text = _col(c)
     ordered = list(reversed(rules)) if last_match else list(rules)
     expr = None
     for cls, terms in ordered:
-        cond = _class_match(text, terms)
+        cond = _class_match(text, terms, fold)
         expr = F.when(cond, F.lit(cls)) if expr is None else expr.when(cond, F.lit(cls))
     return expr
 

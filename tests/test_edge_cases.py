@@ -165,3 +165,11 @@ def test_approx_profile_is_close_to_exact(spark):
     for p, got in ((0.5, q["p50"]), (0.99, q["p99"])):
         rank = sum(v <= got for v in vals)
         assert abs(rank - p * len(vals)) <= 0.01 * len(vals) + 1
+
+
+def test_accent_folding_is_optional(spark):
+    df = spark.createDataFrame([("Suíno",), ("Leitão",), ("FRANGO",)], "c string")
+    strict = [r[0] for r in df.select(tx.classify("c")).collect()]
+    folded = [r[0] for r in df.select(tx.classify("c", fold=True)).collect()]
+    assert strict == [None, None, "AVES"]
+    assert folded == ["SUÍNOS", "SUÍNOS", "AVES"]
