@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from panelcast.config import CLASS_RULES
 
-# Leading or trailing Unicode white space (spaces, tabs, no-break spaces).
-_EDGE_WS = r"(?U)^\s+|\s+$"
 # Month text: one or two digit month 1-12, a slash and a four-digit year.
 _MONTH_TEXT = r"^(0?[1-9]|1[0-2])/[0-9]{4}\z"
 # Decimal number: sign, digits with optional fraction or a bare fraction,
@@ -26,9 +24,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Unicode white-space characters (the White_Space property), for trimming.
+UNICODE_WS = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004"
+              "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    ``btrim`` with an explicit character set needs no regular expression.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WS))
 
 
 def normalize_key(c: str | Column) -> Column:

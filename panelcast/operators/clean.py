@@ -84,7 +84,13 @@ def clean_report_lines(
     Lines with an invalid month, no class or an invalid count are dropped;
     a null state is kept.  Exact repeats of a line id count once.
     """
-    kept = _valid(typed_lines(lines, rules, last_match)).dropDuplicates(["line_id"])
+    # Rows sharing a line id are exact copies, so a distinct over the typed
+    # columns removes them.  Hash-partitioning by line id first spreads the
+    # work evenly (ids are unique apart from copies) and lets the distinct
+    # run after this single exchange.
+    typed = _valid(typed_lines(lines, rules, last_match))
+    n = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    kept = typed.repartition(int(n), "line_id").distinct()
     return kept.select(
         "line_id",
         "data",
@@ -140,7 +146,7 @@ def quarantine_report_lines(lines: DataFrame) -> DataFrame:
         "qtd",
         "overflow",
     )
-    return checked.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"])
+    return checked.where(F.col("reason").isNotNull()).distinct()
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
@@ -187,7 +193,7 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
                 & coerce_numeric("qtd").isNotNull()
             ).alias("ok"),
         )
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return per_line.groupBy("categoria").agg(
         F.count(F.lit(1)).alias("lines"),
