@@ -49,10 +49,29 @@ def store_root(spark: SparkSession) -> str:
     return root
 
 
+_CODE_TAG: list[str] = []
+
+
+def code_tag() -> str:
+    """Hash of the package source, so stored stages never outlive the code
+    that built them."""
+    if not _CODE_TAG:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        for base, _, names in sorted(os.walk(pkg)):
+            for n in sorted(names):
+                if n.endswith(".py"):
+                    with open(os.path.join(base, n), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_TAG.append(h.hexdigest()[:10])
+    return _CODE_TAG[0]
+
+
 def dataset_store(spark: SparkSession, source_dir: str) -> str:
-    """Store folder reserved for stage tables built from one input folder."""
+    """Store folder reserved for stage tables built from one input folder
+    by this version of the code."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{store_root(spark)}/{tag}"
+    return f"{store_root(spark)}/{code_tag()}-{tag}"
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
