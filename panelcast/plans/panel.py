@@ -172,3 +172,14 @@ def parquet_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     m.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+def series_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series: observed months, first and last month, span and gaps."""
+    m = stored_master(spark, source_dir)
+    per = m.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("months"),
+                               F.min("data").alias("first_month"),
+                               F.max("data").alias("last_month"))
+    span = (ft.month_index("last_month") - ft.month_index("first_month") + 1).cast("bigint")
+    return per.select(*KEYS, "months", "first_month", "last_month", span.alias("span_months"),
+                      (span - F.col("months")).alias("gaps"))

@@ -182,3 +182,9 @@ SELECT uf, especie_normalizada, CAST(s.step AS INTEGER) AS step,
 FROM (SELECT uf, especie_normalizada, max(data) AS last FROM master GROUP BY 1, 2),
      (SELECT unnest(range(1, 37)) AS step) s
 """)
+
+SERIES_PROFILE_SQL = with_master("""
+SELECT uf, especie_normalizada, count(*) AS months, min(data) AS first_month, max(data) AS last_month,
+  CAST(date_diff('month', min(data), max(data)) + 1 AS BIGINT) AS span_months,
+  CAST(date_diff('month', min(data), max(data)) + 1 - count(*) AS BIGINT) AS gaps
+FROM master GROUP BY 1, 2""")

@@ -291,3 +291,33 @@ def request_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return answered.unionByName(status_rows(no_data, "no_data")) \
         .unionByName(status_rows(bad, "bad_request"))
+
+
+def interval_coverage(spark: SparkSession, source_dir: str,
+                      cutoff: dt.date = VALIDATION_START) -> DataFrame:
+    """Calibration of the per-series quantile bands on held-out months.
+
+    Per series, the three pinball models are fitted on months before
+    ``cutoff`` with default parameters and run recursively over the later
+    months; the result counts the held-out months and the share whose actual
+    lies inside [q05, q95], below q05 and above q95.
+    """
+    m = stored_master(spark, source_dir)
+    train = m.where(F.col("data") < F.lit(cutoff))
+    span = train.groupBy(*KEYS).agg(F.max("data").alias("_last")) \
+        .agg(F.min("_last").alias("lo")).first()["lo"]
+    last = m.agg(F.max("data").alias("hi")).first()["hi"]
+    if span is None or last is None:
+        return spark.createDataFrame([], "uf string, especie_normalizada string, n bigint, "
+                                         "coverage double, below double, above double")
+    horizon = max(1, (last.year - span.year) * 12 + last.month - span.month)
+    bands = quantile_forecasts(train, None, horizon).where(F.col("status") == "ok")
+    held = m.where(F.col("data") >= F.lit(cutoff)).select(*KEYS, "data", "quantidade_cabecas")
+    pairs = bands.join(held, KEYS + ["data"])
+    y = F.col("quantidade_cabecas")
+    return pairs.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(((y >= F.col("q05")) & (y <= F.col("q95"))).cast("double")).alias("coverage"),
+        F.avg((y < F.col("q05")).cast("double")).alias("below"),
+        F.avg((y > F.col("q95")).cast("double")).alias("above"),
+    )
