@@ -167,6 +167,19 @@ def tune_and_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def with_series_features(panel: DataFrame) -> DataFrame:
+    """Panel rows with the per-series model features (null in the warm-up).
+
+    The lag and rolling columns are windows over the series, so they share
+    the series exchange that the per-series groups use anyway.
+    """
+    cols = {"ano": F.year("data"), "mes": F.month("data"), "trimestre": F.quarter("data")}
+    cols.update(ft.lag_columns())
+    cols["rolling_mean_3"] = ft.rolling_mean("quantidade_cabecas", 3)
+    cols["rolling_std_3"] = ft.rolling_std("quantidade_cabecas", 3)
+    return panel.withColumns(cols)
+
+
 FORECAST_DDL = ("uf string, especie_normalizada string, step int, data date, q05 double, "
                 "q50 double, q95 double, status string")
 FORECAST_COLS = [c.strip().split(" ")[0] for c in FORECAST_DDL.split(",")]
@@ -217,9 +230,9 @@ def quantile_forecasts(panel: DataFrame, params: DataFrame | None, horizon: int
     missing series or fields take the defaults.
     """
     d = DEFAULT_TREE_PARAMS
-    feats = ft.feature_table(panel).select(*KEYS, "data", *SERIES_FEATURES[3:8])
-    base = panel.join(feats, KEYS + ["data"], "left").withColumns({
-        "ano": F.year("data"), "mes": F.month("data"), "trimestre": F.quarter("data")})
+    # partition by series once: the feature windows, the parameter join and
+    # the per-series groups below all reuse this partitioning
+    base = with_series_features(spread_by(panel, *KEYS))
     if params is not None:
         base = base.join(params, KEYS, "left")
     for k in PARAM_FIELDS:
@@ -233,7 +246,7 @@ def quantile_forecasts(panel: DataFrame, params: DataFrame | None, horizon: int
         return pd.DataFrame(_forecast_group(pdf, horizon, min_rows, KEYS, {}),
                             columns=FORECAST_COLS)
 
-    return spread_by(base, *KEYS).groupBy(*KEYS).applyInPandas(run, FORECAST_DDL)
+    return base.groupBy(*KEYS).applyInPandas(run, FORECAST_DDL)
 
 
 def tune_and_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,9 +283,7 @@ def request_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     series = master.select(*KEYS).distinct()
     no_data = good.join(series, KEYS, "left_anti")
     answerable = good.join(series, KEYS, "left_semi")
-    feats = ft.feature_table(master).select(*KEYS, "data", *SERIES_FEATURES[3:8])
-    hist = master.join(feats, KEYS + ["data"], "left").withColumns({
-        "ano": F.year("data"), "mes": F.month("data"), "trimestre": F.quarter("data")})
+    hist = with_series_features(master)
     joined = answerable.select("request_id", *KEYS, *PARAM_FIELDS, "horizon_months") \
         .join(hist, KEYS)
 
