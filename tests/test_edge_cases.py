@@ -57,6 +57,7 @@ def test_dirty_csv_scan_and_clean(spark):
 
 
 def test_text_functions(spark):
+    # dirty month, count, category and state texts invented for the test
     df = spark.createDataFrame(
         [("1/2020", " 1720 ", "Vaca e Ave", "\tgo "), ("13/2020", "3e3", "Suíno", ""),
          (" 05/2017", "NaN", "LEITAO", None), ("2021-03", "1,5", None, " sp "),
@@ -74,6 +75,7 @@ def test_text_functions(spark):
 
 
 def test_field_splitting_keeps_empty_and_quoted_fields(spark):
+    # an invented line with empty, quoted and doubled-quote fields
     df = spark.createDataFrame([(';;a;"x;""y""";',)], "l string")
     assert df.select(split_fields(F.col("l"), ";")).first()[0] == ["", "", "a", 'x;"y"', ""]
 
@@ -136,6 +138,7 @@ def test_fraction_split_rules(spark):
 
 
 def test_current_lines_merge_is_idempotent(spark):
+    # invented landed lines: a revision, an exact repeat and a null key part
     rows = [(1, "01/2020", "MT", "VACA", "10", 7, None, dt.datetime(2020, 3, 1)),
             (2, "01/2020", "MT", "VACA", "12", 7, None, dt.datetime(2020, 4, 1)),
             (2, "01/2020", "MT", "VACA", "12", 7, None, dt.datetime(2020, 4, 1)),
@@ -168,6 +171,7 @@ def test_approx_profile_is_close_to_exact(spark):
 
 
 def test_accent_folding_is_optional(spark):
+    # invented category texts
     df = spark.createDataFrame([("Suíno",), ("Leitão",), ("FRANGO",)], "c string")
     strict = [r[0] for r in df.select(tx.classify("c")).collect()]
     folded = [r[0] for r in df.select(tx.classify("c", fold=True)).collect()]
