@@ -38,6 +38,23 @@ def bin_matrix(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+class _ValidPositions(dict):
+    """Flat (feature, bin) histogram positions where a split can fall, for a
+    given tuple of feature columns: bins below each feature's last edge.
+    Positions keep their flat order, so the first best split is unchanged."""
+
+    def __init__(self, edges: list[np.ndarray], nb: int):
+        super().__init__()
+        self.edges, self.nb = edges, nb
+
+    def __missing__(self, cols: tuple) -> np.ndarray:
+        pos = [k * self.nb + b for k, j in enumerate(cols)
+               for b in range(max(len(self.edges[j]) - 1, 0))]
+        arr = np.asarray(pos, dtype=np.int64)
+        self[cols] = arr
+        return arr
+
+
 @dataclass
 class Booster:
     """Fitted ensemble: complete binary trees stored as flat arrays."""
@@ -124,6 +141,8 @@ def fit(
     depth = int(max_depth)
     base = float(np.mean(y)) if loss == "squared" else float(np.quantile(y, alpha))
     model = Booster(edges, depth, base, learning_rate)
+    valid_flat = _ValidPositions(edges, nb)
+    cols_key = tuple
     gains = np.zeros(p)
     pred = np.full(n, base)
     has_val = X_val is not None and y_val is not None and len(y_val) > 0
@@ -171,13 +190,20 @@ def fit(
             H = np.bincount(idx.ravel(), minlength=size).reshape(n_act, len(cols), nb).astype(float)
             GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
             Gt, Ht = GL[:, :, -1:], HL[:, :, -1:]
-            GR, HR = Gt - GL, Ht - HL
-            gain = GL ** 2 / (HL + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gt ** 2 / (Ht + LAMBDA)
-            ok = (HL >= min_child_weight) & (HR >= min_child_weight)
+            vi = valid_flat[cols_key(cols)]
+            GLv, HLv = GL.reshape(n_act, -1)[:, vi], HL.reshape(n_act, -1)[:, vi]
+            fi = vi // nb
+            Gtv, Htv = Gt[:, fi, 0], Ht[:, fi, 0]
+            GR, HR = Gtv - GLv, Htv - HLv
+            gain = GLv ** 2 / (HLv + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gtv ** 2 / (Htv + LAMBDA)
+            ok = (HLv >= min_child_weight) & (HR >= min_child_weight)
             gain = np.where(ok, gain, -np.inf)
-            flat = gain.reshape(n_act, -1)
-            best = np.argmax(flat, axis=1)
-            bgain = flat[np.arange(n_act), best]
+            if gain.shape[1] == 0:
+                node = (node + 1) * 2 ** (depth - level) - 1
+                break
+            bk = np.argmax(gain, axis=1)
+            bgain = gain[np.arange(n_act), bk]
+            best = vi[bk]
             split = np.isfinite(bgain) & (0.5 * bgain > gamma)
             if not split.any():
                 # no node can split: every row descends left to the last level
@@ -244,6 +270,8 @@ def tune_many(X: np.ndarray, y: np.ndarray, X_val: np.ndarray, y_val: np.ndarray
     gam = np.array([float(t["gamma"]) for t in trials])
     mcw = np.array([float(t["min_child_weight"]) for t in trials])
     rngs = [np.random.default_rng(seed) for _ in trials]
+    vi_all = _ValidPositions(edges, nb)[tuple(range(p))]
+    fi_all = vi_all // nb
     D = int(depth.max())
     n_int = 2 ** D - 1
     base = float(np.mean(y))
@@ -304,16 +332,20 @@ def tune_many(X: np.ndarray, y: np.ndarray, X_val: np.ndarray, y_val: np.ndarray
             H = np.bincount(idx.ravel(), minlength=size).reshape(ng, p, nb).astype(float)
             GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
             Gt, Ht = GL[:, :, -1:], HL[:, :, -1:]
-            GR, HR = Gt - GL, Ht - HL
-            gain = GL ** 2 / (HL + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gt ** 2 / (Ht + LAMBDA)
+            GLv, HLv = GL.reshape(ng, -1)[:, vi_all], HL.reshape(ng, -1)[:, vi_all]
+            Gtv, Htv = Gt[:, fi_all, 0], Ht[:, fi_all, 0]
+            GR, HR = Gtv - GLv, Htv - HLv
+            gain = GLv ** 2 / (HLv + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gtv ** 2 / (Htv + LAMBDA)
             g_trial = groups // (2 ** level)
             g_node = groups % (2 ** level) + (2 ** level - 1)
-            mc = mcw[act[g_trial]][:, None, None]
-            ok = (HL >= mc) & (HR >= mc) & cmask[g_trial][:, :, None]
+            mc = mcw[act[g_trial]][:, None]
+            ok = (HLv >= mc) & (HR >= mc) & cmask[g_trial][:, fi_all]
             gain = np.where(ok, gain, -np.inf)
-            flat = gain.reshape(ng, -1)
-            bi = np.argmax(flat, axis=1)
-            bg = flat[np.arange(ng), bi]
+            if gain.shape[1] == 0:
+                break
+            bk = np.argmax(gain, axis=1)
+            bg = gain[np.arange(ng), bk]
+            bi = vi_all[bk]
             split = np.isfinite(bg) & (0.5 * bg > gam[act[g_trial]])
             ks = np.nonzero(split)[0]
             feat[g_trial[ks], g_node[ks]] = bi[ks] // nb
