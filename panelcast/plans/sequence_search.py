@@ -129,6 +129,19 @@ def successive_halving(spark: SparkSession, windows: DataFrame, n_trials: int =
     return rows, best, state[best["trial_id"]][0]
 
 
+def train_final(spark: SparkSession, windows: DataFrame, setting: dict, epochs: int = 9,
+                seed: int = 42) -> np.ndarray:
+    """Train the chosen setting from scratch on the windows of all months."""
+    ship_package(spark)
+    data = windows.repartition(8).persist()
+    dims = (N_IN, setting["units_1"], setting["units_2"], setting["dense"])
+    theta = lstm.init(*dims, seed=seed)
+    for e in range(epochs):
+        theta = train_epoch(data, theta, dims, setting["learning_rate"], seed + 1000 * e)
+    data.unpersist()
+    return theta
+
+
 SEARCH_DDL = ("trial_id int, units_1 int, units_2 int, dense int, learning_rate double, "
               "rung int, epochs int, val_mse double, promoted boolean, best boolean")
 
@@ -142,5 +155,8 @@ def sequence_model_search(spark: SparkSession, source_dir: str) -> DataFrame:
     store = dataset_store(spark, source_dir)
     spark.createDataFrame([(best["trial_id"], theta.tolist())], "trial_id int, weights array<double>") \
         .write.mode("overwrite").parquet(f"{store}/models/sequence_best")
+    final = train_final(spark, windows, best)
+    spark.createDataFrame([(best["trial_id"], final.tolist())], "trial_id int, weights array<double>") \
+        .write.mode("overwrite").parquet(f"{store}/models/sequence_final")
     cols = [c.split(" ")[0] for c in SEARCH_DDL.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], SEARCH_DDL)
