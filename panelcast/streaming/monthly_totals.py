@@ -72,8 +72,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
     merged = materialize(spark, merged)
     _overwrite_months(merged, current_path)
     cur = spark.read.parquet(current_path).where(F.col("data").isin(months))
-    totals = materialize(spark, month_totals(cur))
-    _overwrite_months(totals.select(*TOTALS_COLUMNS), totals_path)
+    # one marker row per touched month makes every touched partition be
+    # rewritten, also when none of its groups remains valid
+    markers = lines.select("data").distinct().select(
+        "data", F.lit(None).cast("string").alias("uf"),
+        F.lit(None).cast("string").alias("especie_normalizada"),
+        F.lit(None).cast("double").alias("quantidade_cabecas"),
+        F.lit(0).cast("bigint").alias("lines"))
+    totals = materialize(spark, month_totals(cur).select(*TOTALS_COLUMNS).unionByName(markers))
+    _overwrite_months(totals, totals_path)
 
 
 def start_monthly_totals(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -93,4 +100,5 @@ def start_monthly_totals(spark: SparkSession, source: str, store: str, checkpoin
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """The current monthly totals table."""
-    return spark.read.parquet(f"{store}/monthly_totals").select(*TOTALS_COLUMNS)
+    return spark.read.parquet(f"{store}/monthly_totals").where(F.col("uf").isNotNull()) \
+        .select(*TOTALS_COLUMNS)

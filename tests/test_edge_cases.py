@@ -177,3 +177,25 @@ def test_accent_folding_is_optional(spark):
     folded = [r[0] for r in df.select(tx.classify("c", fold=True)).collect()]
     assert strict == [None, None, "AVES"]
     assert folded == ["SUÍNOS", "SUÍNOS", "AVES"]
+
+
+def test_stream_batch_clears_a_month_that_becomes_invalid(spark):
+    from panelcast.streaming import monthly_totals as mt
+
+    # invented landed lines: the revision of line 1 makes its month's only group invalid
+    schema = ("line_id long, mes_ano string, uf_procedencia string, categoria string, "
+              "qtd string, sif_id long, overflow string, loaded_at timestamp")
+    first = spark.createDataFrame(
+        [(1, "01/2020", "MT", "VACA", "10", 7, None, dt.datetime(2020, 3, 1)),
+         (2, "02/2020", "MT", "VACA", "5", 7, None, dt.datetime(2020, 4, 1))], schema)
+    revision = spark.createDataFrame(
+        [(3, "01/2020", "MT", "VACA", "x", 7, None, dt.datetime(2020, 5, 1))], schema)
+    store = tempfile.mkdtemp(prefix="stream-store-")
+    mt.apply_batch(spark, first, store)
+    assert sorted(r["data"] for r in mt.read_totals(spark, store).collect()) == \
+        [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+    mt.apply_batch(spark, revision, store)
+    mt.apply_batch(spark, revision, store)
+    rows = mt.read_totals(spark, store).collect()
+    assert [(r["data"], r["quantidade_cabecas"], r["lines"]) for r in rows] == \
+        [(dt.date(2020, 2, 1), 5.0, 1)]
