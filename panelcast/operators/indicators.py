@@ -91,7 +91,7 @@ def wide_indicators(long: DataFrame, names: Sequence[str] = MONTHLY_INDICATORS,
 
 
 def upsample_years(wide: DataFrame, value_cols: Sequence[str],
-                   fill_missing_years: bool) -> DataFrame:
+                   fill_missing_years: bool, last_month: int = 12) -> DataFrame:
     """Annual rows to monthly rows repeating each year's values.
 
     With ``fill_missing_years`` a year absent from the table repeats the
@@ -99,14 +99,17 @@ def upsample_years(wide: DataFrame, value_cols: Sequence[str],
     expands to its own 12 months only.  The window runs over the years table,
     which holds one row per year.
     """
+    nxt = F.lead("ano").over(Window.orderBy("ano"))
     if fill_missing_years:
-        until = F.coalesce(F.lead("ano").over(Window.orderBy("ano")) - 1, F.col("ano"))
+        # every year runs to the month before the next present year; the
+        # last one runs to ``last_month``
+        end = F.when(nxt.isNotNull(), F.add_months(F.make_date(nxt, F.lit(1), F.lit(1)), -1)) \
+            .otherwise(F.make_date("ano", F.lit(last_month), F.lit(1)))
     else:
-        until = F.col("ano")
-    spans = wide.select("ano", *value_cols, until.alias("_until"))
+        end = F.make_date("ano", F.lit(12), F.lit(1))
+    spans = wide.select("ano", *value_cols, end.alias("_end"))
     return spans.select(
-        F.explode(F.sequence(F.make_date("ano", F.lit(1), F.lit(1)),
-                             F.make_date("_until", F.lit(12), F.lit(1)),
+        F.explode(F.sequence(F.make_date("ano", F.lit(1), F.lit(1)), F.col("_end"),
                              F.expr("INTERVAL 1 MONTH"))).alias("data"),
         *value_cols,
     )
@@ -114,15 +117,21 @@ def upsample_years(wide: DataFrame, value_cols: Sequence[str],
 
 def exogenous_table(pivot: DataFrame, latest: DataFrame,
                     names: Sequence[str] = MONTHLY_INDICATORS,
-                    lags: Sequence[int] = INDICATOR_LAGS) -> DataFrame:
+                    lags: Sequence[int] = INDICATOR_LAGS, join_first: bool = False) -> DataFrame:
     """Monthly annual-target columns with regressors and their lags.
 
-    The annual target is expanded to months first, so every month of a year
-    gets regressor values (not only January).  Regressors are joined on the
+    By default the annual target is expanded to months first, so every month
+    of a year gets its own regressor values.  Regressors are joined on the
     month, filled forward and backward over the table's months, lagged by
     calendar months, and months with any null column are dropped.
+
+    With ``join_first`` the regressors are joined to the annual rows (their
+    1 January values) and the result is carried forward month by month up
+    to the last January, so each regressor repeats its January value.
     """
     target_cols = [c for _, c in CLASS_COLUMNS]
+    if join_first:
+        return _exogenous_join_first(pivot, latest, names, lags, target_cols)
     monthly_target = upsample_years(pivot, target_cols, fill_missing_years=False)
     months = monthly_target.select("data").distinct()
     wanted = F.array(*[F.lit(n) for n in names])
@@ -152,3 +161,23 @@ def join_exogenous_values(panel: DataFrame, latest: DataFrame,
         "indicator", F.col("period").alias("data"), "value")
     wide = wide_indicators(obs, names)
     return panel.join(wide, "data", "left")
+
+
+def _exogenous_join_first(pivot: DataFrame, latest: DataFrame, names: Sequence[str],
+                          lags: Sequence[int], target_cols: list[str]) -> DataFrame:
+    obs = latest.where(F.col("indicator").isin(*names)).select(
+        "indicator", F.col("period").alias("data"), "value")
+    jan = wide_indicators(obs, names)
+    annual = pivot.withColumn("data", F.make_date("ano", F.lit(1), F.lit(1))) \
+        .join(jan, "data", "left")
+    monthly = upsample_years(annual, target_cols + list(names), fill_missing_years=True,
+                             last_month=1)
+    long = monthly.select("data", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("indicator"), F.col(n).alias("value")) for n in names]))
+        .alias("r")).select("r.indicator", "data", "r.value")
+    lagged = exact_month_lags(long, lags)
+    aggs = [F.first(F.when(F.col("indicator") == n, F.col(f"lag_{k}m")), ignorenulls=True)
+            .alias(f"{n}_lag_{k}m") for n in names for k in lags]
+    out = monthly.join(lagged.groupBy("data").agg(*aggs), "data", "left")
+    return out.select("data", *target_cols, *names,
+                      *[f"{n}_lag_{k}m" for n in names for k in lags]).na.drop()

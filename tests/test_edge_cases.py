@@ -199,3 +199,32 @@ def test_stream_batch_clears_a_month_that_becomes_invalid(spark):
     rows = mt.read_totals(spark, store).collect()
     assert [(r["data"], r["quantidade_cabecas"], r["lines"]) for r in rows] == \
         [(dt.date(2020, 2, 1), 5.0, 1)]
+
+
+def _planted_regressors(spark):
+    # regressor readings generated from fixed formulas for the test
+    rows, rid = [], 0
+    for y in range(2005, 2025):
+        for m in range(1, 13):
+            d = dt.date(y, m, 1)
+            for name, v in (("cambio_dolar", 2.5 + 0.15 * (y - 2005) + 0.05 * m),
+                            ("ipca", 0.5 + 0.08 * (m % 6)),
+                            ("preco_milho", 30 + 2.5 * (y - 2005) - 0.5 * m)):
+                rid += 1
+                rows.append((rid, name, "M", d, float(v), dt.datetime(y, m, 1)))
+    return spark.createDataFrame(rows, "reading_id long, indicator string, frequency string, "
+                                       "period date, value double, published_at timestamp")
+
+
+def test_exogenous_orders(spark):
+    from panelcast.operators import indicators as ind
+
+    latest = ind.latest_indicator_values(_planted_regressors(spark))
+    pivot = spark.createDataFrame([(y, 1.0, 2.0, 3.0) for y in (2005, 2006, 2007)],
+                                  "ano int, bovinos double, suinos double, aves double")
+    first = ind.exogenous_table(pivot, latest, join_first=True)
+    assert first.count() == 13
+    assert all(r["ipca"] == pytest.approx(0.58) for r in first.collect())
+    assert ind.upsample_years(pivot, ["bovinos"], True, last_month=1).count() == 25
+    default = ind.exogenous_table(pivot, latest)
+    assert default.count() == 24
