@@ -1,7 +1,8 @@
 """A small stacked LSTM regressor in numpy: forward, backward and Adam.
 
-Architecture: LSTM(u1, full sequence) -> LSTM(u2, last step) -> Dense(d,
-ReLU) -> Dense(1).  The loss is mean squared error.  Weights are a flat
+Architecture: LSTM(u1, full sequence) -> dropout -> LSTM(u2, last step) ->
+dropout -> Dense(d, ReLU) -> Dense(1).  The loss is mean squared error;
+dropout is applied only while training.  Weights are a flat
 vector plus a shape table, so Spark tasks can return them and the driver can
 average them.
 """
@@ -88,11 +89,20 @@ def _lstm_backward(dH, cache, W, R):
     return dX, dW, dR, db
 
 
-def loss_and_grad(theta, X, y, dims):
+def loss_and_grad(theta, X, y, dims, dropout: float = 0.0, rng=None):
+    """MSE and its gradient; with ``dropout`` the outputs of both recurrent
+    layers are masked (inverted dropout) for this pass."""
     p = unpack(theta, *dims)
     H1, c1 = _lstm_forward(X, p["W1"], p["R1"], p["b1"])
+    m1 = m2 = None
+    if dropout > 0:
+        m1 = (rng.random(H1.shape) >= dropout) / (1.0 - dropout)
+        H1 = H1 * m1
     H2, c2 = _lstm_forward(H1, p["W2"], p["R2"], p["b2"])
     last = H2[:, -1, :]
+    if dropout > 0:
+        m2 = (rng.random(last.shape) >= dropout) / (1.0 - dropout)
+        last = last * m2
     a = last @ p["Wd"] + p["bd"]
     r = np.maximum(a, 0)
     out = (r @ p["Wo"] + p["bo"]).ravel()
@@ -106,7 +116,11 @@ def loss_and_grad(theta, X, y, dims):
     g["Wd"], g["bd"] = last.T @ da, da.sum(axis=0)
     dH2 = np.zeros_like(H2)
     dH2[:, -1, :] = da @ p["Wd"].T
+    if m2 is not None:
+        dH2[:, -1, :] *= m2
     dH1, g["W2"], g["R2"], g["b2"] = _lstm_backward(dH2, c2, p["W2"], p["R2"])
+    if m1 is not None:
+        dH1 = dH1 * m1
     _, g["W1"], g["R1"], g["b1"] = _lstm_backward(dH1, c1, p["W1"], p["R1"])
     flat = np.concatenate([g[name].ravel() for name, _ in shapes(*dims)])
     return loss, flat
@@ -120,7 +134,7 @@ def predict(theta, X, dims):
     return (r @ p["Wo"] + p["bo"]).ravel()
 
 
-def local_epoch(theta, X, y, dims, lr, batch=32, seed=0):
+def local_epoch(theta, X, y, dims, lr, batch=32, seed=0, dropout: float = 0.0):
     """One pass of mini-batch Adam over local rows, from ``theta``."""
     rng = np.random.default_rng(seed)
     m = np.zeros_like(theta)
@@ -130,7 +144,7 @@ def local_epoch(theta, X, y, dims, lr, batch=32, seed=0):
     step = 0
     for s in range(0, len(y), batch):
         idx = order[s:s + batch]
-        _, g = loss_and_grad(theta, X[idx], y[idx], dims)
+        _, g = loss_and_grad(theta, X[idx], y[idx], dims, dropout, rng)
         step += 1
         m = b1 * m + (1 - b1) * g
         v = b2 * v + (1 - b2) * g * g

@@ -52,7 +52,8 @@ def _arrays(pdf: pd.DataFrame):
     return X, pdf["y"].to_numpy(float)
 
 
-def train_epoch(windows: DataFrame, theta: np.ndarray, dims, lr: float, seed: int) -> np.ndarray:
+def train_epoch(windows: DataFrame, theta: np.ndarray, dims, lr: float, seed: int,
+                dropout: float = 0.0) -> np.ndarray:
     """One data-parallel epoch; returns the row-weighted average of the
     weights each partition reached."""
     def run(it):
@@ -60,7 +61,7 @@ def train_epoch(windows: DataFrame, theta: np.ndarray, dims, lr: float, seed: in
         if not frames:
             return
         X, y = _arrays(pd.concat(frames))
-        out = lstm.local_epoch(theta, X, y, dims, lr, seed=seed + len(y))
+        out = lstm.local_epoch(theta, X, y, dims, lr, seed=seed + len(y), dropout=dropout)
         yield pd.DataFrame({"n": [len(y)], "w": [out.tolist()]})
 
     parts = windows.select("x", "y").mapInPandas(run, "n long, w array<double>").collect()
@@ -85,7 +86,8 @@ def evaluate(windows: DataFrame, theta: np.ndarray, dims) -> float:
 
 
 def sample_settings(n: int, seed: int = 42) -> list[dict]:
-    """Settings from the search space: layer sizes, dense size, learning rate."""
+    """Settings from the search space: layer sizes, dense size, learning rate
+    and dropout rate."""
     rng = np.random.default_rng(seed)
     return [{
         "trial_id": i,
@@ -93,6 +95,7 @@ def sample_settings(n: int, seed: int = 42) -> list[dict]:
         "units_2": int(rng.choice(np.arange(30, 91, 20))),
         "dense": int(rng.choice(np.arange(20, 51, 10))),
         "learning_rate": float(rng.choice([0.01, 0.001, 0.0001])),
+        "dropout": float(rng.choice([0.2, 0.3, 0.4, 0.5])),
     } for i in range(n)]
 
 
@@ -113,7 +116,8 @@ def successive_halving(spark: SparkSession, windows: DataFrame, n_trials: int =
             dims = (N_IN, s["units_1"], s["units_2"], s["dense"])
             theta, done = state[s["trial_id"]]
             for e in range(done, budget):
-                theta = train_epoch(train, theta, dims, s["learning_rate"], seed + 1000 * e)
+                theta = train_epoch(train, theta, dims, s["learning_rate"], seed + 1000 * e,
+                                    s["dropout"])
             state[s["trial_id"]] = (theta, budget)
             mse = evaluate(val, theta, dims)
             scored.append((mse if np.isfinite(mse) else math.inf, s["trial_id"], s))
@@ -137,13 +141,14 @@ def train_final(spark: SparkSession, windows: DataFrame, setting: dict, epochs:
     dims = (N_IN, setting["units_1"], setting["units_2"], setting["dense"])
     theta = lstm.init(*dims, seed=seed)
     for e in range(epochs):
-        theta = train_epoch(data, theta, dims, setting["learning_rate"], seed + 1000 * e)
+        theta = train_epoch(data, theta, dims, setting["learning_rate"], seed + 1000 * e,
+                            setting["dropout"])
     data.unpersist()
     return theta
 
 
 SEARCH_DDL = ("trial_id int, units_1 int, units_2 int, dense int, learning_rate double, "
-              "rung int, epochs int, val_mse double, promoted boolean, best boolean")
+              "dropout double, rung int, epochs int, val_mse double, promoted boolean, best boolean")
 
 
 def sequence_model_search(spark: SparkSession, source_dir: str) -> DataFrame:

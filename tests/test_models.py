@@ -138,3 +138,23 @@ def test_lstm_local_epochs_reduce_loss():
     for e in range(5):
         theta = lstm.local_epoch(theta, X, t, dims, 0.01, seed=e)
     assert np.mean((lstm.predict(theta, X, dims) - t) ** 2) < before
+
+
+def test_lstm_gradient_with_dropout_masks():
+    from panelcast.models import lstm
+
+    rng = np.random.default_rng(2)
+    dims = (3, 4, 3, 2)
+    theta = lstm.init(*dims, seed=5)
+    X = rng.normal(size=(6, 5, 3))
+    y = rng.normal(size=6)
+
+    def run(t):
+        return lstm.loss_and_grad(t, X, y, dims, 0.3, np.random.default_rng(9))
+
+    _, g = run(theta)
+    for k in rng.choice(len(theta), size=10, replace=False):
+        e = np.zeros_like(theta)
+        e[k] = 1e-6
+        num = (run(theta + e)[0] - run(theta - e)[0]) / 2e-6
+        assert num == pytest.approx(g[k], rel=1e-4, abs=1e-7)
