@@ -284,6 +284,19 @@ def fit_quantile_model(spark: SparkSession, data: DataFrame, names: list[str], a
     return cur.select(*ids, F.col("f").alias("prediction"))
 
 
+def fit_all_quantiles(spark: SparkSession, data: DataFrame, names: list[str],
+                      folder: str) -> list[DataFrame]:
+    """Fit one model per quantile, the three boosting loops running side by
+    side: each loop is a chain of small Spark jobs, so submitting them from
+    separate driver threads lets their jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(QUANTILES)) as pool:
+        futures = [pool.submit(fit_quantile_model, spark, data, names, q,
+                               f"{folder}/q{int(q * 100):02d}") for q in QUANTILES]
+        return [f.result() for f in futures]
+
+
 def load_quantile_model(spark: SparkSession, path: str):
     """(base, rate, names, [(tree, leaf values by leaf order)]) of a stored model."""
     m = spark.read.parquet(f"{path}/ensemble").first()
@@ -330,8 +343,7 @@ def quantile_models(spark: SparkSession, master: DataFrame, folder: str,
     enc, names = encoded_features(feats, uv, cv, QUANTILE_BASE)
     if force or not quantile_store_complete(spark, folder):
         data = enc.select(*KEYS, "data", *names, "quantidade_cabecas").persist()
-        for q in QUANTILES:
-            fit_quantile_model(spark, data, names, q, f"{folder}/q{int(q * 100):02d}")
+        fit_all_quantiles(spark, data, names, folder)
         data.unpersist()
     models = [load_quantile_model(spark, f"{folder}/q{int(q * 100):02d}") for q in QUANTILES]
     return models, uv, cv, enc, names
@@ -411,9 +423,8 @@ def model_store(spark: SparkSession, source_dir: str) -> DataFrame:
     enc, names = encoded_features(feats, uv, cv, QUANTILE_BASE)
     data = enc.select(*KEYS, "data", *names, "quantidade_cabecas").persist()
     fitted = None
-    for q in QUANTILES:
-        p = fit_quantile_model(spark, data, names, q, f"{folder}/q{int(q * 100):02d}") \
-            .withColumn("quantile", F.lit(float(q)))
+    for q, p in zip(QUANTILES, fit_all_quantiles(spark, data, names, folder)):
+        p = p.withColumn("quantile", F.lit(float(q)))
         fitted = p if fitted is None else fitted.unionByName(p)
     if not quantile_store_complete(spark, folder):
         raise RuntimeError("quantile model store is incomplete")
