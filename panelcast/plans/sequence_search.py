@@ -110,16 +110,25 @@ def successive_halving(spark: SparkSession, windows: DataFrame, n_trials: int =
              for s in settings}
     alive = list(settings)
     rows = []
+    from concurrent.futures import ThreadPoolExecutor
+
+    def advance(s, budget):
+        dims = (N_IN, s["units_1"], s["units_2"], s["dense"])
+        theta, done = state[s["trial_id"]]
+        for e in range(done, budget):
+            theta = train_epoch(train, theta, dims, s["learning_rate"], seed + 1000 * e,
+                                s["dropout"])
+        mse = evaluate(val, theta, dims)
+        return s, theta, mse
+
     for rung, budget in enumerate(budgets):
         scored = []
-        for s in alive:
-            dims = (N_IN, s["units_1"], s["units_2"], s["dense"])
-            theta, done = state[s["trial_id"]]
-            for e in range(done, budget):
-                theta = train_epoch(train, theta, dims, s["learning_rate"], seed + 1000 * e,
-                                    s["dropout"])
+        # the settings of a rung train independently; their epoch jobs are
+        # submitted from parallel driver threads and share the cluster
+        with ThreadPoolExecutor(max_workers=min(4, len(alive))) as pool:
+            results = list(pool.map(lambda s: advance(s, budget), alive))
+        for s, theta, mse in results:
             state[s["trial_id"]] = (theta, budget)
-            mse = evaluate(val, theta, dims)
             scored.append((mse if np.isfinite(mse) else math.inf, s["trial_id"], s))
         scored.sort(key=lambda t: (t[0], t[1]))
         keep = max(1, len(scored) // factor)
