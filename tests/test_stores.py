@@ -27,3 +27,33 @@ def test_reuse_or_build_cycle(spark):
 def test_missing_report_reads_as_no_rows(spark):
     missing = os.path.join(tempfile.mkdtemp(prefix="report-"), "absent")
     assert read_report(spark, missing).count() == 0
+
+
+def test_json_report_shape_and_round_trip(spark):
+    import glob
+    import json
+
+    from pyspark.sql import functions as F
+
+    from panelcast.sources.json_report import write_report
+
+    rows = spark.createDataFrame(
+        [("abate_animais", "MT_SUÍNOS", 1.25, 0.1), ("abate_animais", "PR_AVES", 3.0, 1e-9)],
+        "task string, scenario string, mae double, rmse double")
+    report = rows.select("task", "scenario", F.create_map(F.lit("MAE"), "mae", F.lit("RMSE"), "rmse")
+                         .alias("metrics"))
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "metrics")
+    write_report(report, path)
+    lines = [ln for f in glob.glob(os.path.join(path, "part-*"))
+             for ln in open(f, encoding="utf-8").read().splitlines() if ln]
+    assert any("MT_SUÍNOS" in ln for ln in lines)
+    docs = [json.loads(ln) for ln in lines]
+    merged = {}
+    for d in docs:
+        for task, scen in d.items():
+            merged.setdefault(task, {}).update(scen)
+    assert merged == {"abate_animais": {"MT_SUÍNOS": {"MAE": 1.25, "RMSE": 0.1},
+                                        "PR_AVES": {"MAE": 3.0, "RMSE": 1e-9}}}
+    back = sorted(tuple(r) for r in read_report(spark, path).collect())
+    assert back == [("abate_animais", "MT_SUÍNOS", "MAE", 1.25), ("abate_animais", "MT_SUÍNOS", "RMSE", 0.1),
+                    ("abate_animais", "PR_AVES", "MAE", 3.0), ("abate_animais", "PR_AVES", "RMSE", 1e-9)]
