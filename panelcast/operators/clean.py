@@ -47,16 +47,21 @@ def typed_lines(
     rules: Sequence[tuple[str, Sequence[str]]] = CLASS_RULES,
     last_match: bool = True,
 ) -> DataFrame:
-    """Parse every landed line without dropping any (repeats kept)."""
-    return lines.select(
-        "line_id",
+    """Parse every landed line without dropping any (repeats kept).
+
+    The parsed fields come out of a one-row ``inline`` generator: a later
+    validity filter then stays above the parse instead of being pushed below
+    it, where Catalyst would evaluate every parse expression twice.
+    """
+    parsed = F.struct(
         parse_month("mes_ano").alias("data"),
         normalize_key("uf_procedencia").alias("uf"),
         classify("categoria", rules, last_match).alias("especie_normalizada"),
         coerce_numeric("qtd").alias("quantidade_cabecas"),
-        "sif_id",
-        "loaded_at",
     )
+    out = lines.select("line_id", "sif_id", "loaded_at", F.inline(F.array(parsed)))
+    return out.select("line_id", "data", "uf", "especie_normalizada", "quantidade_cabecas",
+                      "sif_id", "loaded_at")
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -78,29 +83,26 @@ def clean_report_lines(
     lines: DataFrame,
     rules: Sequence[tuple[str, Sequence[str]]] = CLASS_RULES,
     last_match: bool = True,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed, classified lines ready to aggregate; one row per line id.
 
     Lines with an invalid month, no class or an invalid count are dropped;
-    a null state is kept.  Exact repeats of a line id count once.
+    a null state is kept.  Exact repeats of a line id count once.  ``keep``
+    limits the output to the line id and those typed columns, so a caller
+    that needs fewer columns scans and shuffles fewer.
     """
     # Rows sharing a line id are exact copies, so a distinct over the typed
     # columns removes them.  Hash-partitioning by line id first spreads the
     # work evenly (ids are unique apart from copies) and lets the distinct
     # run after this single exchange.
     typed = _valid(typed_lines(lines, rules, last_match))
+    if keep is not None:
+        typed = typed.select("line_id", *[c for c in keep if c != "ano"])
     n = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
     kept = typed.repartition(int(n), "line_id").distinct()
-    return kept.select(
-        "line_id",
-        "data",
-        F.year("data").alias("ano"),
-        "uf",
-        "especie_normalizada",
-        "quantidade_cabecas",
-        "sif_id",
-        "loaded_at",
-    )
+    cols = [c for c in CLEAN_COLUMNS if keep is None or c == "line_id" or c in keep]
+    return kept.select(*[F.year("data").alias("ano") if c == "ano" else c for c in cols])
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def build_master(lines: DataFrame, establishments: DataFrame | None,
         dims.append(establishments_per_state(establishments))
     if fertilizer is not None:
         dims.append(active_fertilizer_per_state(fertilizer))
-    return master_from_frames(clean_report_lines(lines), dims)
+    clean = clean_report_lines(lines, keep=("data", "uf", "especie_normalizada",
+                                            "quantidade_cabecas"))
+    return master_from_frames(clean, dims)
 
 
 def load_master_inputs(spark: SparkSession, source_dir: str):
