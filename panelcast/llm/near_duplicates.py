@@ -26,6 +26,8 @@ MINIMA = 256
 BITS = 2
 BANDS = 80
 BAND_MINIMA = 7
+BLOCK_TEXTS = 512
+BLOCK_SHINGLES = 1 << 20
 ESTIMATE_SLACK = 0.17  # over five standard errors of the estimate at the threshold
 
 _rng = np.random.default_rng(7)
@@ -157,6 +159,67 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFram
     return both.mapInArrow(_overlap, "a long, b long")
 
 
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links between texts of different components within two blocks of a family.
+
+    Of a text's links to one component, one is returned.
+    """
+    docs, components, first = (rows.column(c).to_numpy() for c in ("doc", "component", "first"))
+    hashes, bounds = W.distinct_per_text(*W.shingle_hashes(*W.word_hashes(rows.column("text"))))
+    _, codes = np.unique(hashes, return_inverse=True)
+    sizes, marked = np.diff(bounds), np.zeros(len(codes) + 1, np.int64)
+    found = []
+    for i in np.flatnonzero(first):
+        own = codes[bounds[i] : bounds[i + 1]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[codes], bounds[:-1])
+        marked[own] = 0
+        linked = 100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[i] - shared)
+        others = np.flatnonzero(linked & (components != components[i]))
+        _, one_each = np.unique(components[others], return_index=True)
+        found += [(docs[i], docs[k]) for k in others[one_each]]
+    a, b = (np.array([pair[k] for pair in found], np.int64) for k in (0, 1))
+    return pa.table({"a": a, "b": b})
+
+
+def _links_across(rows: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components among ``rows`` (``pivot``, ``doc``, ``component``).
+
+    Rows that reach each other over shared buckets form a family.  Its texts are
+    dealt into blocks of bounded size, and every two blocks are compared in one
+    task, so no pair of texts becomes a row unless it is linked.
+    """
+    families = connected_components(rows.select(F.col("pivot").alias("a"), F.col("doc").alias("b")))
+    placed = (
+        rows.select("doc", F.col("component").alias("own"))
+        .distinct()
+        .join(families, F.col("doc") == F.col("node"), "left")
+        .select("doc", F.col("own").alias("component"), F.coalesce("component", "doc").alias("family"))
+        .join(sizes, "doc")
+    )
+    placed = keep(placed, "families")
+    blocks = placed.groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    dealt = (
+        texts.join(lookup(placed.select("doc").distinct(), 16), "doc", "left_semi")
+        .join(placed, "doc")
+        .join(blocks, "family")
+        .withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select(
+            "family",
+            F.least("own", "other").alias("i"),
+            F.greatest("own", "other").alias("j"),
+            (F.col("own") <= F.col("other")).alias("first"),
+            "doc",
+            "component",
+            "text",
+        )
+    )
+    return dealt.groupBy("family", "i", "j").applyInArrow(_block_links, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -168,8 +231,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null and it is kept.  Other columns of ``docs`` are ignored.
 
     Equal shingle sets are first reduced to one node.  In every band bucket the
-    nodes are compared with the bucket's smallest node only; what then still
-    shares a bucket across different components is compared pair by pair.
+    nodes are compared with the bucket's smallest node only; nodes that then
+    still share a bucket across different components are compared in blocks.
     """
     signed = keep(signatures(docs, id_col, text_col), "signatures")
     usable = signed.where("n_shingles > 0 AND doc IS NOT NULL")
@@ -195,20 +258,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(links)
 
     labelled = shared.join(groups, shared["doc"] == groups["node"], "left").select(
-        "band", "doc", F.coalesce("component", "doc").alias("component")
+        "band", "pivot", "doc", F.coalesce("component", "doc").alias("component")
     )
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = keep(labelled.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
-    other = open_rows.withColumnsRenamed({"doc": "b", "component": "component_b"})
-    rest = (
-        open_rows.withColumnRenamed("doc", "a")
-        .join(other, "band")
-        .where("component < component_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(rest, nodes, texts)
+    open_rows = keep(labelled.join(mixed.select("band"), "band", "left_semi").drop("band").distinct(), "mixed-buckets")
+    more = _links_across(open_rows, nodes.select("doc", "n_shingles"), texts)
     final = keep(connected_components(links.unionByName(more).unionByName(copies)), "components")
     return (
         signed.select("doc", "n_shingles")
