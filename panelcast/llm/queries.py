@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.llm.language_codes import identify_languages, train_language_model
 from panelcast.llm.near_duplicates import near_duplicate_groups
+from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.session import read_table
 
 
+def fold(parts: int) -> Column:
+    """Stable part (0 to ``parts`` - 1) of a document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near copies of every document, and the one document it keeps."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; one third is held out of training."""
+    docs = read_table(spark, source_dir, "documents")
+    model = train_language_model(docs.where(fold(3) != 1))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; one third of the labels is held out of training."""
+    docs = read_table(spark, source_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, source_dir, "labels").where(fold(3) != 1))
+    found = score_quality(docs, model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
