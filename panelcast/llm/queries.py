@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.benchmark_overlap import find_benchmark_items
 from panelcast.llm.language_codes import identify_languages, train_language_model
+from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.session import read_table
@@ -35,3 +37,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     model = train_quality_model(docs, read_table(spark, source_dir, "labels").where(fold(3) != 1))
     found = score_quality(docs, model)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that every document gives to a mix of all sources by target weights."""
+    return mix_sources(read_table(spark, source_dir, "documents")).drop("source", "copies")
+
+
+def benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of each item they hold."""
+    return find_benchmark_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
