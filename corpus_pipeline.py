@@ -7,20 +7,55 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.benchmark_overlap import find_benchmark_items
+from panelcast.llm.language_codes import UNDETERMINED, identify_languages, train_language_model
+from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
+from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.llm.tables import keep, lookup
 from panelcast.session import read_table
 
 
+def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """``docs`` less those whose ``doc_id`` is in ``rejected``; its columns stay."""
+    gone = keep(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), name)
+    return docs.join(lookup(gone, 16), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_undetermined_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language is clear; the given ``lang`` values are training labels."""
+    found = identify_languages(docs, train_language_model(docs))
+    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | F.col("ambiguous")), "no-language")
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a model of the labelled ones finds good."""
+    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return _without(docs, score_quality(docs, model).where("predicted = 0"), "low-quality")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    dropped = keep(groups.where(~F.col("kept")).select("doc_id"), "dropped-copies")
-    return docs.join(lookup(dropped, 16), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicate_groups(docs).where("NOT kept"), "near-copies")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return _without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")), "benchmark-leaks")
+
+
+def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents of the mix, with how many ``copies`` it takes of each."""
+    taken = keep(mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "mix-copies")
+    return docs.drop("copies").join(lookup(taken, 24), "doc_id").select(*docs.drop("copies").columns, "copies")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", drop_undetermined_language),
+    ("quality", drop_low_quality),
     ("near copies", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("source mix", mix_to_target_weights),
 ]
 
 

@@ -23,17 +23,16 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
 MISS_CHANCE = 1e-5
 _SPACE = " \t\n\x0b\f\r"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def with_shingles(df: DataFrame, text: Column) -> DataFrame:
     """Add ``shingles``: sorted distinct hashes of all five-word runs of ``text``.
 
-    A text of fewer words has one run, its whole sequence; one without words
+    Letter case is ignored.  A text of fewer words has one run, its whole sequence; one without words
     has none.  Explode the result with ``explode_outer``: for a plain ``explode``
     Spark adds a filter on the array's size and evaluates the shingles within it.
     """
-    clean = F.btrim(F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower()), F.lit(_SPACE))
+    clean = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(_SPACE))
     hashed = F.transform(F.split(clean, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
     words = df.withColumn("words", F.when(clean != "", hashed).otherwise(F.expr("array()").cast("array<bigint>")))
     runs = F.transform(
@@ -67,11 +66,13 @@ def range_minima(shingles: str, load: float) -> Column:
     k following from the size partition."""
     bits = F.greatest(F.lit(1), F.least(F.lit(62), F.ceil(F.log2(F.size(shingles) / load)).cast("int")))
 
-    def first_in_range(x: Column, i: Column) -> Column:
-        before = F.get(shingles, i - 1)
-        return (i == 0) | (F.call_function("shiftright", x.bitwiseXOR(before), 64 - bits) != 0)
+    def minima(shift: Column) -> Column:
+        def first_in_range(x: Column, i: Column) -> Column:
+            return (i == 0) | (F.call_function("shiftright", x.bitwiseXOR(F.get(shingles, i - 1)), shift) != 0)
 
-    return F.filter(shingles, first_in_range)
+        return F.filter(shingles, first_in_range)
+
+    return F.get(F.transform(F.array(64 - bits), minima), F.lit(0))  # binds the shift once per text
 
 
 def find_benchmark_items(

@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm import conversations
 from panelcast.llm.benchmark_overlap import find_benchmark_items
 from panelcast.llm.language_codes import identify_languages, train_language_model
+from panelcast.llm.main_text import extract_main_text
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.quality_trees import score_quality, train_quality_model
+from panelcast.llm.url_filter import judge_urls
 from panelcast.session import read_table
 
 
+#: Host, path and verdict of the site's own URL rules.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
 def fold(parts: int) -> Column:
     """Stable part (0 to ``parts`` - 1) of a document, from the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -47,3 +59,18 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of each item they hold."""
     return find_benchmark_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Article text of every web page, without what surrounds it."""
+    return extract_main_text(read_table(spark, source_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to block or allow every page, from its URL."""
+    return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def maximal_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged conversations that are no beginning of another, rendered as chat."""
+    return conversations.maximal_conversations(read_table(spark, source_dir, "conversations"))
