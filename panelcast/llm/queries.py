@@ -11,6 +11,7 @@ from panelcast.llm.language_codes import identify_languages, train_language_mode
 from panelcast.llm.main_text import extract_main_text
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
+from panelcast.llm.ngram_model import score_texts, train_ngram_model
 from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.llm.url_filter import judge_urls
 from panelcast.session import read_table
@@ -74,3 +75,18 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def maximal_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logged conversations that are no beginning of another, rendered as chat."""
     return conversations.maximal_conversations(read_table(spark, source_dir, "conversations"))
+
+
+def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; one seventh is held out of the model."""
+    docs = read_table(spark, source_dir, "documents")
+    model = train_ngram_model(docs.where(fold(7) != 2))
+    return score_texts(docs, model).select(
+        "doc_id",
+        (fold(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
