@@ -14,6 +14,7 @@ from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.ngram_model import score_texts, train_ngram_model
 from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.llm.url_filter import judge_urls
+from panelcast.llm.version_sketch import compare_versions
 from panelcast.session import read_table
 
 
@@ -90,3 +91,8 @@ def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def version_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and their likeness."""
+    return compare_versions(read_table(spark, source_dir, "documents"))
