@@ -77,13 +77,25 @@ def subtract(a: Column, b: Column) -> Column:
     )
 
 
+def _single(cells: Column) -> Column:
+    """Digests that stand alone in some cell, with their sign."""
+    alone = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"]))
+    return F.array_distinct(F.transform(alone, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
+
+
+def _all_of(items: Column) -> Column:
+    """The xor of all keys."""
+    return F.aggregate(items, F.lit(0).cast("long"), lambda total, c: total.bitwiseXOR(c["key"]))
+
+
 def peel(difference: Column, cells: int) -> Column:
-    """Number of digests recovered from a difference; null if some remain."""
+    """Number of digests recovered from a difference; null if some remain.
 
-    def one_round(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"]))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
+    Mostly every digest stands alone in one of its cells, so that the first look
+    finds them all; their xor then equals that of a whole third of the cells.
+    """
 
+    def one_round(state: Column, _: Column) -> Column:
         def without(keys: Column) -> Column:
             left = F.transform(
                 state["cells"],
@@ -93,14 +105,19 @@ def peel(difference: Column, cells: int) -> Column:
             )
             return F.struct(left.alias("cells"), (state["n"] + F.size(keys)).alias("n"))
 
-        return F.when(F.exists(state["cells"], lambda c: c["n"] != 0), _bound(found, without)).otherwise(state)
+        return F.when(F.exists(state["cells"], lambda c: c["n"] != 0), _bound(_single(state["cells"]), without)).otherwise(state)
 
     def result(state: Column) -> Column:
         rest = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
         return F.when(~rest, state["n"])
 
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("n"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round, result)
+    def settle(diff: Column) -> Column:
+        start = F.struct(diff.alias("cells"), F.lit(0).alias("n"))
+        rounds = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round, result)
+        whole = _all_of(F.slice(diff, 1, cells // 3))
+        return _bound(_single(diff), lambda found: F.when(_all_of(found) == whole, F.size(found)).otherwise(rounds))
+
+    return _bound(difference, settle)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
