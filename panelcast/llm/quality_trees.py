@@ -25,6 +25,7 @@ DEPTH = 4
 HISTOGRAM_BINS = 64
 RATE = 0.2
 RIDGE = 1.0
+FEATURE_SHARE = 0.5  # of the statistics, drawn anew for each tree
 
 #: Byte classes counted per text: upper case, digits, sentence marks, other
 #: signs, line ends, and bytes of letters beyond A-Z.
@@ -88,6 +89,17 @@ class TreeModel:
     leaves: np.ndarray
 
 
+def _edges(column: np.ndarray) -> np.ndarray:
+    """Split points at about even ranks, each half-way to the next value."""
+    values = np.unique(column)
+    if len(values) > HISTOGRAM_BINS:
+        chosen = np.unique(np.quantile(column, np.linspace(0, 1, HISTOGRAM_BINS + 1)[1:-1], method="lower"))
+    else:
+        chosen = values
+    after = np.searchsorted(values, chosen[chosen < values[-1]], "right")
+    return (values[after - 1] + values[after]) / 2
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray) -> TreeModel:
     """Boost depth-limited trees on the logistic loss of 0/1 labels ``y``.
 
@@ -101,10 +113,12 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> TreeModel:
     leaves = np.zeros((TREES, inner + 1))
     if len(np.unique(y)) < 2:
         return TreeModel(start, features[:0], limits[:0], leaves[:0])
-    edges = [np.unique(np.quantile(c, np.linspace(0, 1, HISTOGRAM_BINS + 1)[1:-1], method="lower")) for c in x.T]
+    edges = [_edges(column) for column in x.T]
     binned = np.column_stack([np.searchsorted(e, c, "left") for e, c in zip(edges, x.T, strict=True)])
     n_features, raw = x.shape[1], np.full(len(y), start)
+    rng = np.random.default_rng(11)
     for t in range(TREES):
+        unused = rng.permutation(n_features)[int(FEATURE_SHARE * n_features) + 1 :]
         p = 1 / (1 + np.exp(-raw))
         slope, bend = y - p, p * (1 - p)
         node = np.zeros(len(y), np.int64)
@@ -118,6 +132,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> TreeModel:
             )
             all_g, all_h = g[:, :1, -1:], h[:, :1, -1:]
             gain = g**2 / (h + RIDGE) + (all_g - g) ** 2 / (all_h - h + RIDGE) - all_g**2 / (all_h + RIDGE)
+            gain[:, unused] = 0
             best = gain.reshape(width, -1).argmax(axis=1)
             for k in range(width):
                 f, b = divmod(int(best[k]), HISTOGRAM_BINS)
