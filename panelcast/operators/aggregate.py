@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import ACTIVE_STATUS, CLASS_COLUMNS
-from panelcast.functions.text import normalize_key
+from panelcast.functions.text import coerce_numeric, normalize_key, parse_month
 
 
 def monthly_sum(clean: DataFrame) -> DataFrame:
@@ -41,6 +41,19 @@ def annual_summary(clean: DataFrame) -> DataFrame:
     ).agg(F.sum("quantidade_cabecas").alias("quantidade_cabecas"))
 
 
+def annual_by_category(lines: DataFrame) -> DataFrame:
+    """Total per (year, raw category text) of landed lines, copies counted once.
+
+    Categories of no class are included.  Lines without a valid count add
+    nothing, so a category with only such lines has 0.
+    """
+    rows = lines.where("categoria IS NOT NULL").select(
+        "line_id", F.year(parse_month("mes_ano")).alias("ano"), "categoria",
+        coerce_numeric("qtd").alias("n"))
+    return rows.where("ano IS NOT NULL").distinct().groupBy("ano", "categoria").agg(
+        F.coalesce(F.sum("n"), F.lit(0.0)).alias("quantidade_cabecas"))
+
+
 def class_series(clean: DataFrame) -> DataFrame:
     """National monthly total per class, over all states."""
     return clean.groupBy("especie_normalizada", "data").agg(

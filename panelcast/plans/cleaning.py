@@ -14,6 +14,9 @@ from panelcast.functions import text as tx
 from panelcast.plans.master import stored_master
 from panelcast.session import dataset_store, read_table
 
+PANEL_COLUMNS = ("data", "ano", "uf", "especie_normalizada", "quantidade_cabecas",
+                 "n_estabelecimentos_sif", "n_estab_fert_ativos")
+
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "slaughter_rows")
@@ -130,6 +133,11 @@ def annual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def annual_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Head count per year and raw category, those of no class included."""
+    return agg.annual_by_category(_lines(spark, source_dir))
+
+
 def class_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """National monthly total per class."""
     return agg.class_series(cl.clean_report_lines(_lines(spark, source_dir)))
@@ -169,7 +177,7 @@ def enrich_left_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
         agg.establishments_per_state(read_table(spark, source_dir, "establishments")),
         agg.active_fertilizer_per_state(read_table(spark, source_dir, "fertilizer_registry")),
     ]
-    return enrich_left_join(panel, dims)
+    return enrich_left_join(panel, dims).select(*PANEL_COLUMNS)
 
 
 def fill_zero_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,5 +198,5 @@ def select_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     req = read_table(spark, source_dir, "forecast_requests").where(F.col("especie").isNotNull())
     scen = req.select(tx.normalize_key("uf").alias("uf"),
                       tx.normalize_key("especie").alias("especie_normalizada"))
-    return _select_scenarios(stored_master(spark, source_dir), scen)
+    return _select_scenarios(stored_master(spark, source_dir), scen).select(*PANEL_COLUMNS)
 

@@ -114,6 +114,12 @@ ANNUAL_SUMMARY_SQL = with_clean(
     "SELECT ano, especie_normalizada AS especie, sum(quantidade_cabecas) AS quantidade_cabecas "
     "FROM clean GROUP BY 1, 2"
 )
+ANNUAL_BY_CATEGORY_SQL = (
+    f"SELECT year({month_sql('mes_ano')})::INTEGER AS ano, categoria, "
+    f"coalesce(sum({number_sql('qtd')}), 0)::DOUBLE AS quantidade_cabecas "
+    "FROM (SELECT DISTINCT line_id, mes_ano, categoria, qtd FROM slaughter_rows) "
+    f"WHERE categoria IS NOT NULL AND {month_sql('mes_ano')} IS NOT NULL GROUP BY 1, 2"
+)
 CLASS_SERIES_SQL = with_clean(
     "SELECT especie_normalizada, data, sum(quantidade_cabecas) AS quantidade_cabecas "
     "FROM clean GROUP BY 1, 2"

@@ -153,7 +153,7 @@ def split_last_n(spark: SparkSession, source_dir: str) -> DataFrame:
 def split_by_fraction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chronological 80/20 split under the tree and sequence rules."""
     m = stored_master(spark, source_dir).select(*KEYS, "data")
-    return sp.split_by_fraction(m)
+    return sp.split_by_fraction(m).select(*KEYS, "data", "tree_split", "seq_split")
 
 
 def future_months(spark: SparkSession, source_dir: str) -> DataFrame:

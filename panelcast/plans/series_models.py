@@ -157,12 +157,12 @@ def tune_and_report(spark: SparkSession, source_dir: str) -> DataFrame:
         scenario_key(*KEYS).alias("scenario"),
         F.col("rmse").alias("best_score_rmse"),
         F.col("best_round").cast("int").alias("best_round"),
-        "params",
+        F.col("params").alias("best_params"),
     )
     path = f"{dataset_store(spark, source_dir)}/tuning_report"
     json_report.write_struct_report(
         report.select(F.lit(REPORT_TASK).alias("task"), "scenario",
-                      F.struct("best_score_rmse", "best_round", "params").alias("result")),
+                      F.struct("best_score_rmse", "best_round", "best_params").alias("result")),
         path)
     return report
 

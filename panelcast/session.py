@@ -42,8 +42,7 @@ def store_root(spark: SparkSession) -> str:
     if not root:
         base = checkpoint_dir(spark)
         # setCheckpointDir appends a random sub-folder; keep the parent stable.
-        if "://" not in base:
-            base = os.path.dirname(base.rstrip("/")) or base
+        base = os.path.dirname(base.rstrip("/")) or base
         root = base.rstrip("/") + "/panelcast-store"
         spark.conf.set(STORE_CONF, root)
     return root
@@ -67,10 +66,22 @@ def code_tag() -> str:
     return _CODE_TAG[0]
 
 
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """Names, sizes and times of all files under ``source_dir``, as text."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def dataset_store(spark: SparkSession, source_dir: str) -> str:
-    """Store folder reserved for stage tables built from one input folder
-    by this version of the code."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """Store folder reserved for stage tables built from one input folder, in
+    its present state, by this version of the code."""
+    state = source_dir.rstrip("/") + "\n" + input_state(spark, source_dir)
+    tag = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
     return f"{store_root(spark)}/{code_tag()}-{tag}"
 
 

@@ -73,7 +73,8 @@ def decode_files(lines: DataFrame) -> DataFrame:
 
 def _field_pattern(sep: str) -> str:
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    return f'{s}("(?:[^"]|"")*"|[^{s}]*)'
+    # Possessive, so that a long quoted field needs no stack to go back over.
+    return f'{s}("(?:[^"]++|"")*+"|[^{s}]*)'
 
 
 def split_fields(line: Column, sep: str) -> Column:

@@ -14,6 +14,8 @@ from panelcast.operators import features as ft
 from panelcast.operators import metrics as mt
 from panelcast.operators import splits as sp
 from panelcast.operators.aggregate import monthly_sum
+from panelcast.plans.files import read_clean_csv, write_clean_csv
+from panelcast.session import dataset_store
 from panelcast.sources.report_files import read_report_csv, split_fields
 
 # Invented report file with every kind of bad line, saved as Latin-1.
@@ -80,6 +82,31 @@ def test_field_splitting_keeps_empty_and_quoted_fields(spark):
     assert df.select(split_fields(F.col("l"), ";")).first()[0] == ["", "", "a", 'x;"y"', ""]
 
 
+def test_long_quoted_fields(spark):
+    """Made-up fields far longer than a regular expression's stack."""
+    for sep in ";,":
+        fields = ["a" + sep + "b" * 200_000, '"' * 20_000, "end"]
+        line = sep.join('"' + f.replace('"', '""') + '"' for f in fields)
+        df = spark.createDataFrame([(line,)], "l string")
+        assert df.select(split_fields(F.col("l"), sep)).first()[0] == fields
+
+
+def test_csv_keeps_microseconds(spark, scratch_dir):
+    path = f"{scratch_dir}/micro"
+    rows = spark.sql("SELECT timestamp_ntz'2024-01-02 03:04:05.456789' AS a, timestamp'2024-01-02 03:04:05.000001' AS b")
+    write_clean_csv(rows, path)
+    assert read_clean_csv(spark, path, rows.schema).collect() == rows.collect()
+
+
+def test_store_follows_its_input(spark, scratch_dir):
+    folder = f"{scratch_dir}/growing"
+    spark.range(3).write.parquet(f"{folder}/t.parquet")
+    before = dataset_store(spark, folder)
+    assert dataset_store(spark, folder) == before
+    spark.range(1).write.mode("append").parquet(f"{folder}/t.parquet")
+    assert dataset_store(spark, folder) != before
+
+
 def _ramp(spark, drop=None):
     rows = []
     for i in range(14):
