@@ -1,11 +1,15 @@
 """Incremental refresh of the stored master table from a new batch of lines.
 
-The store keeps the cleaned lines in a landing table partitioned by month
-next to the master table.  A batch is cleaned, reduced to line ids not yet
-landed (so re-running a batch adds nothing), and appended.  Only the
-(month, state, class) groups the batch touches are recomputed, reading just
-the affected month partitions of the landing table; all other master rows
-keep their values.  Registry counts are re-joined for every row.
+The store holds two tables partitioned by month: ``landing``, the cleaned
+lines, which only ever grows, and ``panel``, their sums per month, state and
+class.  A batch adds the lines that have not landed yet, then every month it
+touches is summed again from ``landing`` and replaced; other months are
+neither read nor rewritten.  Registry counts are joined when the table is
+read, so a changed registry needs no rewrite.
+
+A stop at any point loses nothing: ``panel`` is never an input of its own
+refresh, and running the interrupted batch again recomputes all its months,
+whether its lines had landed or not.
 """
 
 from __future__ import annotations
@@ -19,71 +23,57 @@ from panelcast.operators.aggregate import (
     monthly_sum,
 )
 from panelcast.operators.clean import clean_report_lines
-from panelcast.plans.master import MASTER_COLUMNS, master_from_frames
+from panelcast.operators.joins import enrich_left_join, fill_zero
+from panelcast.plans.master import MASTER_COLUMNS
 from panelcast.session import path_exists
-from panelcast.sources.tables import materialize
+from panelcast.sources.tables import materialize, replace_partitions
 
-GROUP = ["data", "uf", "especie_normalizada"]
 LANDING_COLUMNS = ["line_id", "uf", "especie_normalizada", "quantidade_cabecas", "data"]
-
-
-def _dims(establishments: DataFrame | None, fertilizer: DataFrame | None) -> list[DataFrame]:
-    dims = []
-    if establishments is not None:
-        dims.append(establishments_per_state(establishments))
-    if fertilizer is not None:
-        dims.append(active_fertilizer_per_state(fertilizer))
-    return dims
+PANEL_DDL = ("ano int, uf string, especie_normalizada string, quantidade_cabecas double, "
+             "data date")
 
 
 def initialise(spark: SparkSession, store: str, lines: DataFrame,
                establishments: DataFrame | None, fertilizer: DataFrame | None) -> DataFrame:
-    """Build the landing table and the master table of ``store`` from scratch."""
-    clean = clean_report_lines(lines)
-    clean.select(*LANDING_COLUMNS).write.mode("overwrite").partitionBy("data") \
-        .parquet(f"{store}/landing")
-    landed = spark.read.parquet(f"{store}/landing")
-    master_from_frames(landed.withColumn("ano", F.year("data")), _dims(establishments, fertilizer)) \
-        .write.mode("overwrite").parquet(f"{store}/master")
-    return spark.read.parquet(f"{store}/master")
+    """Start a store with its first lines; refuses a store that holds lines."""
+    if path_exists(spark, f"{store}/landing"):
+        raise ValueError(f"{store} already holds landed lines; use refresh")
+    return refresh(spark, store, lines, establishments, fertilizer)
 
 
 def refresh(spark: SparkSession, store: str, batch: DataFrame,
             establishments: DataFrame | None, fertilizer: DataFrame | None) -> DataFrame:
     """Merge ``batch`` into the store and return the refreshed master table."""
-    landing = f"{store}/landing"
-    if not path_exists(spark, f"{store}/master/_SUCCESS"):
-        return initialise(spark, store, batch, establishments, fertilizer)
-    cleaned = clean_report_lines(batch).select(*LANDING_COLUMNS)
-    # copies of a line share its month, so only the batch's months can hold them
-    batch_months = cleaned.select("data").distinct()
-    known = spark.read.parquet(landing).join(batch_months, "data", "left_semi").select("line_id")
-    new = cleaned.join(known, "line_id", "left_anti")
-    new = materialize(spark, new)
-    new.write.mode("append").partitionBy("data").parquet(landing)
-    touched = new.where(F.col("uf").isNotNull()).select(*GROUP).distinct()
-    months = touched.select("data").distinct()
-    landed = spark.read.parquet(landing).join(months, "data", "left_semi")
-    recomputed = monthly_sum(landed.join(touched, GROUP, "left_semi")
-                             .withColumn("ano", F.year("data")))
-    old = spark.read.parquet(f"{store}/master")
-    kept = old.join(touched, GROUP, "left_anti").select(
-        "data", "ano", "uf", "especie_normalizada", "quantidade_cabecas")
-    panel = kept.unionByName(recomputed)
-    dims = _dims(establishments, fertilizer)
-    out = master_from_frames_from_panel(panel, dims)
-    out = materialize(spark, out)
-    out.write.mode("overwrite").parquet(f"{store}/master")
-    return spark.read.parquet(f"{store}/master")
+    cleaned = materialize(spark, clean_report_lines(batch).select(*LANDING_COLUMNS))
+    months = cleaned.select("data").distinct()
+    _land(spark, cleaned, months, f"{store}/landing")
+    landed = spark.read.schema(cleaned.schema).parquet(f"{store}/landing")
+    touched = landed.join(months, "data", "left_semi").withColumn("ano", F.year("data"))
+    replace_partitions(monthly_sum(touched), f"{store}/panel", "data")
+    return stored_panel(spark, store, establishments, fertilizer)
 
 
-def master_from_frames_from_panel(panel: DataFrame, dims: list[DataFrame]) -> DataFrame:
-    """Master rows from an already summed panel and per-state count tables."""
-    from panelcast.operators.joins import enrich_left_join, fill_zero
+def _land(spark: SparkSession, cleaned: DataFrame, months: DataFrame, landing: str) -> None:
+    """Append the lines of a batch whose ids have not landed yet."""
+    new = cleaned
+    if path_exists(spark, landing):
+        # copies of a line share its month, so only the batch's months can hold them
+        known = spark.read.schema(cleaned.schema).parquet(landing) \
+            .join(months, "data", "left_semi").select("line_id")
+        new = materialize(spark, cleaned.join(known, "line_id", "left_anti"))
+    new.hint("rebalance", "data").write.mode("append").partitionBy("data").parquet(landing)
 
-    enriched = enrich_left_join(panel, dims)
+
+def stored_panel(spark: SparkSession, store: str, establishments: DataFrame | None,
+                 fertilizer: DataFrame | None) -> DataFrame:
+    """The stored sums with the registries' present counts per state."""
+    dims = []
+    if establishments is not None:
+        dims.append(establishments_per_state(establishments))
+    if fertilizer is not None:
+        dims.append(active_fertilizer_per_state(fertilizer))
+    enriched = enrich_left_join(spark.read.schema(PANEL_DDL).parquet(f"{store}/panel"), dims)
     for c in ("n_estabelecimentos_sif", "n_estab_fert_ativos"):
         if c not in enriched.columns:
             enriched = enriched.withColumn(c, F.lit(None).cast("bigint"))
     return fill_zero(enriched).select(*MASTER_COLUMNS)
-

@@ -28,6 +28,16 @@ def overwrite_parquet(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace only the partitions of ``path`` whose ``column`` value is in ``df``.
+
+    A stop while partitions are swapped can leave some of them missing, so
+    ``df`` must not be derived from ``path``; then a second run restores them.
+    """
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
     checkpoint_dir(spark)

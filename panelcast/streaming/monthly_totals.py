@@ -3,16 +3,14 @@
 Structured Streaming reads landed lines as they arrive and hands each
 micro-batch to ``foreachBatch``, which
 
-1. merges the batch into the current-lines table by natural key (latest
-   landed version wins, a repeated line id counts once), rewriting only the
-   month partitions the batch touches, and
-2. recomputes the totals of those months from the current lines and
-   rewrites only those month partitions of the totals table.
-
-Both steps derive their output from stored state plus the batch, so a batch
-replayed after a failure or restart produces the same tables: progress lives
-in the stream checkpoint and results never double-count.  Late lines simply
-touch an older month partition.
+1. appends the batch to the landed lines, partitioned by month, and
+2. recomputes the totals of the months it touches from the current version
+   of each landed line (latest landed wins, a repeated line id counts once)
+   and replaces only those months of the totals table.
+
+Landed lines are never rewritten and totals derive from them alone, so a
+batch replayed after a stop at any point adds copies that count once and
+produces the same totals.  Late lines simply touch an older month.
 """
 
 from __future__ import annotations
@@ -23,24 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.text import classify, coerce_numeric, normalize_key, parse_month
 from panelcast.operators.clean import RAW_COLUMNS, current_report_lines
-from panelcast.session import path_exists
-from panelcast.sources.tables import materialize
+from panelcast.sources.tables import replace_partitions
 
 TOTALS_COLUMNS = ["data", "uf", "especie_normalizada", "quantidade_cabecas", "lines"]
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the month partitions present in ``df``."""
-    conf = df.sparkSession.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = conf.get(key, "static")
-    conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("data").parquet(path)
-    finally:
-        conf.set(key, before)
-
-
 def month_totals(current: DataFrame) -> DataFrame:
     """Totals per (month, state, class) of cleaned current lines."""
     typed = current.select(
@@ -57,30 +42,23 @@ def month_totals(current: DataFrame) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
-    """Merge one batch of landed lines into the current lines and totals."""
-    current_path, totals_path = f"{store}/current_lines", f"{store}/monthly_totals"
+    """Land one batch of report lines and refresh the totals of its months."""
+    landed_path = f"{store}/landed_lines"
     lines = batch.select(*RAW_COLUMNS).withColumn("data", parse_month("mes_ano")) \
         .where(F.col("data").isNotNull())
-    months = [r[0] for r in lines.select("data").distinct().collect()]
-    if not months:
-        return
-    merged_in = lines
-    if path_exists(spark, current_path):
-        stored = spark.read.parquet(current_path).where(F.col("data").isin(months))
-        merged_in = stored.select(*RAW_COLUMNS, "data").unionByName(lines)
-    merged = current_report_lines(merged_in.drop("data")).withColumn("data", parse_month("mes_ano"))
-    merged = materialize(spark, merged)
-    _overwrite_months(merged, current_path)
-    cur = spark.read.parquet(current_path).where(F.col("data").isin(months))
+    lines.write.mode("append").partitionBy("data").parquet(landed_path)
+    months = lines.select("data").distinct()
+    landed = spark.read.schema(lines.schema).parquet(landed_path).join(months, "data", "left_semi")
+    current = current_report_lines(landed.drop("data")).withColumn("data", parse_month("mes_ano"))
     # one marker row per touched month makes every touched partition be
     # rewritten, also when none of its groups remains valid
-    markers = lines.select("data").distinct().select(
+    markers = months.select(
         "data", F.lit(None).cast("string").alias("uf"),
         F.lit(None).cast("string").alias("especie_normalizada"),
         F.lit(None).cast("double").alias("quantidade_cabecas"),
         F.lit(0).cast("bigint").alias("lines"))
-    totals = materialize(spark, month_totals(cur).select(*TOTALS_COLUMNS).unionByName(markers))
-    _overwrite_months(totals, totals_path)
+    totals = month_totals(current).select(*TOTALS_COLUMNS).unionByName(markers)
+    replace_partitions(totals, f"{store}/monthly_totals", "data")
 
 
 def start_monthly_totals(spark: SparkSession, source: str, store: str, checkpoint: str,
