@@ -8,9 +8,6 @@ so it is read once, turned into flat numpy arrays and shipped to the tasks.
 
 from __future__ import annotations
 
-import glob
-import json
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,18 +33,6 @@ class FlatTree:
             go_left = X[rows[inner], f] <= self.threshold[node[inner]]
             node[inner] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
 
-    def leaf_order(self) -> list[int]:
-        """Leaf node ids from left to right (MLlib's leaf index order)."""
-        out, stack = [], [0]
-        while stack:
-            n = stack.pop()
-            if self.left[n] < 0:
-                out.append(n)
-            else:
-                stack.append(self.right[n])
-                stack.append(self.left[n])
-        return out
-
 
 def _flatten(nodes: list[dict]) -> FlatTree:
     by_id = {r["id"]: r for r in nodes}
@@ -73,12 +58,6 @@ def _flatten(nodes: list[dict]) -> FlatTree:
     return FlatTree(feat, thr, left, right, val)
 
 
-def _stage_dir(model_path: str, suffix: str) -> str:
-    local = model_path.replace("file:", "")
-    hits = sorted(glob.glob(os.path.join(local, "stages", f"*{suffix}*")))
-    return hits[-1] if hits else local
-
-
 def load_ensemble(spark: SparkSession, path: str) -> tuple[list[FlatTree], np.ndarray]:
     """Trees and weights of a saved MLlib tree model (single tree or GBT)."""
     data = spark.read.parquet(f"{path}/data")
@@ -99,10 +78,3 @@ def predict_ensemble(trees: list[FlatTree], weights: np.ndarray, X: np.ndarray)
     for t, w in zip(trees, weights):
         out += w * t.predict(X)
     return out
-
-
-def read_metadata(path: str) -> dict:
-    local = path.replace("file:", "")
-    files = sorted(glob.glob(os.path.join(local, "metadata", "part-*")))
-    with open(files[0], encoding="utf-8") as fh:
-        return json.loads(fh.readline())

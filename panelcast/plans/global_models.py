@@ -2,9 +2,8 @@
 
 The squared-error model is MLlib's ``GBTRegressor`` in a ``Pipeline`` with a
 ``VectorAssembler``, so training is distributed over the feature table's
-partitions.  Pinball-loss (quantile) models are boosting loops of MLlib
-``DecisionTreeRegressor`` fits on the pinball gradient, each leaf taking the
-quantile of its residuals from a grouped ``percentile`` aggregation.
+partitions.  MLlib has no pinball loss, so the quantile models come from
+:mod:`panelcast.models.quantile_boosting`, with the same boosting parameters.
 
 Fitted models are stored once per input folder and reused.  Recursive
 forecasts score the exported trees inside ``applyInPandas`` tasks, one
@@ -19,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +32,18 @@ from panelcast.config import (
 )
 from panelcast.functions.text import scenario_key
 from panelcast.models import trees as tr
+from panelcast.models.quantile_boosting import (
+    QuantileTrees,
+    fit_quantile_trees,
+    load_quantile_trees,
+    save_quantile_trees,
+)
 from panelcast.models.recursive import add_months, calendar_lag_features, month_number, recurse
 from panelcast.operators import features as ft
 from panelcast.operators import metrics as mt
 from panelcast.operators.splits import split_by_fraction
 from panelcast.plans.master import stored_master
-from panelcast.session import checkpoint_dir, dataset_store, path_exists, spread_by
+from panelcast.session import dataset_store, path_exists, spread_by
 from panelcast.sources import json_report
 
 log = logging.getLogger(__name__)
@@ -59,14 +64,15 @@ def _stage_path(spark: SparkSession, pipeline_path: str, index: int) -> str:
 
 
 def gbt_estimator(features_col: str = "features", label_col: str = "label",
-                  params=DEFAULT_TREE_PARAMS) -> GBTRegressor:
-    """MLlib GBT with the library's default boosting parameters."""
+                  params=DEFAULT_TREE_PARAMS, max_bins: int = 32) -> GBTRegressor:
+    """MLlib GBT with the library's default boosting parameters; ``max_bins``
+    bounds the split points tried per feature."""
     return GBTRegressor(featuresCol=features_col, labelCol=label_col, lossType="squared",
                         maxIter=params.n_estimators, stepSize=params.learning_rate,
                         maxDepth=params.max_depth, subsamplingRate=params.subsample,
                         featureSubsetStrategy=str(params.colsample_bytree),
                         minInstancesPerNode=max(1, int(params.min_child_weight)),
-                        seed=params.seed, maxBins=32)
+                        seed=params.seed, maxBins=max_bins)
 
 
 def encoded_features(feats: DataFrame, uf_vocab, class_vocab,
@@ -92,7 +98,7 @@ def fit_point_model(train: DataFrame, names: list[str], path: str,
                     label: str = "quantidade_cabecas") -> PipelineModel:
     """Fit the squared-error pipeline and store it at ``path``."""
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
-    data = train.select(*names, F.col(label).cast("double").alias("label")).repartition(8)
+    data = train.select(*names, F.col(label).cast("double").alias("label"))
     data = data.persist()
     model = Pipeline(stages=[assembler, gbt_estimator()]).fit(data)
     model.write().overwrite().save(path)
@@ -224,11 +230,6 @@ def global_point_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quantiles
 
-QUANTILE_ROUNDS = 30
-QUANTILE_RATE = 0.3
-QUANTILE_DEPTH = 4
-
-
 def quantile_features(master: DataFrame) -> DataFrame:
     """Interval-model features: month, year, row lags 1/3/12, means of the
     previous 3 and 6 rows and registry counts; warm-up rows dropped."""
@@ -236,117 +237,39 @@ def quantile_features(master: DataFrame) -> DataFrame:
     return feats
 
 
-def fit_quantile_model(spark: SparkSession, data: DataFrame, names: list[str], alpha: float,
-                       path: str, rounds: int = QUANTILE_ROUNDS, rate: float = QUANTILE_RATE,
-                       depth: int = QUANTILE_DEPTH, seed: int = 42,
-                       label: str = "quantidade_cabecas", id_cols=("uf", "especie_normalizada", "data"),
-                       ) -> DataFrame:
-    """Boost ``rounds`` pinball-loss trees and store them under ``path``.
+def quantile_path(folder: str, quantile: float) -> str:
+    return f"{folder}/q{int(quantile * 100):02d}"
 
-    Each round fits a regression tree to the negative pinball gradient and
-    sets every leaf to the ``alpha``-quantile of the residuals it holds.  The
-    working table is checkpointed each round, so lineage stays short.
-    Returns the fitted model's predictions on the training rows.
-    """
-    checkpoint_dir(spark)
-    ids = list(id_cols)
-    vec = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
-    base_df = vec.transform(data).select(*ids, "features", F.col(label).cast("double").alias("y"))
-    base = base_df.agg(F.percentile("y", alpha).alias("b")).first()["b"]
-    cur = base_df.withColumn("f", F.lit(float(base))).repartition(8).checkpoint()
-    leaf_tables = []
-    for r in range(rounds):
-        lab = cur.withColumn("g", F.when(F.col("y") > F.col("f"), alpha).otherwise(alpha - 1.0))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="g", maxDepth=depth,
-                                     leafCol="leaf", seed=seed + r, maxBins=32).fit(lab)
-        tree.write().overwrite().save(f"{path}/tree_{r:04d}")
-        leafed = tree.transform(lab).persist()
-        vals = leafed.groupBy("leaf").agg(
-            F.percentile(F.col("y") - F.col("f"), alpha).alias("v")).collect()
-        lookup = {int(row["leaf"]): float(row["v"]) for row in vals}
-        n_leaves = max(lookup) + 1 if lookup else 1
-        arr = F.array(*[F.lit(lookup.get(i, 0.0)) for i in range(n_leaves)])
-        nxt = leafed.select(*ids, "features", "y", (F.col("f") + F.lit(rate) * F.element_at(
-            arr, F.col("leaf").cast("int") + 1)).alias("f"))
-        # a reliable checkpoint every few rounds keeps lineage short and
-        # survives lost executors; in between the table stays cached
-        nxt = nxt.checkpoint() if (r + 1) % 5 == 0 or r + 1 == rounds else nxt.persist()
-        nxt.count()
-        leafed.unpersist()
-        cur.unpersist()
-        cur = nxt
-        leaf_tables.append([lookup.get(i, 0.0) for i in range(n_leaves)])
-    meta = spark.createDataFrame(
-        [(float(alpha), float(base), float(rate), int(rounds), names, leaf_tables)],
-        "alpha double, base double, rate double, rounds int, names array<string>, "
-        "leaves array<array<double>>")
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/ensemble")
-    return cur.select(*ids, F.col("f").alias("prediction"))
-
-
-def fit_all_quantiles(spark: SparkSession, data: DataFrame, names: list[str],
-                      folder: str) -> list[DataFrame]:
-    """Fit one model per quantile, the three boosting loops running side by
-    side: each loop is a chain of small Spark jobs, so submitting them from
-    separate driver threads lets their jobs share the cluster."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=len(QUANTILES)) as pool:
-        futures = [pool.submit(fit_quantile_model, spark, data, names, q,
-                               f"{folder}/q{int(q * 100):02d}") for q in QUANTILES]
-        return [f.result() for f in futures]
-
-
-def load_quantile_model(spark: SparkSession, path: str):
-    """(base, rate, names, [(tree, leaf values by leaf order)]) of a stored model."""
-    m = spark.read.parquet(f"{path}/ensemble").first()
-    out = []
-    for r in range(m["rounds"]):
-        trees, _ = tr.load_ensemble(spark, f"{path}/tree_{r:04d}")
-        out.append((trees[0], np.asarray(m["leaves"][r])))
-    return m["base"], m["rate"], list(m["names"]), out
-
-
-def predict_quantile(model, X: np.ndarray) -> np.ndarray:
-    base, rate, _, parts = model
-    out = np.full(X.shape[0], base)
-    for t, leaf_vals in parts:
-        order = t.leaf_order()
-        pos = np.full(len(t.left), 0, dtype=np.int64)
-        pos[order] = np.arange(len(order))
-        node = np.zeros(X.shape[0], dtype=np.int64)
-        rows = np.arange(X.shape[0])
-        while True:
-            inner = t.left[node] >= 0
-            if not inner.any():
-                break
-            f = t.feature[node[inner]]
-            go = X[rows[inner], f] <= t.threshold[node[inner]]
-            node[inner] = np.where(go, t.left[node[inner]], t.right[node[inner]])
-        idx = pos[node]
-        vals = np.where(idx < len(leaf_vals), leaf_vals[np.minimum(idx, len(leaf_vals) - 1)], 0.0)
-        out += rate * vals
-    return out
+
+def fit_quantile_models(spark: SparkSession, enc: DataFrame, names: list[str], folder: str,
+                        params=DEFAULT_TREE_PARAMS) -> list[QuantileTrees]:
+    """Fit one model per quantile on all feature rows and store each in ``folder``."""
+    data = enc.select(*KEYS, "data", *names, "quantidade_cabecas").persist()
+    models = fit_quantile_trees(data, names, "quantidade_cabecas", [*KEYS, "data"], QUANTILES, params)
+    data.unpersist()
+    for q, m in zip(QUANTILES, models):
+        save_quantile_trees(spark, m, quantile_path(folder, q))
+    return models
+
+
+def load_quantile_models(spark: SparkSession, folder: str) -> list[QuantileTrees]:
+    return [load_quantile_trees(spark, quantile_path(folder, q)) for q in QUANTILES]
 
 
 def quantile_store_complete(spark: SparkSession, folder: str) -> bool:
-    return all(path_exists(spark, f"{folder}/q{int(q * 100):02d}/ensemble/_SUCCESS")
-               for q in QUANTILES)
+    return all(path_exists(spark, f"{quantile_path(folder, q)}/_SUCCESS") for q in QUANTILES)
 
 
 def quantile_models(spark: SparkSession, master: DataFrame, folder: str,
-                    force: bool = False):
+                    force: bool = False, params=DEFAULT_TREE_PARAMS):
     """The three stored quantile models of ``folder``; refit when forced or
     when any quantile is missing."""
     feats = quantile_features(master)
     uv, cv = ft.vocabulary(master, "uf"), ft.vocabulary(master, "especie_normalizada")
     enc, names = encoded_features(feats, uv, cv, QUANTILE_BASE)
     if force or not quantile_store_complete(spark, folder):
-        data = enc.select(*KEYS, "data", *names, "quantidade_cabecas").persist()
-        fit_all_quantiles(spark, data, names, folder)
-        data.unpersist()
-    models = [load_quantile_model(spark, f"{folder}/q{int(q * 100):02d}") for q in QUANTILES]
-    return models, uv, cv, enc, names
+        fit_quantile_models(spark, enc, names, folder, params)
+    return load_quantile_models(spark, folder), uv, cv
 
 
 INTERVAL_DDL = ("uf string, especie_normalizada string, step int, data date, q05 double, "
@@ -385,7 +308,7 @@ def interval_forecast(master: DataFrame, models, uv, cv, horizon: int = DEFAULT_
         values = pdf["quantidade_cabecas"].astype(float).tolist()
         paths = [recurse(months, values, last, horizon,
                          lambda ms, vs, mo: features(ms, vs, mo, counts, hot),
-                         lambda x, m=m: predict_quantile(m, x)[0]) for m in models]
+                         lambda x, m=m: m.predict(x)[0]) for m in models]
         rows = []
         for i in range(horizon):
             h, mo, _ = paths[0][i]
@@ -403,46 +326,36 @@ def global_quantile_forecast(spark: SparkSession, source_dir: str,
     """Quantile models over all series (stored, reused) and a 36-month band."""
     master = stored_master(spark, source_dir)
     folder = f"{dataset_store(spark, source_dir)}/models/quantile_gbt"
-    models, uv, cv, _, _ = quantile_models(spark, master, folder, force_retrain)
+    models, uv, cv = quantile_models(spark, master, folder, force_retrain)
     out = interval_forecast(master, models, uv, cv)
     path = f"{dataset_store(spark, source_dir)}/forecasts/interval_forecast"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def model_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_store(spark: SparkSession, source_dir: str, params=DEFAULT_TREE_PARAMS) -> DataFrame:
     """Fit the three quantile models, store them, reload the store and score
-    the feature rows with the reloaded trees; ``same`` compares each
-    prediction with the fitted model's own (JVM-side) prediction."""
+    the feature rows with the reloaded models; ``same`` compares each
+    prediction with that of the model still in memory."""
     from panelcast.session import run_folder
 
     master = stored_master(spark, source_dir)
     folder = run_folder(spark, "quantile_models")
-    feats = quantile_features(master)
     uv, cv = ft.vocabulary(master, "uf"), ft.vocabulary(master, "especie_normalizada")
-    enc, names = encoded_features(feats, uv, cv, QUANTILE_BASE)
-    data = enc.select(*KEYS, "data", *names, "quantidade_cabecas").persist()
-    fitted = None
-    for q, p in zip(QUANTILES, fit_all_quantiles(spark, data, names, folder)):
-        p = p.withColumn("quantile", F.lit(float(q)))
-        fitted = p if fitted is None else fitted.unionByName(p)
+    enc, names = encoded_features(quantile_features(master), uv, cv, QUANTILE_BASE)
+    fitted = fit_quantile_models(spark, enc, names, folder, params)
     if not quantile_store_complete(spark, folder):
         raise RuntimeError("quantile model store is incomplete")
-    reloaded = [load_quantile_model(spark, f"{folder}/q{int(q * 100):02d}") for q in QUANTILES]
-    qs = list(QUANTILES)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = pdf[names].to_numpy(float)
-        out = []
-        for q, m in zip(qs, reloaded):
-            out.append(pd.DataFrame({"uf": pdf["uf"], "especie_normalizada": pdf["especie_normalizada"],
-                                     "data": pdf["data"], "quantile": q,
-                                     "prediction": predict_quantile(m, X)}))
-        return pd.concat(out)
-
-    scored = spread_by(data.select(*KEYS, "data", *names), *KEYS).groupBy(*KEYS).applyInPandas(
-        run, "uf string, especie_normalizada string, data date, quantile double, prediction double")
-    both = scored.join(fitted.withColumnRenamed("prediction", "_fit"),
-                       KEYS + ["data", "quantile"], "left")
-    return both.select(*KEYS, "data", "quantile", "prediction",
-                       F.coalesce(F.col("prediction") == F.col("_fit"), F.lit(False)).alias("same"))
+    pairs = list(zip(QUANTILES, fitted, load_quantile_models(spark, folder)))
+
+    def score(batches):
+        for pdf in batches:
+            X = pdf[names].to_numpy(float)
+            for q, in_memory, reloaded in pairs:
+                p = reloaded.predict(X)
+                yield pdf[[*KEYS, "data"]].assign(quantile=q, prediction=p,
+                                                  same=p == in_memory.predict(X))
+
+    return enc.select(*KEYS, "data", *names).mapInPandas(
+        score, "uf string, especie_normalizada string, data date, quantile double, "
+               "prediction double, same boolean")

@@ -49,7 +49,7 @@ def raw_files_to_forecast(spark: SparkSession, files_folder: str,
         dims.append(active_fertilizer_per_state(fertilizer))
     master_from_frames(clean_rows(canon), dims).write.mode("overwrite").parquet(f"{store}/master")
     master = spark.read.parquet(f"{store}/master")
-    models, uv, cv, _, _ = quantile_models(spark, master, f"{store}/models", force_retrain)
+    models, uv, cv = quantile_models(spark, master, f"{store}/models", force_retrain)
     interval_forecast(master, models, uv, cv, horizon).write.mode("overwrite") \
         .parquet(f"{store}/forecast")
     return spark.read.parquet(f"{store}/forecast")

@@ -9,7 +9,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from panelcast.models import trees as tr
-from panelcast.plans.global_models import fit_quantile_model, load_quantile_model, predict_quantile
 
 
 def _data(spark, n=200, seed=0):
@@ -23,17 +22,6 @@ def _data(spark, n=200, seed=0):
                                        "a double, b double, quantidade_cabecas double")
 
 
-def test_quantile_model_store_round_trip(spark):
-    df = _data(spark)
-    path = os.path.join(tempfile.mkdtemp(prefix="qmodel-"), "q50")
-    fitted = fit_quantile_model(spark, df, ["a", "b"], 0.5, path, rounds=3, depth=3)
-    model = load_quantile_model(spark, path)
-    rows = fitted.join(df, ["uf", "especie_normalizada", "data"]).collect()
-    X = np.array([[r["a"], r["b"]] for r in rows])
-    got = predict_quantile(model, X)
-    assert np.array_equal(got, np.array([r["prediction"] for r in rows]))
-
-
 def test_gbt_export_matches_transform(spark):
     df = _data(spark)
     va = VectorAssembler(inputCols=["a", "b"], outputCol="features")
