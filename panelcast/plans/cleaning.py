@@ -3,9 +3,10 @@ folder holding the input tables and returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.config import CLASS_RULES
 from panelcast.operators import aggregate as agg
 from panelcast.operators import clean as cl
 from panelcast.operators.joins import enrich_left_join, fill_zero as _fill_zero
@@ -200,3 +201,39 @@ def select_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
                       tx.normalize_key("especie").alias("especie_normalizada"))
     return _select_scenarios(stored_master(spark, source_dir), scen).select(*PANEL_COLUMNS)
 
+
+
+def reporting_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each class and month's head count that had landed after each
+    delay in calendar months; lines of unknown landing time come last."""
+    clean = cl.clean_report_lines(_lines(spark, source_dir), keep=(
+        "data", "especie_normalizada", "quantidade_cabecas", "loaded_at"))
+    late = ((F.year("loaded_at") - F.year("data")) * 12 + F.month("loaded_at") - F.month("data"))
+    landed = clean.groupBy("especie_normalizada", "data", late.cast("int").alias("months_late")) \
+        .agg(F.sum("quantidade_cabecas").alias("landed"))
+    month = Window.partitionBy("especie_normalizada", "data")
+    upto = month.orderBy(F.col("months_late").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("landed").over(month)
+    cumulative = F.sum("landed").over(upto)
+    return landed.select("especie_normalizada", "data", "months_late", "landed",
+                         cumulative.alias("cumulative"),
+                         F.when(total != 0, cumulative / total).alias("share"))
+
+
+def establishment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported volume per establishment and class, and whether the registry
+    lists that establishment and that class."""
+    volume = cl.clean_report_lines(_lines(spark, source_dir), keep=(
+        "especie_normalizada", "quantidade_cabecas", "sif_id")) \
+        .groupBy("sif_id", "especie_normalizada").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("quantidade_cabecas").alias("quantidade_cabecas"))
+    known = F.col("_class").isin(*[name for name, _ in CLASS_RULES])
+    registry = read_table(spark, source_dir, "establishments").where(F.col("sif_id").isNotNull()) \
+        .select("sif_id", F.explode_outer("especies").alias("_class")) \
+        .groupBy("sif_id").agg(F.collect_set(F.when(known, F.col("_class"))).alias("_classes"))
+    return volume.join(registry, "sif_id", "left").select(
+        "sif_id", "especie_normalizada", "lines", "quantidade_cabecas",
+        F.col("_classes").isNotNull().alias("registered"),
+        F.coalesce(F.array_contains("_classes", F.col("especie_normalizada")), F.lit(False))
+        .alias("class_listed"))

@@ -199,3 +199,22 @@ PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
     f"count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values FROM slaughter_rows"
     for i, (c, t) in enumerate(_PROFILE_COLUMNS)
 )
+
+REPORTING_COMPLETENESS_SQL = with_clean("""
+SELECT especie_normalizada, data, months_late, landed, cumulative,
+  CASE WHEN total <> 0 THEN cumulative / total END AS share
+FROM (
+  SELECT *, sum(landed) OVER (PARTITION BY especie_normalizada, data) AS total,
+    sum(landed) OVER (PARTITION BY especie_normalizada, data ORDER BY months_late NULLS LAST) AS cumulative
+  FROM (
+    SELECT especie_normalizada, data,
+      CAST(date_diff('month', data, CAST(loaded_at AS DATE)) AS INTEGER) AS months_late,
+      sum(quantidade_cabecas) AS landed
+    FROM clean GROUP BY ALL))""")
+ESTABLISHMENT_RECONCILIATION_SQL = with_clean("""
+SELECT v.*,
+  EXISTS (SELECT 1 FROM establishments e WHERE e.sif_id = v.sif_id) AS registered,
+  EXISTS (SELECT 1 FROM establishments e WHERE e.sif_id = v.sif_id
+          AND list_contains(e.especies, v.especie_normalizada)) AS class_listed
+FROM (SELECT sif_id, especie_normalizada, count(*) AS lines, sum(quantidade_cabecas) AS quantidade_cabecas
+      FROM clean GROUP BY ALL) v""")

@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import HEADER_ALIASES, HEADER_RENAMES
-from panelcast.functions.text import strip_ws
+from panelcast.functions.text import classify, coerce_numeric, parse_month, strip_ws
 
 log = logging.getLogger(__name__)
 
@@ -231,3 +233,39 @@ def dialects(lines: DataFrame) -> DataFrame:
     sep = header_separator(F.col("_h"))
     return h.select("file_name", "encoding", sep.alias("separator"),
                     F.transform(split_by(F.col("_h"), sep), lambda f: strip_ws(f)).alias("header"))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line that is not blank, with the first reason to reject it.
+
+    The reasons, in order: missing_columns (the file's header lacks a required
+    column), overlong (more fields than the header), bad_month, no_class,
+    bad_quantity; null for a valid line.
+    """
+    hdr = headers(lines).dropDuplicates(["file_name"])
+    at = resolve_aliases(hdr).groupBy("file_name").agg(*[
+        F.max(F.when(F.col("canonical") == canon, F.col("position"))).alias(f"_p_{out}")
+        for out, canon in CANONICAL_TEXT])
+    files = hdr.select("file_name", "separator", F.size("fields").alias("_nh")).join(at, "file_name")
+    body = lines.where(F.col("line_no") > 1).select(
+        "file_name", "line_no", drop_cr(F.col("line")).alias("_l")).where(strip_ws(F.col("_l")) != "")
+    fields = body.join(files, "file_name", "left").withColumn(
+        "_f", split_by(F.col("_l"), F.col("separator")))
+    lacking = reduce(or_, [F.col(f"_p_{out}").isNull() for out, _ in CANONICAL_TEXT])
+    values = fields.select(
+        "file_name", "line_no", lacking.alias("_lacking"), (F.size("_f") > F.col("_nh")).alias("_long"),
+        *[F.get(F.col("_f"), F.col(f"_p_{out}")).alias(out) for out, _ in CANONICAL_TEXT])
+    return values.select("file_name", "line_no", (
+        F.when(F.col("_lacking"), "missing_columns").when(F.col("_long"), "overlong")
+        .when(parse_month("mes_ano").isNull(), "bad_month")
+        .when(classify("categoria").isNull(), "no_class")
+        .when(coerce_numeric("qtd").isNull(), "bad_quantity")).alias("reason"))
+
+
+def rejected_by_file(checked: DataFrame) -> DataFrame:
+    """Rejected lines per file and reason, and their share of the file's lines."""
+    counts = checked.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    of_file = Window.partitionBy("file_name")
+    return counts.withColumn("lines", F.sum("rejected").over(of_file)) \
+        .where(F.col("reason").isNotNull()) \
+        .withColumn("share", F.col("rejected") / F.col("lines"))
