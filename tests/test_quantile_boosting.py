@@ -1,5 +1,6 @@
 """Quantile ensembles: coverage, independence of partitioning, exact storage."""
 
+import os
 import tempfile
 from dataclasses import replace
 
@@ -7,6 +8,7 @@ import numpy as np
 
 from panelcast.config import DEFAULT_TREE_PARAMS
 from panelcast.models import quantile_boosting as qb
+from panelcast.plans.global_models import model_store
 
 ALPHAS = (0.05, 0.5, 0.95)
 
@@ -50,3 +52,11 @@ def test_no_rows_give_an_empty_ensemble(spark):
     df = _planted(spark, 5)[0].where("id < 0")
     model = qb.fit_quantile_trees(df, ["a", "b"], "y", ["id"], (0.5,))[0]
     assert model.predict(np.zeros((2, 2))).tolist() == [0.0, 0.0]
+
+
+def test_reloaded_models_score_every_feature_row_the_same(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    params = replace(DEFAULT_TREE_PARAMS, n_estimators=2)
+    rows = model_store(spark, folder, params).collect()
+    assert {r["quantile"] for r in rows} == set(ALPHAS)
+    assert rows and all(r["same"] for r in rows)
