@@ -151,8 +151,8 @@ def pivot_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each year of the annual table with its 1 January date."""
-    annual = agg.annual_summary(cl.clean_report_lines(_lines(spark, source_dir)))
-    return annual.select("ano").distinct().select(
+    valid = cl.drop_null_rows(_lines(spark, source_dir))
+    return valid.select(F.year("data").alias("ano")).distinct().select(
         "ano", F.make_date("ano", F.lit(1), F.lit(1)).alias("data"))
 
 
