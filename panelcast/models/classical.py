@@ -4,6 +4,8 @@
   squares (Box and Jenkins): residuals are computed recursively with
   pre-sample errors at zero and the sum of squares is minimised with a
   Nelder-Mead search; no stationarity or invertibility constraint is imposed.
+  Months without a value stay gaps: they add no residual, and later months see
+  the model's own prediction in their place.
 * A piecewise-linear trend with multiplicative yearly seasonality (in the
   spirit of Taylor and Letham, 2018): the trend is a ridge regression on
   changepoint hinge functions, the seasonality a ridge regression of
@@ -52,8 +54,11 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: flo
     return pts[best], vals[best]
 
 
-def _sarima_residuals(w: np.ndarray, params: np.ndarray, s: int = 12) -> np.ndarray:
+def _sarima_residuals(w: np.ndarray, params: np.ndarray, s: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """One-step errors of the differenced series, and the series with missing
+    values (NaN) replaced by their predictions."""
     phi, Phi, theta, Theta = params
+    w = w.copy()
     n = len(w)
     e = np.zeros(n)
     for t in range(n):
@@ -61,28 +66,34 @@ def _sarima_residuals(w: np.ndarray, params: np.ndarray, s: int = 12) -> np.ndar
             - phi * Phi * (w[t - s - 1] if t >= s + 1 else 0.0)
         ma = theta * (e[t - 1] if t >= 1 else 0.0) + Theta * (e[t - s] if t >= s else 0.0) \
             + theta * Theta * (e[t - s - 1] if t >= s + 1 else 0.0)
+        if w[t] != w[t]:
+            w[t] = ar + ma
         e[t] = w[t] - ar - ma
-    return e
+    return e, w
 
 
 def sarima_forecast(y: np.ndarray, steps: int, s: int = 12) -> np.ndarray:
-    """Mean forecast of SARIMA(1,1,1)(1,1,1)_s fitted by conditional least squares."""
+    """Mean forecast of SARIMA(1,1,1)(1,1,1)_s fitted by conditional least squares.
+
+    ``y`` has one value per month, NaN where none is known; the first and the
+    last are known.
+    """
     y = np.asarray(y, float)
     w = np.diff(y[s:] - y[:-s]) if len(y) > s + 1 else np.zeros(0)
-    if len(w) < 3:
+    if np.isfinite(w).sum() < 3:
         return np.full(steps, y[-1])
-    scale = float(np.std(w)) or 1.0
+    scale = float(np.nanstd(w)) or 1.0
     wz = w / scale
 
     def sse(p):
-        e = _sarima_residuals(wz, p, s)
+        e, _ = _sarima_residuals(wz, p, s)
         v = float(np.dot(e, e))
         return v if np.isfinite(v) else 1e300
 
     params, _ = nelder_mead(sse, np.zeros(4))
     phi, Phi, theta, Theta = params
-    e = list(_sarima_residuals(wz, params, s))
-    wl = list(wz)
+    errors, whole = _sarima_residuals(wz, params, s)
+    e, wl = list(errors), list(whole)
     for _ in range(steps):
         t = len(wl)
         ar = phi * wl[t - 1] + Phi * (wl[t - s] if t >= s else 0.0) \
@@ -93,7 +104,11 @@ def sarima_forecast(y: np.ndarray, steps: int, s: int = 12) -> np.ndarray:
         e.append(0.0)
     wf = np.asarray(wl[len(wz):]) * scale
     # undo the seasonal and the regular difference
-    hist = list(y)
+    missing = np.isnan(y)
+    hist = list(np.interp(np.arange(len(y)), np.flatnonzero(~missing), y[~missing]))
+    for t in np.flatnonzero(missing):
+        if t > s:
+            hist[t] = whole[t - s - 1] * scale + hist[t - 1] + hist[t - s] - hist[t - s - 1]
     out = []
     for k in range(steps):
         t = len(hist)

@@ -2,11 +2,14 @@
 
 Each series is one ``applyInPandas`` group: its last 12 rows are held out,
 the model is fitted on the rest, and the 12 months after the last training
-month are forecast.  Scoring and ranking run back in Spark.
+month are forecast.  A comparison forecasts on to the last held-out month, which
+is later in a series with gaps, so that every held-out row is scored.  Scoring
+and ranking run back in Spark.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +28,9 @@ DDL = ("uf string, especie_normalizada string, model string, step int, data date
 
 
 def holdout_forecasts(master: DataFrame, models: tuple[str, ...], min_rows: dict[str, int],
-                      holdout: int = HOLDOUT) -> DataFrame:
-    """Per series and model: the 12 months after the training part."""
+                      holdout: int = HOLDOUT, to_last_row: bool = False) -> DataFrame:
+    """Per series and model: the ``holdout`` months after the training part, or
+    with ``to_last_row`` all months up to the series' last row."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("data")
@@ -37,13 +41,18 @@ def holdout_forecasts(master: DataFrame, models: tuple[str, ...], min_rows: dict
         train_y, last = y[:-holdout], dates[-holdout - 1] if len(dates) > holdout else None
         train_t = [month_number(d) for d in dates[:-holdout]]
         rows = []
+        if last is None:
+            return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in DDL.split(", ")])
+        steps = max(holdout, month_number(dates[-1]) - train_t[-1]) if to_last_row else holdout
+        monthly = np.full(train_t[-1] - train_t[0] + 1, np.nan)
+        monthly[np.array(train_t) - train_t[0]] = train_y
         for name in models:
             if len(pdf) < min_rows[name]:
                 continue
-            future = [add_months(last, h) for h in range(1, holdout + 1)]
+            future = [add_months(last, h) for h in range(1, steps + 1)]
             fm = [month_number(d) for d in future]
             if name == "sarima":
-                pred = classical.sarima_forecast(train_y, holdout)
+                pred = classical.sarima_forecast(monthly, steps)
             else:
                 pred = classical.trend_seasonal_forecast(train_t, train_y, fm)
             for h, (d, m, p) in enumerate(zip(future, fm, pred), start=1):
@@ -69,7 +78,10 @@ def trend_seasonal_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three models scored on the same 12-row holdout and ranked by RMSE."""
+    """Three models scored on the same 12-row holdout and ranked by RMSE.
+
+    The seasonal-naive model leaves out months without a value a year earlier.
+    """
     master = stored_master(spark, source_dir)
     w_desc = Window.partitionBy(*KEYS).orderBy(F.col("data").desc())
     w_all = Window.partitionBy(*KEYS)
@@ -85,7 +97,7 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(*KEYS, F.lit("seasonal_naive").alias("model"), "data",
                 F.col("quantidade_cabecas").alias("actual"), "prediction")
     fc = holdout_forecasts(eligible.select(*KEYS, "data", "quantidade_cabecas"),
-                           ("sarima", "trend_seasonal"), {"sarima": 37, "trend_seasonal": 37})
+                           ("sarima", "trend_seasonal"), {"sarima": 37, "trend_seasonal": 37}, to_last_row=True)
     fitted = fc.join(held.select(*KEYS, "data"), KEYS + ["data"], "left_semi") \
         .where(F.col("actual").isNotNull()).select(*KEYS, "model", "data", "actual", "prediction")
     pairs = naive.unionByName(fitted)

@@ -41,6 +41,10 @@ SERIES_FEATURES = ["ano", "mes", "trimestre", "lag_1", "lag_3", "lag_12", "rolli
                    "rolling_std_3", "n_estabelecimentos_sif", "n_estab_fert_ativos"]
 PARAM_FIELDS = ["n_estimators", "learning_rate", "max_depth", "subsample", "colsample_bytree",
                 "gamma", "min_child_weight"]
+CALIBRATION_ROWS = 12
+MIN_TRAINING_ROWS = 12
+
+
 def params_struct():
     """The seven tree parameters of a row as one struct column."""
     return F.struct(
@@ -160,9 +164,9 @@ def tune_and_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("params").alias("best_params"),
     )
     path = f"{dataset_store(spark, source_dir)}/tuning_report"
-    json_report.write_struct_report(
+    json_report.write_report(
         report.select(F.lit(REPORT_TASK).alias("task"), "scenario",
-                      F.struct("best_score_rmse", "best_round", "best_params").alias("result")),
+                      F.struct("best_score_rmse", "best_round", "best_params").alias("metrics")),
         path)
     return report
 
@@ -185,46 +189,73 @@ FORECAST_DDL = ("uf string, especie_normalizada string, step int, data date, q05
 FORECAST_COLS = [c.strip().split(" ")[0] for c in FORECAST_DDL.split(",")]
 
 
-def _forecast_group(pdf: pd.DataFrame, horizon: int, min_rows: int, key_cols: list[str],
-                    fixed: dict) -> list[dict]:
-    pdf = pdf.sort_values("data")
-    first = pdf.iloc[0]
-    ident = {c: first[c] for c in key_cols}
+def _quantile_paths(pdf: pd.DataFrame, params: dict, seed: int, horizon: int) -> pd.DataFrame:
+    """Months after ``pdf``'s last, with the sorted quantiles of three recursive forecasts."""
     last = pd.Timestamp(pdf["data"].iloc[-1]).date()
     months = [month_number(pd.Timestamp(d).date()) for d in pdf["data"]]
     values = pdf["quantidade_cabecas"].astype(float).tolist()
+    counts = [float(pdf["n_estabelecimentos_sif"].iloc[-1]), float(pdf["n_estab_fert_ativos"].iloc[-1])]
     feats = pdf.dropna(subset=SERIES_FEATURES)
+    X = feats[SERIES_FEATURES].to_numpy(float)
+    y = feats["quantidade_cabecas"].to_numpy(float)
+    paths = []
+    for q in QUANTILES:
+        model, _, _ = bst.fit(X, y, **_fit_kwargs(params), loss="pinball", alpha=q, seed=seed)
+        paths.append(recurse(months, values, last, horizon,
+                             lambda ms, vs, mo: row_lag_features(vs, mo, counts),
+                             lambda x, m=model: m.predict(x)[0]))
+    band = np.sort([[value for _, _, value in path] for path in paths], axis=0)
+    return pd.DataFrame({"data": [mo for _, mo, _ in paths[0]], "q05": band[0], "q50": band[1],
+                         "q95": band[2]})
+
+
+def _band_margin(pdf: pd.DataFrame, params: dict, seed: int) -> float:
+    """How far the band must widen to hold 90% of held-out rows.
+
+    The models are fitted without the last rows and forecast them; the margin
+    is the matching quantile of the distances by which actual values miss the
+    band (split conformal regression; Romano and others, 2019).  Series too
+    short to hold rows out get no margin.
+    """
+    early, late = pdf.iloc[:-CALIBRATION_ROWS], pdf.iloc[-CALIBRATION_ROWS:]
+    if len(early.dropna(subset=SERIES_FEATURES)) < MIN_TRAINING_ROWS:
+        return 0.0
+    months = [month_number(pd.Timestamp(d).date()) for d in late["data"]]
+    start = month_number(pd.Timestamp(early["data"].iloc[-1]).date())
+    band = _quantile_paths(early, params, seed, months[-1] - start).iloc[[m - start - 1 for m in months]]
+    actual = late["quantidade_cabecas"].to_numpy(float)
+    missed = np.sort(np.maximum(band["q05"].to_numpy() - actual, actual - band["q95"].to_numpy()))
+    rank = math.ceil((len(missed) + 1) * (QUANTILES[-1] - QUANTILES[0]))
+    return max(0.0, float(missed[min(rank, len(missed)) - 1]))
+
+
+def _forecast_group(pdf: pd.DataFrame, horizon: int, min_rows: int, key_cols: list[str]) -> list[dict]:
+    pdf = pdf.sort_values("data")
+    first = pdf.iloc[0]
+    ident = {c: first[c] for c in key_cols}
+    last = pd.Timestamp(pdf["data"].iloc[-1]).date()
     steps = []
-    if len(pdf) < min_rows or feats.empty:
+    if len(pdf) < min_rows or pdf.dropna(subset=SERIES_FEATURES).empty:
         for h in range(1, horizon + 1):
             m = month_number(last) + h
-            steps.append({**ident, **fixed, "step": h, "data": dt.date(m // 12, m % 12 + 1, 1),
+            steps.append({**ident, "step": h, "data": dt.date(m // 12, m % 12 + 1, 1),
                           "q05": None, "q50": None, "q95": None, "status": "short"})
         return steps
     params = {k: first[k] for k in PARAM_FIELDS}
-    X = feats[SERIES_FEATURES].to_numpy(float)
-    y = feats["quantidade_cabecas"].to_numpy(float)
-    counts = [float(pdf["n_estabelecimentos_sif"].iloc[-1]), float(pdf["n_estab_fert_ativos"].iloc[-1])]
-    paths = []
-    for q in QUANTILES:
-        model, _, _ = bst.fit(X, y, **_fit_kwargs(params), loss="pinball", alpha=q,
-                              seed=int(first.get("seed", 42)))
-        path = recurse(months, values, last, horizon,
-                       lambda ms, vs, mo: row_lag_features(vs, mo, counts),
-                       lambda x, m=model: m.predict(x)[0])
-        paths.append(path)
-    for i in range(horizon):
-        h, mo, _ = paths[0][i]
-        qs = sorted(p[i][2] for p in paths)
-        steps.append({**ident, **fixed, "step": h, "data": mo, "q05": qs[0], "q50": qs[1],
-                      "q95": qs[2], "status": "ok"})
+    seed = int(first.get("seed", 42))
+    margin = _band_margin(pdf, params, seed)
+    for h, row in enumerate(_quantile_paths(pdf, params, seed, horizon).itertuples(), start=1):
+        low = min(row.q50, max(0.0, row.q05 - margin))  # head counts are never negative
+        steps.append({**ident, "step": h, "data": row.data, "q05": low, "q50": row.q50,
+                      "q95": row.q95 + margin, "status": "ok"})
     return steps
 
 
 def quantile_forecasts(panel: DataFrame, params: DataFrame | None, horizon: int = DEFAULT_HORIZON,
                        min_rows: int = 13) -> DataFrame:
     """Three pinball-loss models per series on all its history, each path fed
-    its own predictions; quantiles are sorted per row.
+    its own predictions; quantiles are sorted per row and the outer two widened
+    by what held-out rows call for.
 
     ``params`` holds per-series parameters (keys plus the seven fields);
     missing series or fields take the defaults.
@@ -243,7 +274,7 @@ def quantile_forecasts(panel: DataFrame, params: DataFrame | None, horizon: int
             base = base.withColumn(k, F.lit(default))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_forecast_group(pdf, horizon, min_rows, KEYS, {}),
+        return pd.DataFrame(_forecast_group(pdf, horizon, min_rows, KEYS),
                             columns=FORECAST_COLS)
 
     return base.groupBy(*KEYS).applyInPandas(run, FORECAST_DDL)
@@ -261,38 +292,37 @@ def tune_and_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-REQUEST_DDL = ("request_id bigint, uf string, especie_normalizada string, step int, data date, "
-               "q05 double, q50 double, q95 double, status string")
-REQUEST_COLS = [c.strip().split(" ")[0] for c in REQUEST_DDL.split(",")]
+FIT_DDL = FORECAST_DDL + (", n_estimators int, learning_rate double, max_depth int, subsample double, "
+                          "colsample_bytree double, gamma double, min_child_weight int")
+FIT_COLS = [c.strip().split(" ")[0] for c in FIT_DDL.split(",")]
 
 
 def request_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A quantile forecast for every distinct forecast request."""
-    from panelcast.plans.master import build_master
+    """A quantile forecast for every distinct forecast request.
 
+    Requests for the same series with the same parameters share one fit, run
+    to their longest horizon.
+    """
     raw = read_table(spark, source_dir, "forecast_requests").dropDuplicates(["request_id"])
-    resolved = _resolve_params(raw)
     req = raw.select("request_id", normalize_key("uf").alias("uf"),
                      normalize_key("especie").alias("especie_normalizada")) \
-        .join(resolved, "request_id")
-    master = build_master(read_table(spark, source_dir, "slaughter_rows"),
-                          read_table(spark, source_dir, "establishments"),
-                          read_table(spark, source_dir, "fertilizer_registry"))
+        .join(_resolve_params(raw), "request_id")
+    master = stored_master(spark, source_dir)
     bad = req.where(F.col("especie_normalizada").isNull())
     good = req.where(F.col("especie_normalizada").isNotNull())
     series = master.select(*KEYS).distinct()
     no_data = good.join(series, KEYS, "left_anti")
-    answerable = good.join(series, KEYS, "left_semi")
-    hist = with_series_features(master)
-    joined = answerable.select("request_id", *KEYS, *PARAM_FIELDS, "horizon_months") \
-        .join(hist, KEYS)
+    fit_keys = KEYS + PARAM_FIELDS
+    fits = good.groupBy(*fit_keys).agg(F.max("horizon_months").alias("horizon"))
+    joined = fits.join(with_series_features(master), KEYS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        h = int(pdf["horizon_months"].iloc[0])
-        rows = _forecast_group(pdf, h, 13, ["request_id"] + KEYS, {})
-        return pd.DataFrame(rows, columns=REQUEST_COLS)
+        rows = _forecast_group(pdf, int(pdf["horizon"].iloc[0]), 13, fit_keys)
+        return pd.DataFrame(rows, columns=FIT_COLS)
 
-    answered = spread_by(joined, "request_id").groupBy("request_id").applyInPandas(run, REQUEST_DDL)
+    forecasts = spread_by(joined, *fit_keys).groupBy(*fit_keys).applyInPandas(run, FIT_DDL)
+    answered = good.join(forecasts, fit_keys).where(F.col("step") <= F.col("horizon_months")) \
+        .select("request_id", *FORECAST_COLS)
 
     def status_rows(df, status):
         return df.select("request_id", *KEYS, F.lit(None).cast("int").alias("step"),

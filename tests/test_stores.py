@@ -47,13 +47,9 @@ def test_json_report_shape_and_round_trip(spark):
     lines = [ln for f in glob.glob(os.path.join(path, "part-*"))
              for ln in open(f, encoding="utf-8").read().splitlines() if ln]
     assert any("MT_SUÍNOS" in ln for ln in lines)
-    docs = [json.loads(ln) for ln in lines]
-    merged = {}
-    for d in docs:
-        for task, scen in d.items():
-            merged.setdefault(task, {}).update(scen)
-    assert merged == {"abate_animais": {"MT_SUÍNOS": {"MAE": 1.25, "RMSE": 0.1},
-                                        "PR_AVES": {"MAE": 3.0, "RMSE": 1e-9}}}
+    assert len(lines) == 1
+    assert json.loads(lines[0]) == {"abate_animais": {"MT_SUÍNOS": {"MAE": 1.25, "RMSE": 0.1},
+                                                         "PR_AVES": {"MAE": 3.0, "RMSE": 1e-9}}}
     back = sorted(tuple(r) for r in read_report(spark, path).collect())
     assert back == [("abate_animais", "MT_SUÍNOS", "MAE", 1.25), ("abate_animais", "MT_SUÍNOS", "RMSE", 0.1),
                     ("abate_animais", "PR_AVES", "MAE", 3.0), ("abate_animais", "PR_AVES", "RMSE", 1e-9)]
