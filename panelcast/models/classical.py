@@ -54,68 +54,47 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: flo
     return pts[best], vals[best]
 
 
-def _sarima_residuals(w: np.ndarray, params: np.ndarray, s: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """One-step errors of the differenced series, and the series with missing
-    values (NaN) replaced by their predictions."""
+def _sarima_run(y: np.ndarray, params: np.ndarray, s: int = 12) -> tuple[float, np.ndarray]:
+    """Sum of squared one-step errors, and ``y`` with predictions for its gaps (NaN)."""
     phi, Phi, theta, Theta = params
-    w = w.copy()
-    n = len(w)
-    e = np.zeros(n)
-    for t in range(n):
-        ar = phi * (w[t - 1] if t >= 1 else 0.0) + Phi * (w[t - s] if t >= s else 0.0) \
-            - phi * Phi * (w[t - s - 1] if t >= s + 1 else 0.0)
-        ma = theta * (e[t - 1] if t >= 1 else 0.0) + Theta * (e[t - s] if t >= s else 0.0) \
-            + theta * Theta * (e[t - s - 1] if t >= s + 1 else 0.0)
-        if w[t] != w[t]:
-            w[t] = ar + ma
-        e[t] = w[t] - ar - ma
-    return e, w
+    h = y.tolist()
+    w = [0.0] * len(h)  # differenced values, then errors; both 0 before the first forecast
+    e = [0.0] * len(h)
+    total = 0.0
+    for t in range(s + 1, len(h)):
+        base = h[t - 1] + h[t - s] - h[t - s - 1]
+        expected = phi * w[t - 1] + Phi * w[t - s] - phi * Phi * w[t - s - 1] \
+            + theta * e[t - 1] + Theta * e[t - s] + theta * Theta * e[t - s - 1]
+        if h[t] != h[t]:
+            h[t], w[t] = base + expected, expected
+        else:
+            w[t] = h[t] - base
+            e[t] = w[t] - expected
+            total += e[t] * e[t]
+    return total, np.array(h)
 
 
 def sarima_forecast(y: np.ndarray, steps: int, s: int = 12) -> np.ndarray:
     """Mean forecast of SARIMA(1,1,1)(1,1,1)_s fitted by conditional least squares.
 
     ``y`` has one value per month, NaN where none is known; the first and the
-    last are known.
+    last are known.  Gaps in the first ``s + 1`` months are interpolated.
     """
     y = np.asarray(y, float)
-    w = np.diff(y[s:] - y[:-s]) if len(y) > s + 1 else np.zeros(0)
-    if np.isfinite(w).sum() < 3:
+    known = np.isfinite(y)
+    if known[s + 1:].sum() < 3:
         return np.full(steps, y[-1])
-    scale = float(np.nanstd(w)) or 1.0
-    wz = w / scale
+    scale = float(np.std(y[known])) or 1.0
+    start = np.interp(np.arange(s + 1), np.flatnonzero(known), y[known])
+    z = np.r_[start, y[s + 1:]] / scale
 
     def sse(p):
-        e, _ = _sarima_residuals(wz, p, s)
-        v = float(np.dot(e, e))
-        return v if np.isfinite(v) else 1e300
+        total, _ = _sarima_run(z, p, s)
+        return total if np.isfinite(total) else 1e300
 
     params, _ = nelder_mead(sse, np.zeros(4))
-    phi, Phi, theta, Theta = params
-    errors, whole = _sarima_residuals(wz, params, s)
-    e, wl = list(errors), list(whole)
-    for _ in range(steps):
-        t = len(wl)
-        ar = phi * wl[t - 1] + Phi * (wl[t - s] if t >= s else 0.0) \
-            - phi * Phi * (wl[t - s - 1] if t >= s + 1 else 0.0)
-        ma = theta * e[t - 1] + Theta * (e[t - s] if t >= s else 0.0) \
-            + theta * Theta * (e[t - s - 1] if t >= s + 1 else 0.0)
-        wl.append(ar + ma)
-        e.append(0.0)
-    wf = np.asarray(wl[len(wz):]) * scale
-    # undo the seasonal and the regular difference
-    missing = np.isnan(y)
-    hist = list(np.interp(np.arange(len(y)), np.flatnonzero(~missing), y[~missing]))
-    for t in np.flatnonzero(missing):
-        if t > s:
-            hist[t] = whole[t - s - 1] * scale + hist[t - 1] + hist[t - s] - hist[t - s - 1]
-    out = []
-    for k in range(steps):
-        t = len(hist)
-        v = wf[k] + hist[t - 1] + hist[t - s] - hist[t - s - 1]
-        hist.append(v)
-        out.append(v)
-    out = np.asarray(out)
+    _, whole = _sarima_run(np.r_[z, np.full(steps, np.nan)], params, s)
+    out = whole[-steps:] * scale
     return np.where(np.isfinite(out), out, y[-1])
 
 
