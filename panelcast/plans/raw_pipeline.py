@@ -1,9 +1,10 @@
 """The whole batch job: delivered files and registries to a forecast band.
 
 1. Read every delivered file; files without the required columns are
-   skipped and logged, over-long lines dropped.
-2. Type and classify the accepted rows; rejected rows go to a quarantine
-   table with the first failing check.
+   skipped and logged.
+2. Type and classify the accepted rows; rejected lines, over-long ones and
+   those of skipped files included, go to a quarantine table with the first
+   failing check.
 3. Sum to the monthly panel, join registry counts, store the master table.
 4. Fit (or reuse) one pinball-loss model per quantile over all series and
    store them.
@@ -16,20 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_HORIZON
-from panelcast.functions.text import classify, coerce_numeric, parse_month
 from panelcast.operators.aggregate import active_fertilizer_per_state, establishments_per_state
 from panelcast.operators.clean import clean_rows
-from panelcast.plans.files import ingest_report_files
 from panelcast.plans.global_models import interval_forecast, quantile_models
 from panelcast.plans.master import master_from_frames
-
-
-def quarantine_rows(rows: DataFrame) -> DataFrame:
-    """Accepted file rows that cleaning rejects, with the first failing check."""
-    reason = (F.when(parse_month("mes_ano").isNull(), "bad_month")
-              .when(classify("categoria").isNull(), "no_class")
-              .when(coerce_numeric("qtd").isNull(), "bad_quantity"))
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+from panelcast.sources.report_files import checked_lines, decode_files, ingest_lines, read_lines
 
 
 def raw_files_to_forecast(spark: SparkSession, files_folder: str,
@@ -37,8 +29,9 @@ def raw_files_to_forecast(spark: SparkSession, files_folder: str,
                           store: str, horizon: int = DEFAULT_HORIZON,
                           force_retrain: bool = False) -> DataFrame:
     """Run the whole job; returns the stored forecast table."""
-    rows = ingest_report_files(spark, files_folder)
-    quarantine_rows(rows).write.mode("overwrite").parquet(f"{store}/quarantine")
+    lines = decode_files(read_lines(spark, files_folder))
+    rows = ingest_lines(lines)
+    checked_lines(lines).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store}/quarantine")
     canon = rows.select(F.col("mes_ano").alias("data"), "uf",
                         F.col("categoria").alias("especie_original"),
                         F.col("qtd").alias("quantidade_cabecas"))

@@ -253,9 +253,9 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         "_f", split_by(F.col("_l"), F.col("separator")))
     lacking = reduce(or_, [F.col(f"_p_{out}").isNull() for out, _ in CANONICAL_TEXT])
     values = fields.select(
-        "file_name", "line_no", lacking.alias("_lacking"), (F.size("_f") > F.col("_nh")).alias("_long"),
+        "file_name", "line_no", F.col("_l").alias("line"), lacking.alias("_lacking"), (F.size("_f") > F.col("_nh")).alias("_long"),
         *[F.get(F.col("_f"), F.col(f"_p_{out}")).alias(out) for out, _ in CANONICAL_TEXT])
-    return values.select("file_name", "line_no", (
+    return values.select("file_name", "line_no", "line", (
         F.when(F.col("_lacking"), "missing_columns").when(F.col("_long"), "overlong")
         .when(parse_month("mes_ano").isNull(), "bad_month")
         .when(classify("categoria").isNull(), "no_class")
