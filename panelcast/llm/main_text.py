@@ -4,7 +4,8 @@ Pages of one host come from few templates.  Every page is read into a small
 tree of its block elements, in which runs of like siblings count once.  The
 host's commonest tree is its reference, and every other tree of the host is
 aligned with it by simple tree matching.  Aligned nodes whose text never varies
-are template; of the varying slots, those in the main region are the content.
+are template; the varying slots are the content, except those in elements that by
+their tag or name surround an article.
 """
 
 from __future__ import annotations
@@ -43,8 +44,6 @@ ASIDE_NAMES = frozenset(
     "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Elements that can hold an article's blocks.
-CONTAINER = frozenset("html body div section main article table tbody tr td center".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -181,43 +180,25 @@ def slots_of(shape: str, reference: str) -> list[str]:
 
 
 def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[bool, float, float]]) -> list[int]:
-    """Numbers of the nodes whose text is main text.
+    """Numbers of the nodes whose text is main text: all that vary and are not aside.
 
     ``stats`` has for each slot whether its text is constant, its mean length
     and its mean length in links.
     """
     tree = tree_from(json.loads(shape))
-    weight: dict[int, float] = {}
+    found: list[int] = []
 
-    def weigh(node: Node, inside: bool) -> float:
+    def gather(node: Node, inside: bool) -> None:
         tag, *words = node.name.split(" ")
         if tag in ASIDE or ASIDE_NAMES & set(words) and tag != "body" or tag == "header" and not inside:
-            return 0.0
+            return
         constant, length, in_links = stats.get(slots[node.number], (False, 0.0, 0.0))
-        own = 0.0 if constant or in_links > LINKED_SHARE * length else length
-        weight[node.number] = own
-        return own + sum(weigh(c, inside or tag in ("article", "main")) for c in node.children)
-
-    def total(node: Node) -> float:
-        return weight.get(node.number, 0.0) + sum(map(total, node.children))
-
-    weigh(tree, False)
-    region = tree
-    while region.children and region.name.split(" ")[0] not in ("article", "main"):
-        heaviest = max(region.children, key=total)
-        tag = heaviest.name.split(" ")[0]
-        if tag not in CONTAINER or total(heaviest) < 0.6 * total(region):
-            break
-        region = heaviest
-    found: list[int] = []
-
-    def gather(node: Node) -> None:
-        if weight.get(node.number):
+        if length and not constant and in_links <= LINKED_SHARE * length:
             found.append(node.number)
         for child in node.children:
-            gather(child)
+            gather(child, inside or tag in ("article", "main"))
 
-    gather(region)
+    gather(tree, False)
     return found
 
 

@@ -21,6 +21,23 @@ def test_main_text_without_article_tags(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
+def main_texts(spark, pages):
+    """Main text of made-up pages, given as (URL, body) in the order of their ids."""
+    rows = [(i, url, f"<html><body>{body}</body></html>") for i, (url, body) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
+    """Made-up pages: a headline beside its post, and short paragraphs beside a long one."""
+    post = "<h1>Head {0}</h1><div class=post><p>" + "long " * 40 + "{0}</p></div>"
+    short = "<article>" + "".join(f"<p>Part {k} of {{0}}</p>" for k in range(9)) + "</article><div><p>" + "more " * 80 + "{0}</p></div>"
+    pages = [(f"https://{host}.example/", body.format(i)) for host, body in (("a", post), ("b", short)) for i in range(10)]
+    found = main_texts(spark, pages)
+    assert found[3] == "Head 3 " + "long " * 40 + "3"
+    assert found[14] == " ".join(f"Part {k} of 4" for k in range(9)) + " " + "more " * 80 + "4"
+
+
 def test_url_verdicts(spark):
     urls = [
         "https://casino-win.example.org/de/1", "http://WWW.casinowin.example.org/a?b", "https://garden.example.org/de/1",
