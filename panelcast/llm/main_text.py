@@ -26,6 +26,7 @@ from panelcast.session import ship_package
 
 CONSTANT_PAGES = 8  # distinct pages a text must stand on unchanged to be template
 LINKED_SHARE = 0.5
+MOST = 0.8  # part of a page's varying text that no name sets aside
 
 #: Elements that flow inside a line of text.
 INLINE = frozenset(
@@ -38,11 +39,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ASIDE = frozenset(
     "head title nav footer aside form button select textarea noscript iframe svg object template dialog menu".split()
 )
-#: Parts of class names and ids of what surrounds an article.
+#: Class names and ids, without digits, of what surrounds an article.
 ASIDE_NAMES = frozenset(
-    "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-    "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adv advert advertisement ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner "
+    "breadcrumb breadcrumbs comment comments comment-body comment-content comment-form comment-list comments-area "
+    "comments-list comments-section consent cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
+    "disqus disqus-thread footer gdpr header main-nav masthead menu modal nav navbar nav-menu navigation newsletter "
+    "newsletter-signup notice notices page-footer popup promo related related-articles related-content related-posts "
+    "reply replies share share-buttons sharing sidebar sidebar-left sidebar-right site-footer site-header "
+    "site-navigation social social-links social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
 
 _TOKEN = re.compile(
@@ -55,7 +60,7 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""
 
 @dataclass
 class Node:
-    """A block element; ``name`` is its tag and the words of its class and id."""
+    """A block element; ``name`` is its tag, its classes and its id."""
 
     name: str
     children: list[Node] = field(default_factory=list)
@@ -115,8 +120,9 @@ def read_page(source: str) -> tuple[list, list[tuple[int, str, int]]]:
             close(stack[-1][1])
         if tag == "hr":
             continue
-        words = sorted({w for m in _NAMES.findall(token[4] or "") for w in re.findall("[a-z]+", "".join(m).lower())})
-        name, siblings = " ".join([tag, *words]), stack[-1][0].children
+        given = " ".join("".join(m) for m in _NAMES.findall(token[4] or "")).lower().split()
+        names = sorted({re.sub("[^a-z]+", "-", n).strip("-") for n in given} - {""})
+        name, siblings = " ".join([tag, *names]), stack[-1][0].children
         if not siblings or siblings[-1].name != name:
             siblings.append(Node(name))
         stack.append((siblings[-1], tag))
@@ -182,18 +188,42 @@ def slots_of(shape: str, reference: str) -> list[str]:
 def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[bool, float, float]]) -> list[int]:
     """Numbers of the nodes whose text is main text: all that vary and are not aside.
 
-    ``stats`` has for each slot whether its text is constant, its mean length
-    and its mean length in links.
+    ``stats`` has for each slot whether its text is constant, its characters per
+    page and those of them in links.  A name, or being a form, sets an element
+    aside only if the main text can be elsewhere: not if it holds every ``main``
+    (or, without one, every ``article``) of the page or most of its varying text.
     """
     tree = tree_from(json.loads(shape))
+    weight: dict[int, float] = {}
+    held: dict[int, tuple[float, int, int]] = {}  # varying text, main and article elements in a node
+
+    def weigh(node: Node) -> tuple[float, int, int]:
+        tag = node.name.split(" ")[0]
+        if tag in ASIDE and tag != "form":
+            return 0.0, 0, 0
+        constant, length, in_links = stats.get(slots[node.number], (False, 0.0, 0.0))
+        own = weight[node.number] = 0.0 if constant or in_links > LINKED_SHARE * length else length
+        parts = [(own, 0, 0), *map(weigh, node.children)]
+        text, mains, articles = (sum(column) for column in zip(*parts, strict=True))
+        held[node.number] = text, mains + (tag == "main" and text > 0), articles + (tag == "article" and text > 0)
+        return held[node.number]
+
+    whole, all_mains, all_articles = weigh(tree)
+
+    def central(node: Node) -> bool:
+        text, mains, articles = held[node.number]
+        marked = mains == all_mains if all_mains else articles == all_articles > 0
+        return marked or text > MOST * whole
+
     found: list[int] = []
 
     def gather(node: Node, inside: bool) -> None:
-        tag, *words = node.name.split(" ")
-        if tag in ASIDE or ASIDE_NAMES & set(words) and tag != "body" or tag == "header" and not inside:
+        tag, *names = node.name.split(" ")
+        if node.number not in held or tag == "header" and not inside:
             return
-        constant, length, in_links = stats.get(slots[node.number], (False, 0.0, 0.0))
-        if length and not constant and in_links <= LINKED_SHARE * length:
+        if (tag == "form" or ASIDE_NAMES & set(names)) and not central(node):
+            return
+        if weight[node.number]:
             found.append(node.number)
         for child in node.children:
             gather(child, inside or tag in ("article", "main"))
@@ -244,25 +274,29 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield batch
 
     aligned = keep(
-        shapes.select("host", "shape")
-        .join(reference, "host")
-        .mapInPandas(align, "host string, shape string, slots array<string>"),
+        shapes.join(reference, "host").mapInPandas(align, "host string, shape string, pages long, slots array<string>"),
         "aligned-shapes",
     )
     whole = F.xxhash64("blocks.text")
     slot = F.get("slots", F.col("b.node"))
     per_slot = (
         parsed.select("host", "shape", whole.alias("page"), F.explode("blocks").alias("b"))
-        .join(lookup(aligned, 4096), ["host", "shape"])
+        .join(lookup(aligned.drop("pages"), 4096), ["host", "shape"])
         .select("host", slot.alias("slot"), "page", F.xxhash64("b.text").alias("hash"), F.length("b.text").alias("n"), "b.linked")
         .groupBy("host", "slot")
         .agg(
             ((F.min("hash") == F.max("hash")) & (F.approx_count_distinct("page") >= CONSTANT_PAGES)).alias("constant"),
-            F.avg("n").alias("length"),
-            F.avg("linked").alias("linked"),
+            F.sum("n").alias("length"),
+            F.sum("linked").alias("linked"),
         )
     )
-    wrappers = per_slot.groupBy("host").agg(F.collect_list(F.struct("slot", "constant", "length", "linked")).alias("stats"))
+    slot_pages = (
+        aligned.select("host", "pages", F.explode(F.array_distinct("slots")).alias("slot"))
+        .groupBy("host", "slot")
+        .agg(F.sum("pages").alias("pages"))
+    )
+    stat = F.struct("slot", "constant", *((F.col(c) / F.col("pages")).alias(c) for c in ("length", "linked")))
+    wrappers = per_slot.join(slot_pages, ["host", "slot"]).groupBy("host").agg(F.collect_list(stat).alias("stats"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -273,7 +307,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield batch
 
     chosen = keep(
-        aligned.join(wrappers, "host").mapInPandas(choose, "host string, shape string, content array<int>"), "wrappers"
+        aligned.drop("pages").join(wrappers, "host").mapInPandas(choose, "host string, shape string, content array<int>"), "wrappers"
     )
     kept = F.filter("blocks", lambda b: F.array_contains("content", b["node"]))
     text = F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), " "), F.lit(""))

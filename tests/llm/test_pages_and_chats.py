@@ -38,6 +38,18 @@ def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
     assert found[14] == " ".join(f"Part {k} of 4" for k in range(9)) + " " + "more " * 80 + "4"
 
 
+def test_main_text_under_names_that_mention_asides(spark):
+    """Made-up pages whose wrappers or headings bear names like those of asides."""
+    body = "<div class=article-header><h1>Head {0}</h1></div><p>" + "long " * 20 + "{0}</p>"
+    aside = "<div class='box sidebar'><p>Teaser {0}</p></div>"
+    wrappers = [
+        "<div class=with-sidebar>%s</div>", "<div id=no-ads>%s</div>", "<article class=comments-open>%s</article>",
+        "<div class=sidebar><main>%s</main></div>", "<div class=widget>%s</div>", "<form>%s</form>",
+    ]
+    pages = [(f"https://h{k}.example/", (w % body + aside).format(i)) for k, w in enumerate(wrappers) for i in range(9)]
+    assert main_texts(spark, pages) == [f"Head {i} " + "long " * 20 + str(i) for _ in wrappers for i in range(9)]
+
+
 def test_url_verdicts(spark):
     urls = [
         "https://casino-win.example.org/de/1", "http://WWW.casinowin.example.org/a?b", "https://garden.example.org/de/1",
