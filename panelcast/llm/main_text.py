@@ -3,9 +3,9 @@
 Pages of one host come from few templates.  Every page is read into a small
 tree of its block elements, in which runs of like siblings count once.  The
 host's commonest tree is its reference, and every other tree of the host is
-aligned with it by simple tree matching.  Aligned nodes whose text never varies
-are template; the varying slots are the content, except those in elements that by
-their tag or name surround an article.
+aligned with it by simple tree matching.  A text that recurs in its slot on enough
+pages of the host is template; all other text is the content, except in elements
+that by their tag or name surround an article.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from panelcast.llm.tables import keep, lookup
 from panelcast.llm.url_filter import host_of
 from panelcast.session import ship_package
 
-CONSTANT_PAGES = 8  # distinct pages a text must stand on unchanged to be template
+#: Distinct pages a text must stand on to be template: half of a small host's, within
+#: these limits, and this share of a large host's, where a few may be near copies.
+LEAST_PAGES, ENOUGH_PAGES, ENOUGH_SHARE = 3, 8, 0.05
 LINKED_SHARE = 0.5
 MOST = 0.8  # part of a page's varying text that no name sets aside
 
@@ -185,11 +187,11 @@ def slots_of(shape: str, reference: str) -> list[str]:
     return slots
 
 
-def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[bool, float, float]]) -> list[int]:
+def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, float]]) -> list[int]:
     """Numbers of the nodes whose text is main text: all that vary and are not aside.
 
-    ``stats`` has for each slot whether its text is constant, its characters per
-    page and those of them in links.  A name, or being a form, sets an element
+    ``stats`` has for each slot its characters per page, without template, and
+    those of them in links.  A name, or being a form, sets an element
     aside only if the main text can be elsewhere: not if it holds every ``main``
     (or, without one, every ``article``) of the page or most of its varying text.
     """
@@ -201,8 +203,8 @@ def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[bool, flo
         tag = node.name.split(" ")[0]
         if tag in ASIDE and tag != "form":
             return 0.0, 0, 0
-        constant, length, in_links = stats.get(slots[node.number], (False, 0.0, 0.0))
-        own = weight[node.number] = 0.0 if constant or in_links > LINKED_SHARE * length else length
+        length, in_links = stats.get(slots[node.number], (0.0, 0.0))
+        own = weight[node.number] = 0.0 if in_links > LINKED_SHARE * length else length
         parts = [(own, 0, 0), *map(weigh, node.children)]
         text, mains, articles = (sum(column) for column in zip(*parts, strict=True))
         held[node.number] = text, mains + (tag == "main" and text > 0), articles + (tag == "article" and text > 0)
@@ -238,7 +240,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     A block's white space becomes single spaces; blocks are joined by one space
     in page order.  A page that is null, empty or without main text has an empty
     ``text``.  Pages without a host are treated as one host.  Repeated rows and
-    exact copies of a page don't make its text template.  Other columns are
+    copies of an article don't make its text template.  Other columns are
     ignored.
     """
     ship_package(pages.sparkSession)
@@ -265,29 +267,46 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         ),
         "page-blocks",
     )
-    shapes = parsed.groupBy("host", "shape").agg(F.count("*").alias("pages"))
-    reference = shapes.groupBy("host").agg(F.max_by("shape", F.struct("pages", "shape")).alias("reference"))
+    shapes = parsed.groupBy("host", "shape").agg(
+        F.count("*").alias("pages"), F.approx_count_distinct(F.xxhash64("blocks.text")).alias("distinct")
+    )
+    half = F.least(F.lit(ENOUGH_PAGES), F.greatest(F.lit(LEAST_PAGES), F.ceil(F.sum("distinct") / 2)))
+    reference = shapes.groupBy("host").agg(
+        F.max_by("shape", F.struct("pages", "shape")).alias("reference"),
+        F.greatest(half, F.ceil(ENOUGH_SHARE * F.sum("distinct"))).cast("int").alias("enough"),
+    )
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["slots"] = [slots_of(s, r) for s, r in zip(batch["shape"], batch.pop("reference"), strict=True)]
+            batch["inner"] = [
+                content_nodes(shape, slots, dict.fromkeys(slots, (1.0, 0.0)))
+                for shape, slots in zip(batch["shape"], batch["slots"], strict=True)
+            ]
             yield batch
 
     aligned = keep(
-        shapes.join(reference, "host").mapInPandas(align, "host string, shape string, pages long, slots array<string>"),
+        shapes.drop("distinct")
+        .join(reference, "host")
+        .mapInPandas(align, "host string, shape string, pages long, enough int, slots array<string>, inner array<int>"),
         "aligned-shapes",
     )
-    whole = F.xxhash64("blocks.text")
     slot = F.get("slots", F.col("b.node"))
+    varies = F.col("on_pages") < F.col("enough")
+    # Copies of an article under other menus or adverts count as one page.
+    article = F.transform(F.filter("blocks", lambda b: F.array_contains("inner", b["node"])), lambda b: b["text"])
     per_slot = (
-        parsed.select("host", "shape", whole.alias("page"), F.explode("blocks").alias("b"))
+        parsed.select("host", "shape", "blocks")
         .join(lookup(aligned.drop("pages"), 4096), ["host", "shape"])
-        .select("host", slot.alias("slot"), "page", F.xxhash64("b.text").alias("hash"), F.length("b.text").alias("n"), "b.linked")
+        .select("host", "slots", "enough", F.xxhash64(article).alias("page"), F.explode("blocks").alias("b"))
+        .select("host", slot.alias("slot"), "enough", "page", F.xxhash64("b.text").alias("hash"), F.length("b.text").alias("n"), "b.linked")
+        .groupBy("host", "slot", "enough", "hash")
+        .agg(F.count_distinct("page").alias("on_pages"), F.sum("n").alias("n"), F.sum("linked").alias("linked"))
         .groupBy("host", "slot")
         .agg(
-            ((F.min("hash") == F.max("hash")) & (F.approx_count_distinct("page") >= CONSTANT_PAGES)).alias("constant"),
-            F.sum("n").alias("length"),
-            F.sum("linked").alias("linked"),
+            F.sum(F.when(varies, F.col("n")).otherwise(0)).alias("length"),
+            F.sum(F.when(varies, F.col("linked")).otherwise(0)).alias("linked"),
+            F.collect_list(F.when(~varies, F.col("hash"))).alias("template"),
         )
     )
     slot_pages = (
@@ -295,21 +314,31 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         .groupBy("host", "slot")
         .agg(F.sum("pages").alias("pages"))
     )
-    stat = F.struct("slot", "constant", *((F.col(c) / F.col("pages")).alias(c) for c in ("length", "linked")))
+    stat = F.struct("slot", "template", *((F.col(c) / F.col("pages")).alias(c) for c in ("length", "linked")))
     wrappers = per_slot.join(slot_pages, ["host", "slot"]).groupBy("host").agg(F.collect_list(stat).alias("stats"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["content"] = [
-                content_nodes(shape, list(slots), {s["slot"]: (s["constant"], s["length"], s["linked"]) for s in stats})
-                for shape, slots, stats in zip(batch["shape"], batch.pop("slots"), batch.pop("stats"), strict=True)
-            ]
+            content = []
+            for shape, slots, stats in zip(batch["shape"], batch.pop("slots"), batch.pop("stats"), strict=True):
+                nodes = content_nodes(shape, list(slots), {s["slot"]: (s["length"], s["linked"]) for s in stats})
+                template = {s["slot"]: s["template"] for s in stats}
+                content.append([{"node": n, "template": list(template[slots[n]])} for n in nodes])
+            batch["content"] = content
             yield batch
 
     chosen = keep(
-        aligned.drop("pages").join(wrappers, "host").mapInPandas(choose, "host string, shape string, content array<int>"), "wrappers"
+        aligned.drop("pages", "enough", "inner")
+        .join(wrappers, "host")
+        .mapInPandas(choose, "host string, shape string, content array<struct<node: int, template: array<long>>>"),
+        "wrappers",
+    )
+    kept = F.filter(
+        "blocks",
+        lambda b: F.exists(
+            "content", lambda c: (c["node"] == b["node"]) & ~F.array_contains(c["template"], F.xxhash64(b["text"]))
+        ),
     )
-    kept = F.filter("blocks", lambda b: F.array_contains("content", b["node"]))
     text = F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), " "), F.lit(""))
     return (
         parsed.join(lookup(chosen, 2048), ["host", "shape"], "left")

@@ -50,6 +50,22 @@ def test_main_text_under_names_that_mention_asides(spark):
     assert main_texts(spark, pages) == [f"Head {i} " + "long " * 20 + str(i) for _ in wrappers for i in range(9)]
 
 
+def test_main_text_without_repeated_notices(spark):
+    """Made-up pages: two fixed paragraphs, one notice per language, and a host of four pages."""
+    two = "<div><p>All rights are ours.</p><p>Ask before you copy.</p><p>Text {0}</p></div>"
+    pages = [("https://a.example/", two.format(i)) for i in range(9)]
+    for i in range(27):
+        notice = ("Read the terms.", "Lies die Regeln.", "Lisez les conditions.")[i % 3]
+        pages.append(("https://b.example/", f"<div><p>{notice}</p><p>Text {i}</p></div>"))
+    pages += [("https://c.example/", two.format(i)) for i in range(4)]
+    # Two near copies of one text are no template.
+    pages += [("https://a.example/", f"<div><p>Printed twice</p><p>Copy {i}</p></div>") for i in range(2)]
+    # Nor is an article that stands under many menus.
+    pages += [("https://a.example/", f"<nav>Menu {i}</nav><div><p>Printed often</p></div>") for i in range(12)]
+    texts = [f"Text {i}" for n in (9, 27, 4) for i in range(n)]
+    assert main_texts(spark, pages) == [*texts, "Printed twice Copy 0", "Printed twice Copy 1", *["Printed often"] * 12]
+
+
 def test_url_verdicts(spark):
     urls = [
         "https://casino-win.example.org/de/1", "http://WWW.casinowin.example.org/a?b", "https://garden.example.org/de/1",
