@@ -23,7 +23,9 @@ SEED_WORDS = (
     "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "payday",
     "pharma", "pill", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "viagra", "warez", "xxx",
 )
-SEED_COUNT = 10
+#: Least chance of a seed word, and chance of an unknown word before its length
+#: counts.  Both are shares, so that names split alike in tables of any size.
+WORD_SHARE = 0.002
 LONGEST_WORD = 20
 SMOOTHING = 0.5
 
@@ -59,8 +61,9 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
         options = []
         for start in range(end):
             word = name[start:end]
-            count = counts.get(word)
-            log = math.log(count / total) if count else math.log(10 / total) - len(word) * math.log(10)
+            log = math.log(WORD_SHARE) - (0 if word in SEED_WORDS else len(word) * math.log(10))
+            if word in counts:
+                log = max(log, math.log(counts[word] / total))
             options.append((best[start][0] + log, start))
         best.append(max(options))
     words, end = [], len(name)
@@ -122,19 +125,14 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = (), id_col: str = "pa
     hosts = urls.groupBy("host").agg(F.count("*").alias("pages"))
     paths = urls.groupBy("path").agg(F.count("*").alias("pages"))
 
-    # Words: parts that hyphens set apart, path parts and the seeds.
+    # Words: parts that hyphens set apart and path parts.
     labels = hosts.select(F.explode(F.split("host", r"\.")).alias("label")).distinct()
     apart = labels.where("label LIKE '%-%'").select(F.explode(_parts(F.col("label"))).alias("word"))
     in_paths = paths.select(F.explode(_parts(F.col("path"))).alias("word"))
-    session = urls.sparkSession
-    seeds = session.range(1).select(F.explode(F.array(*map(F.lit, SEED_WORDS))).alias("word"))
     vocabulary = keep(
         apart.unionByName(in_paths)
         .groupBy("word")
         .agg(F.count("*").alias("n"))
-        .unionByName(seeds.withColumn("n", F.lit(SEED_COUNT).cast("long")))
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
         .where("length(word) > 1"),
         "url-words",
     )

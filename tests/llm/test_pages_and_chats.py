@@ -81,6 +81,13 @@ def test_url_verdicts(spark):
     assert split_name("freebets", {"free": 5, "bets": 5}, 100) == ["free", "bets"]
 
 
+def test_names_split_alike_in_tables_of_any_size():
+    for total in (100, 10**5, 10**9):
+        known = {"bet": 10, "casino": 10, "garden": total // 50}
+        found = [split_name(name, known, total) for name in ("mybet", "xyzcasino", "gardenpills", "qwrtz")]
+        assert found == [["my", "bet"], ["xyz", "casino"], ["garden", "pills"], ["qwrtz"]]
+
+
 def test_only_longest_snapshots_stay(spark):
     """Made-up chat turns."""
     full = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None)]
