@@ -27,8 +27,24 @@ ROUNDS = 8
 
 
 def passage_digests(text: Column) -> Column:
-    """Distinct digests of the passages of ``text``."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))
+    """Distinct digests of the passages of ``text``.  Where a passage occurs again,
+    its digest is that of the passage and the number of times it came before."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(30))))
+
+    def numbered(ordered: Column) -> Column:
+        def first(digest: Column) -> Column:
+            return F.aggregate(
+                steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step - 1) < digest, at + step).otherwise(at)
+            )
+
+        def number(digest: Column, place: Column) -> Column:
+            again = F.get(ordered, place - 1) == digest
+            return F.when(again, F.xxhash64(digest, place - first(digest))).otherwise(digest)
+
+        return F.transform(ordered, number)
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p))
+    return _bound(F.array_sort(found), numbered)
 
 
 def _check(key: Column) -> Column:

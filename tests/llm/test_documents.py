@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,18 @@ def test_versions_match_sets_of_passages(docs, texts):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_versions_count_repeated_passages(spark):
+    """Made-up texts that repeat the same lines, up to a different number of times."""
+    texts = ["The same line again.\n" * 10, "The same line again.\n" * 30, "One line.\nOther line.\n" * 25]
+    found = {r.doc_id: r for r in compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        third, other = len(text) // 3, texts[i - 1]
+        own = Counter(re.findall(PASSAGE, text))
+        for near, version in ((found[i].near_edited, text[: len(text) - third] + other[:third]), (found[i].near_next, other)):
+            against = Counter(re.findall(PASSAGE, version))
+            assert near == pytest.approx((own & against).total() / (own | against).total())
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice("aaaabcd") if i % 9 else None) for i in range(3000)]
