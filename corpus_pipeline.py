@@ -35,8 +35,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"), "near-copies")
+    """One row of each group of near copies, also if rows repeat a ``doc_id`` or have none."""
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    copies = near_duplicate_groups(rows, "_row").where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(lookup(keep(copies, "near-copies"), 16), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with how many ``copies`` it takes of each."""
-    taken = keep(mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "mix-copies")
-    return docs.drop("copies").join(lookup(taken, 24), "doc_id").select(*docs.drop("copies").columns, "copies")
+    """The documents of the mix, with how many ``copies`` it takes of each.
+
+    Rows are told apart by id and text, so those without an id take part too.
+    """
+    docs = docs.drop("copies")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    mixed = mix_sources(rows, id_col="_row").where("copies > 0").groupBy(F.col("doc_id").alias("_row"))
+    taken = keep(mixed.agg(F.max("copies").alias("copies")), "mix-copies")
+    return rows.join(lookup(taken, 24), "_row").select(*docs.columns, "copies")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

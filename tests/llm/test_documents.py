@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies, mix_to_target_weights
 from panelcast.llm.benchmark_overlap import find_benchmark_items
 from panelcast.llm.components import connected_components
 from panelcast.llm.language_codes import codewords, identify_languages, train_language_model
@@ -113,6 +114,18 @@ def test_mix_meets_targets(spark):
     assert mixed.where("taken > 2 * size OR size * copies <> taken").isEmpty()
 
 
+def test_stages_treat_rows_with_repeated_or_missing_ids(spark):
+    """Made-up texts, loaded twice, some without an id."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(400)]
+    rows = [(i if i % 3 else None, sentence(rng, words, 30), "ab"[i % 2]) for i in range(60)]
+    single = drop_near_copies(spark, spark.createDataFrame(rows * 2, "doc_id long, text string, source string"), "")
+    assert sorted(r.text for r in single.collect()) == sorted(text for _, text, _ in rows)
+    mixed = mix_to_target_weights(spark, single, "").collect()
+    assert sum(r.copies for r in mixed) == pytest.approx(1.5 * len(rows), abs=2)
+    assert any(r.doc_id is None for r in mixed)
+
+
 def test_benchmark_items_inside_documents(spark, docs, texts):
     items = [(i, " ".join(t.split()[2:40])) for i, t in enumerate(texts[:12]) if t] + [(98, None), (99, ""), (100, "one")]
     found = {(r.doc_id, r.item_id): r.shared for r in find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
