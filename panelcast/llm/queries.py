@@ -14,6 +14,8 @@ from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.ngram_model import score_texts, train_ngram_model
 from panelcast.llm.quality_trees import score_quality, train_quality_model
 from panelcast.llm.url_filter import judge_urls
+from panelcast.llm.toxicity import score_toxicity, train_toxicity_model
+from panelcast.llm.vector_clusters import cluster_vectors
 from panelcast.llm.version_sketch import compare_versions
 from panelcast.session import read_table
 
@@ -96,3 +98,16 @@ def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 def version_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited version, and their likeness."""
     return compare_versions(read_table(spark, source_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest of 16 moving centroids for every usable embedding vector."""
+    return cluster_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; one third of the labels is held out of training."""
+    docs = read_table(spark, source_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, source_dir, "labels").where(fold(3) != 1))
+    found = score_toxicity(docs, model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
