@@ -33,6 +33,7 @@ GROUP_BYTES = (3, 4, 5, 6)  # of a letter group, with the gaps around its word
 TABLE_BITS = 18
 VECTOR_SIZE = 8
 PASSAGE_WORDS = 32
+PASSAGES_AT_ONCE = 1 << 14
 SHARPNESS = 4.0  # of the maximum over passages: 1 is the log mean odds
 MIN_SHARE = 1 / 800  # of texts, and two at least, that use a letter group, for it to count
 PASSES = 40
@@ -87,8 +88,13 @@ def _passages(text: np.ndarray, key: np.ndarray, n_texts: int) -> tuple[np.ndarr
     bounds = np.searchsorted(text, np.arange(n_texts + 1))
     number = (np.arange(len(text)) - bounds[text]) // PASSAGE_WORDS
     opens = np.r_[True, (text[1:] != text[:-1]) | (number[1:] != number[:-1])][: len(text)]
-    passage = np.cumsum(opens) - 1
-    first = np.sort(np.unique(mix(key.astype(np.uint64)) + passage.astype(np.uint64), return_index=True)[1])
+    passage = np.cumsum(opens, dtype=np.int32) - 1
+    cuts = [*np.flatnonzero(opens)[::PASSAGES_AT_ONCE].tolist(), len(text)]
+    first = []
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        both = mix(key[low:high].astype(np.uint64)) + passage[low:high].astype(np.uint64)
+        first.append(low + np.sort(np.unique(both, return_index=True)[1]))
+    first = np.concatenate([np.zeros(0, np.int64), *first])
     return text[opens], first, passage[first]
 
 
@@ -127,23 +133,31 @@ def fit_vectors(column: pa.Array, labels: np.ndarray) -> ToxicityModel:
         return ToxicityModel(np.zeros(table), start)
     hashes, bounds = word_hashes(column)
     _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+    n_words, word = len(first), word.astype(np.int32)
     is_first = np.zeros(len(word), bool)
     is_first[first] = True
-    owners, rows, done = [], [], 0
-    for text, owner, row in _letter_groups(column):
+    del hashes, first
+    used_by = np.zeros((2, n_words))
+    for i, label in enumerate(labels.astype(int)):
+        used_by[label, np.unique(word[bounds[i] : bounds[i + 1]])] += 1
+    groups, done = [], 0  # word and table row of each letter group, in small numbers and parts
+    per_word, toxic, harmless = np.zeros(n_words), np.zeros(table), np.zeros(table)
+    for own, owner, row in _letter_groups(column):
         fresh = is_first[done + owner]
-        owners.append(word[done + owner[fresh]])
-        rows.append(row[fresh])
-        done += len(text)
-    owner, row = np.concatenate(owners), np.concatenate(rows)
-    per_word = 1 / np.bincount(owner, minlength=len(first))
-    text = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    kind, user = np.divmod(np.unique(word * len(labels) + text), len(labels))
-    toxic, harmless = (np.bincount(row, np.bincount(kind, value)[owner], table) for value in (labels[user], 1 - labels[user]))
+        owner, row = word[done + owner[fresh]], row[fresh]
+        per_word += np.bincount(owner, minlength=n_words)
+        toxic += np.bincount(row, used_by[1][owner], table)
+        harmless += np.bincount(row, used_by[0][owner], table)
+        groups.append((owner.astype(np.int32), row.astype(np.int32)))
+        done += len(own)
+    per_word = 1 / per_word
     least = max(2, MIN_SHARE * len(labels))
-    common = (toxic + harmless)[row] >= least
-    owner, (rows, row) = owner[common], np.unique(row[common], return_inverse=True)
+    rows = np.flatnonzero(toxic + harmless >= least)
     lean = np.log((toxic[rows] / labels.mean() + least) / (harmless[rows] / (1 - labels.mean()) + least))
+    place = np.full(table, -1, np.int32)
+    place[rows] = np.arange(len(rows))
+    groups = [(owner[place[row] >= 0], place[row][place[row] >= 0]) for owner, row in groups]
+    text = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(bounds))
     text_of, used, passage = _passages(text, word, len(labels))
     word = word[used]
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(labels)
@@ -151,27 +165,27 @@ def fit_vectors(column: pa.Array, labels: np.ndarray) -> ToxicityModel:
     softmax = rng.choice([-1.0, 1.0], VECTOR_SIZE) / VECTOR_SIZE**0.5
     values = [LEAN * lean[:, None] * softmax + rng.normal(0, 0.01, (len(rows), VECTOR_SIZE)), softmax, np.zeros(1)]
     speeds = [np.zeros_like(v) for v in values]
-    held_out, least_loss = np.arange(len(labels)) % HELD_OUT == 0, np.inf
-    groups = np.zeros(table)
+    held_out, least_loss, best = np.arange(len(labels)) % HELD_OUT == 0, np.inf, np.zeros(table)
     for _ in range(PASSES):
         vectors, softmax, bias = values
-        word_odds = np.bincount(owner, (vectors @ softmax)[row], len(first)) * per_word
+        by_row = vectors @ softmax
+        word_odds = sum(np.bincount(owner, by_row[row], n_words) for owner, row in groups) * per_word
         odds = np.bincount(passage, word_odds[word]) / PASSAGE_WORDS + bias
         pooled, part = _pool(odds, text_of, len(labels))
         loss = (np.logaddexp(0, np.where(labels == 1, -pooled, pooled)) * weight)[held_out].sum()
         if loss < least_loss:
             least_loss, start = loss, float(bias[0])
-            groups[rows] = vectors @ softmax
+            best[rows] = by_row
         error = np.where(held_out, 0, (1 / (1 + np.exp(-np.clip(pooled, -700, 700))) - labels) * weight)
         by_passage = error[text_of] * part
-        by_word = np.bincount(word, by_passage[passage] / PASSAGE_WORDS, len(first)) * per_word
-        by_row = np.bincount(row, by_word[owner], len(rows))
+        by_word = np.bincount(word, by_passage[passage] / PASSAGE_WORDS, n_words) * per_word
+        by_row = sum(np.bincount(row, by_word[owner], len(rows)) for owner, row in groups)
         slopes = by_row[:, None] * softmax, by_row @ vectors, by_passage.sum(keepdims=True)
         for value, speed, slope, rate in zip(values, speeds, slopes, RATES, strict=True):
             speed *= MOMENTUM
             speed -= rate * slope
             value += speed
-    return ToxicityModel(groups, start)
+    return ToxicityModel(best, start)
 
 
 def toxicity_scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
