@@ -1,13 +1,16 @@
-"""Boosted trees for several quantiles, fitted over all rows of a DataFrame.
-
-Rows are binned once and cached as numpy blocks.  One Spark job per tree level
-counts, for every quantile at once, the rows above their prediction per node
-and feature bin; one more job per tree gathers the residuals of its leaves in
-buckets of 1% relative width.  Both are integer counts of bounded size that
-merge in any order, so a fit does not depend on how the rows are partitioned.
-The jobs run on an RDD because each hands a whole array per block to a tree
-reduction, thousands of times; a checkpoint every few trees bounds what a lost
-executor costs.
+"""Boosted trees for quantiles or the mean, fitted over all rows of a DataFrame.
+
+Rows are binned once into numpy blocks of bounded size.  For every tree level,
+rows and the pull of their label (above or below its prediction, or by how
+much) are counted per node and feature bin; residual counts then give the leaf
+values.  All of these are integers of bounded number that merge in any order,
+and bins come from rows chosen by their key, so a fit depends neither on how
+rows are partitioned nor on their order.
+
+A table of one block is fitted inside one task.  A larger one is cached as an RDD
+of blocks, because each block hands a whole array to a tree reduction,
+thousands of times; a checkpoint every few trees bounds what a lost executor
+costs.  Both run the same steps.
 """
 
 from __future__ import annotations
@@ -27,16 +30,20 @@ from panelcast.config import DEFAULT_TREE_PARAMS, TreeParams
 from panelcast.session import checkpoint_dir, ship_package
 
 TREES_PER_CHECKPOINT = 25
+BLOCK_ROWS = 50_000
+SAMPLE_ROWS = 50_000  # that decide the borders of bins
 NO_SPLIT = np.iinfo(np.int64).max
 # Residual buckets: width factor, smallest size told from zero, buckets per sign.
 WIDTH, SMALLEST, BUCKETS = 1.01, 1e-6, 4096
+STEPS = 2.0**30  # to which residuals are rounded within the labels' span
 
 
 @dataclass
 class QuantileTrees:
-    """One quantile's ensemble: complete trees, their nodes in level order."""
+    """Ensemble of one quantile, or of the mean (``alpha`` is None): complete
+    trees, their nodes in level order."""
 
-    alpha: float
+    alpha: float | None
     base: float
     feature: np.ndarray
     threshold: np.ndarray
@@ -89,28 +96,31 @@ def _encode(batches: Iterator[pd.DataFrame], names, edges, starts, bases) -> Ite
         yield pd.DataFrame({"block": [pickle.dumps(block)]})
 
 
-def _level_counts(blocks, trees, columns, n_codes, tree, share):
-    """[quantile, node, code, (rows, rows above their prediction)] of a partition."""
+def _level_counts(blocks, trees, columns, tree, fit):
+    """[quantile, (rows, pull of their labels), node, code] of a partition."""
     nodes = 2 ** len(trees[0])
-    total = np.zeros((len(trees), 2, nodes * n_codes), dtype=np.int64)
+    total = np.zeros((len(trees), 2, nodes * fit.n_codes), dtype=np.int64)
     for b in blocks:
-        use = b.drawn(tree, share)
+        use = b.drawn(tree, fit.params.subsample)
         codes = b.codes[use][:, columns].astype(np.int64)
         for q, levels in enumerate(trees):
-            cell = b.nodes(levels)[use][:, None] * n_codes + codes
-            above = (b.y > b.fitted[q])[use]
-            total[q, 0] += np.bincount(cell.ravel(), minlength=nodes * n_codes)
-            total[q, 1] += np.bincount(cell[above].ravel(), minlength=nodes * n_codes)
-    yield total.reshape(len(trees), 2, nodes, n_codes)
+            cell = (b.nodes(levels)[use][:, None] * fit.n_codes + codes).ravel()
+            pull = (b.y - b.fitted[q])[use]
+            pull = pull > 0 if fit.alphas[q] is not None else np.rint(pull / fit.unit)
+            total[q, 0] += np.bincount(cell, minlength=nodes * fit.n_codes)
+            total[q, 1] += np.bincount(cell, np.repeat(pull, len(columns)), nodes * fit.n_codes).astype(np.int64)
+    yield total.reshape(len(trees), 2, nodes, fit.n_codes)
 
 
-def _leaf_residuals(blocks, trees, tree, share):
+def _leaf_residuals(blocks, trees, tree, fit):
     """Counts of residual buckets per quantile and leaf, as (cells, counts)."""
     leaves = 2 ** len(trees[0])
     found = (np.empty(0, np.int64), np.empty(0, np.int64))
     for b in blocks:
-        use = b.drawn(tree, share)
+        use = b.drawn(tree, fit.params.subsample)
         for q, levels in enumerate(trees):
+            if fit.alphas[q] is None:
+                continue
             r = (b.y - b.fitted[q])[use]
             size = np.ceil(np.log(np.maximum(np.abs(r), SMALLEST) / SMALLEST) / np.log(WIDTH))
             bucket = (np.sign(r) * np.minimum(size, BUCKETS)).astype(np.int64)
@@ -130,7 +140,7 @@ def _add_tree(block: Block, trees, values) -> Block:
     return Block(block.codes, block.y, block.key, fitted)
 
 
-def best_splits(counts: np.ndarray, alpha: float, starts: np.ndarray, min_rows: int,
+def best_splits(counts: np.ndarray, alpha: float | None, starts: np.ndarray, min_rows: int,
                 min_gain: float) -> tuple[np.ndarray, np.ndarray]:
     """Per node the feature and last left-hand code with the largest gain."""
     ends = np.append(starts[1:], counts.shape[2])
@@ -141,7 +151,8 @@ def best_splits(counts: np.ndarray, alpha: float, starts: np.ndarray, min_rows:
 
     def score(part):
         # the pinball gradient is alpha above the prediction, alpha - 1 below
-        return (part[1] - (1 - alpha) * part[0]) ** 2 / (part[0] + 1.0)
+        shift = 0.0 if alpha is None else 1 - alpha
+        return (part[1] - shift * part[0]) ** 2 / (part[0] + 1.0)
 
     right = whole - left
     gain = score(left) + score(right) - score(whole)
@@ -164,14 +175,109 @@ def leaf_quantiles(found, alphas: Sequence[float], leaves: int) -> np.ndarray:
     return out
 
 
+@dataclass
+class Fit:
+    """What every task needs to know of a fit."""
+
+    alphas: Sequence[float | None]
+    starts: np.ndarray
+    limits: np.ndarray
+    unit: float
+    params: TreeParams
+
+    @property
+    def n_codes(self) -> int:
+        return len(self.limits)
+
+
+class HeldRows:
+    """Blocks of one task."""
+
+    def __init__(self, blocks: list[Block]):
+        self.blocks = blocks
+
+    def total(self, count, merge):
+        return next(count(self.blocks))
+
+    def add(self, trees, values) -> None:
+        self.blocks = [_add_tree(b, trees, values) for b in self.blocks]
+
+
+class SpreadRows:
+    """Blocks of many tasks, cached after every tree."""
+
+    def __init__(self, blocks):
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self.before, self.trees = None, 0
+
+    def total(self, count, merge):
+        found = self.blocks.mapPartitions(count).treeReduce(merge)
+        if self.before is not None:
+            self.before.unpersist()
+            self.before = None
+        return found
+
+    def add(self, trees, values) -> None:
+        self.before, self.trees = self.blocks, self.trees + 1
+        self.blocks = self.blocks.map(partial(_add_tree, trees=trees, values=values)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        if self.trees % TREES_PER_CHECKPOINT == 0:
+            self.blocks.checkpoint()
+
+    def release(self) -> None:
+        for cached in (self.before, self.blocks):
+            if cached is not None:
+                cached.unpersist()
+
+
+def _boost(rows: HeldRows | SpreadRows, fit: Fit) -> list[tuple[np.ndarray, ...]]:
+    """Per quantile the features, thresholds and leaf values of all trees."""
+    p, n_features = fit.params, len(fit.starts)
+    leaves, ensembles = 2**p.max_depth, [([], [], []) for _ in fit.alphas]
+    weight = [1.0 if a is not None else fit.unit for a in fit.alphas]
+    for t in range(p.n_estimators):
+        rng = np.random.default_rng((p.seed, t))
+        columns = np.sort(rng.permutation(n_features)[:max(1, round(p.colsample_bytree * n_features))])
+        trees = [[] for _ in fit.alphas]
+        for _ in range(p.max_depth):
+            counts = rows.total(partial(_level_counts, trees=trees, columns=columns, tree=t, fit=fit), np.add)
+            scaled = [np.stack([c[0], c[1] * w]) for c, w in zip(counts, weight)]
+            trees = [levels + [best_splits(c, a, fit.starts, p.min_child_weight, p.gamma)]
+                     for levels, c, a in zip(trees, scaled, fit.alphas)]
+        values = np.zeros((len(trees), leaves))
+        if any(a is not None for a in fit.alphas):
+            found = rows.total(partial(_leaf_residuals, trees=trees, tree=t, fit=fit), _merge)
+            values = leaf_quantiles(found, fit.alphas, leaves)
+        if None in fit.alphas:
+            counts = rows.total(partial(_level_counts, trees=trees, columns=columns[:1], tree=t, fit=fit), np.add)
+            for q in [q for q, a in enumerate(fit.alphas) if a is None]:
+                n, pull = counts[q].sum(axis=2)
+                values[q] = pull * fit.unit / (n + 1.0)
+        values *= p.learning_rate
+        for (feature, threshold, value), levels, v in zip(ensembles, trees, values):
+            code = np.concatenate([c for _, c in levels])
+            feature.append(np.concatenate([f for f, _ in levels]))
+            threshold.append(np.where(code == NO_SPLIT, np.inf, fit.limits[np.minimum(code, fit.n_codes - 1)]))
+            value.append(v)
+        rows.add(trees, values)
+    return [tuple(map(np.array, parts)) for parts in ensembles]
+
+
+def _boost_in_task(batches: Iterator[pd.DataFrame], fit: Fit) -> Iterator[pd.DataFrame]:
+    blocks = [pickle.loads(b) for pdf in batches for b in pdf["block"]]
+    if blocks:
+        yield pd.DataFrame({"trees": [pickle.dumps(_boost(HeldRows(blocks), fit))]})
+
+
 def fit_quantile_trees(data: DataFrame, names: Sequence[str], label: str, id_cols: Sequence[str],
-                       alphas: Sequence[float], params: TreeParams = DEFAULT_TREE_PARAMS,
+                       alphas: Sequence[float | None], params: TreeParams = DEFAULT_TREE_PARAMS,
                        max_bins: int = 64) -> list[QuantileTrees]:
-    """Fit one pinball-loss ensemble per quantile of ``alphas``.
+    """Fit one ensemble per entry of ``alphas``: by pinball loss for a quantile,
+    by squared error for None.
 
     ``max_bins`` bounds the split points tried per feature.  Rows without a
     label are left out; without any row the ensembles have no tree and
-    predict 0.
+    predict 0.  The number of partitions follows the number of rows.
     """
     spark = data.sparkSession
     checkpoint_dir(spark)
@@ -179,51 +285,31 @@ def fit_quantile_trees(data: DataFrame, names: Sequence[str], label: str, id_col
     rows = data.where(F.col(label).isNotNull()).select(
         *[F.col(n).cast("double").alias(n) for n in names],
         F.col(label).cast("double").alias("_label"), F.xxhash64(*id_cols).alias("_key"))
-    inner, leaves = 2**params.max_depth - 1, 2**params.max_depth
-    bases = rows.approxQuantile("_label", list(alphas), 0.001)
-    if not bases:
-        none = np.empty((0, inner))
-        return [QuantileTrees(a, 0.0, none.astype(np.int64), none, np.empty((0, leaves)))
-                for a in alphas]
-    probs = [i / max_bins for i in range(1, max_bins)]
-    edges = [np.unique(e) for e in rows.approxQuantile(list(names), probs, 0.001)]
-    starts = np.cumsum([0] + [len(e) + 1 for e in edges])
-    starts, n_codes = starts[:-1], int(starts[-1])
+    n, low, high = rows.agg(F.count("*"), F.min("_label"), F.max("_label")).first()
+    if not n:
+        inner = 2**params.max_depth - 1
+        return [QuantileTrees(a, 0.0, np.empty((0, inner), np.int64), np.empty((0, inner)),
+                              np.empty((0, inner + 1))) for a in alphas]
+    share = min(1.0, SAMPLE_ROWS / n)
+    sample = rows.where(F.expr("pmod(xxhash64(_key), 1L << 40)") <= int(share * 2**40)).toPandas()
+    y = np.sort(sample["_label"].to_numpy()) if len(sample) else np.array([low, high])
+    bases = [float(y.mean() if a is None else np.quantile(y, a, method="inverted_cdf")) for a in alphas]
+    ranks = np.arange(1, max_bins) / max_bins
+    columns = [sample[name].dropna().to_numpy() for name in names]
+    edges = [np.unique(np.quantile(x, ranks, method="inverted_cdf")) if len(x) else x for x in columns]
+    starts = np.cumsum([0] + [len(e) + 1 for e in edges])[:-1]
     limits = np.concatenate([np.append(e, np.inf) for e in edges])
-    encoded = rows.mapInPandas(
+    fit = Fit(tuple(alphas), starts, limits, max(high - low, SMALLEST) / STEPS, params)
+    parts = -(-n // BLOCK_ROWS)
+    blocks = rows.repartition(parts).mapInPandas(
         partial(_encode, names=list(names), edges=edges, starts=starts, bases=bases), "block binary")
-    state = encoded.rdd.map(lambda r: pickle.loads(r[0])).persist(StorageLevel.MEMORY_AND_DISK)
-    before, ensembles = None, [([], [], []) for _ in alphas]
-    for t in range(params.n_estimators):
-        rng = np.random.default_rng((params.seed, t))
-        columns = np.sort(rng.permutation(len(names))[:max(1, round(params.colsample_bytree * len(names)))])
-        trees = [[] for _ in alphas]
-        for _ in range(params.max_depth):
-            counts = state.mapPartitions(partial(
-                _level_counts, trees=trees, columns=columns, n_codes=n_codes, tree=t,
-                share=params.subsample)).treeReduce(np.add)
-            if before is not None:
-                before.unpersist()
-                before = None
-            trees = [levels + [best_splits(c, a, starts, params.min_child_weight, params.gamma)]
-                     for levels, c, a in zip(trees, counts, alphas)]
-        found = state.mapPartitions(partial(_leaf_residuals, trees=trees, tree=t,
-                                            share=params.subsample)).treeReduce(_merge)
-        values = params.learning_rate * leaf_quantiles(found, alphas, leaves)
-        for (feature, threshold, value), levels, v in zip(ensembles, trees, values):
-            code = np.concatenate([c for _, c in levels])
-            feature.append(np.concatenate([f for f, _ in levels]))
-            threshold.append(np.where(code == NO_SPLIT, np.inf, limits[np.minimum(code, n_codes - 1)]))
-            value.append(v)
-        before, state = state, state.map(partial(_add_tree, trees=trees, values=values)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        if (t + 1) % TREES_PER_CHECKPOINT == 0:
-            state.checkpoint()
-    for cached in (before, state):
-        if cached is not None:
-            cached.unpersist()
-    return [QuantileTrees(a, b, *map(np.array, parts))
-            for a, b, parts in zip(alphas, bases, ensembles)]
+    if parts == 1:
+        fitted = pickle.loads(blocks.mapInPandas(partial(_boost_in_task, fit=fit), "trees binary").first()[0])
+    else:
+        spread = SpreadRows(blocks.rdd.map(lambda r: pickle.loads(r[0])))
+        fitted = _boost(spread, fit)
+        spread.release()
+    return [QuantileTrees(a, b, *arrays) for a, b, arrays in zip(alphas, bases, fitted)]
 
 
 def save_quantile_trees(spark: SparkSession, model: QuantileTrees, path: str) -> None:

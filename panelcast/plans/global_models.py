@@ -170,12 +170,13 @@ def top_features(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame
 POINT_DDL = "uf string, especie_normalizada string, step int, data date, prediction double"
 
 
-def _recursive_point(master: DataFrame, trees, weights, uf_vocab, class_vocab,
-                     horizon: int) -> DataFrame:
+def recursive_paths(uf_vocab, class_vocab, predict):
+    """Function that forecasts one series of panel rows ``horizon`` months on,
+    each step fed with the earlier ones; ``predict`` scores feature rows."""
     uf_index = {v: i for i, v in enumerate(uf_vocab)}
     cl_index = {v: i for i, v in enumerate(class_vocab)}
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
         pdf = pdf.sort_values("data")
         uf, cl = pdf["uf"].iloc[0], pdf["especie_normalizada"].iloc[0]
         hot = [0.0] * (len(uf_vocab) + len(class_vocab))
@@ -190,10 +191,20 @@ def _recursive_point(master: DataFrame, trees, weights, uf_vocab, class_vocab,
         last = pd.Timestamp(pdf["data"].iloc[-1]).date()
         steps = recurse(months, values, last, horizon,
                         lambda ms, vs, mo: calendar_lag_features(ms, vs, mo, counts, hot),
-                        lambda x: tr.predict_ensemble(trees, weights, x)[0])
+                        lambda x: predict(x)[0])
         return pd.DataFrame([{"uf": uf, "especie_normalizada": cl, "step": h, "data": mo,
                               "prediction": p} for h, mo, p in steps])
 
+    return run
+
+
+def _recursive_point(master: DataFrame, trees, weights, uf_vocab, class_vocab,
+                     horizon: int) -> DataFrame:
+    forecast = recursive_paths(uf_vocab, class_vocab, lambda x: tr.predict_ensemble(trees, weights, x))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return forecast(pdf, horizon)
+
     cols = KEYS + ["data", "quantidade_cabecas", "n_estabelecimentos_sif", "n_estab_fert_ativos"]
     return spread_by(master.select(*cols), *KEYS).groupBy(*KEYS).applyInPandas(run, POINT_DDL)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +119,14 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped and added with ``addPyFile``, which distributes it
     to every executor; clusters that install the package need nothing.
     """
-    sc = spark.sparkContext
+    with _SHIPPING:  # jobs may start from several threads
+        _ship_once(spark.sparkContext)
+
+
+_SHIPPING = threading.Lock()
+
+
+def _ship_once(sc) -> None:
     if getattr(sc, "_panelcast_shipped", False):
         return
     import importlib.util
