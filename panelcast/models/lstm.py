@@ -49,59 +49,61 @@ def _sig(x):
 
 
 def _lstm_forward(X, W, R, b):
+    """Outputs of all steps, and what the backward pass needs of each step."""
     N, T, _ = X.shape
     U = R.shape[0]
-    h = np.zeros((N, U))
-    c = np.zeros((N, U))
-    cache = []
-    H = np.zeros((N, T, U))
+    inputs = X @ W + b
+    H = np.zeros((N, T + 1, U), X.dtype)  # H[:, t] is the state before step t
+    C = np.zeros((N, T + 1, U), X.dtype)
+    gates = np.empty_like(inputs)
     for t in range(T):
-        z = X[:, t, :] @ W + h @ R + b
-        i, f, g, o = _sig(z[:, :U]), _sig(z[:, U:2 * U]), np.tanh(z[:, 2 * U:3 * U]), _sig(z[:, 3 * U:])
-        c_new = f * c + i * g
-        tc = np.tanh(c_new)
-        h_new = o * tc
-        cache.append((X[:, t, :], h, c, i, f, g, o, tc))
-        h, c = h_new, c_new
-        H[:, t, :] = h
-    return H, cache
+        z = inputs[:, t] + H[:, t] @ R
+        z[:, 2 * U:3 * U] *= 2  # tanh(x) = 2 sigmoid(2x) - 1
+        z = _sig(z)
+        z[:, 2 * U:3 * U] = 2 * z[:, 2 * U:3 * U] - 1
+        i, f, g, o = z[:, :U], z[:, U:2 * U], z[:, 2 * U:3 * U], z[:, 3 * U:]
+        gates[:, t] = z
+        C[:, t + 1] = f * C[:, t] + i * g
+        H[:, t + 1] = o * np.tanh(C[:, t + 1])
+    return H[:, 1:], (X, H, C, gates)
 
 
 def _lstm_backward(dH, cache, W, R):
+    X, H, C, gates = cache
     N, T, U = dH.shape
-    dW, dR, db = np.zeros_like(W), np.zeros_like(R), np.zeros(4 * U)
-    dX = np.zeros((N, T, W.shape[0]))
-    dh_next = np.zeros((N, U))
-    dc_next = np.zeros((N, U))
+    dZ = np.empty_like(gates)
+    dh = np.zeros((N, U), X.dtype)
+    dc = np.zeros((N, U), X.dtype)
     for t in reversed(range(T)):
-        x, h_prev, c_prev, i, f, g, o, tc = cache[t]
-        dh = dH[:, t, :] + dh_next
-        do = dh * tc
-        dc = dh * o * (1 - tc ** 2) + dc_next
-        di, df, dg = dc * g, dc * c_prev, dc * i
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g ** 2), do * o * (1 - o)], axis=1)
-        dW += x.T @ dz
-        dR += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dX[:, t, :] = dz @ W.T
-        dh_next = dz @ R.T
-        dc_next = dc * f
-    return dX, dW, dR, db
-
-
-def loss_and_grad(theta, X, y, dims, dropout: float = 0.0, rng=None):
+        z = gates[:, t]
+        i, f, g, o = z[:, :U], z[:, U:2 * U], z[:, 2 * U:3 * U], z[:, 3 * U:]
+        dh = dh + dH[:, t]
+        tc = np.tanh(C[:, t + 1])
+        dc = dc + dh * o * (1 - tc * tc)
+        slope = z * (1 - z)
+        slope[:, 2 * U:3 * U] = 1 - g * g
+        dZ[:, t] = np.concatenate([dc * g, dc * C[:, t], dc * i, dh * tc], axis=1) * slope
+        dc = dc * f
+        dh = dZ[:, t] @ R.T
+    flat = dZ.reshape(N * T, 4 * U)
+    before = H[:, :-1].reshape(N * T, U)
+    return dZ @ W.T, X.reshape(N * T, -1).T @ flat, before.T @ flat, flat.sum(axis=0)
+
+
+def loss_and_grad(theta, X, y, dims, dropout: float | tuple[float, float] = 0.0, rng=None):
     """MSE and its gradient; with ``dropout`` the outputs of both recurrent
-    layers are masked (inverted dropout) for this pass."""
+    layers are masked (inverted dropout) for this pass, at one rate each."""
+    first, second = dropout if isinstance(dropout, tuple) else (dropout, dropout)
     p = unpack(theta, *dims)
     H1, c1 = _lstm_forward(X, p["W1"], p["R1"], p["b1"])
     m1 = m2 = None
-    if dropout > 0:
-        m1 = (rng.random(H1.shape) >= dropout) / (1.0 - dropout)
+    if first > 0:
+        m1 = ((rng.random(H1.shape, np.float32) >= first) / (1.0 - first)).astype(X.dtype)
         H1 = H1 * m1
     H2, c2 = _lstm_forward(H1, p["W2"], p["R2"], p["b2"])
     last = H2[:, -1, :]
-    if dropout > 0:
-        m2 = (rng.random(last.shape) >= dropout) / (1.0 - dropout)
+    if second > 0:
+        m2 = ((rng.random(last.shape, np.float32) >= second) / (1.0 - second)).astype(X.dtype)
         last = last * m2
     a = last @ p["Wd"] + p["bd"]
     r = np.maximum(a, 0)
@@ -114,7 +116,7 @@ def loss_and_grad(theta, X, y, dims, dropout: float = 0.0, rng=None):
     dr = dout @ p["Wo"].T
     da = dr * (a > 0)
     g["Wd"], g["bd"] = last.T @ da, da.sum(axis=0)
-    dH2 = np.zeros_like(H2)
+    dH2 = np.zeros(H2.shape, X.dtype)
     dH2[:, -1, :] = da @ p["Wd"].T
     if m2 is not None:
         dH2[:, -1, :] *= m2
@@ -134,19 +136,26 @@ def predict(theta, X, dims):
     return (r @ p["Wo"] + p["bo"]).ravel()
 
 
-def local_epoch(theta, X, y, dims, lr, batch=32, seed=0, dropout: float = 0.0):
-    """One pass of mini-batch Adam over local rows, from ``theta``."""
+def adam_start(theta: np.ndarray) -> np.ndarray:
+    """Weights with both of Adam's running means, as three rows."""
+    return np.stack([theta, np.zeros_like(theta), np.zeros_like(theta)])
+
+
+def adam_epoch(state: np.ndarray, steps: int, X, y, dims, lr, batch=64, seed=0, dropout=0.0):
+    """One pass of mini-batch Adam over the rows; returns state and step count."""
     rng = np.random.default_rng(seed)
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
-    b1, b2, eps = 0.9, 0.999, 1e-7
+    theta, m, v = state.copy()
     order = rng.permutation(len(y))
-    step = 0
     for s in range(0, len(y), batch):
-        idx = order[s:s + batch]
-        _, g = loss_and_grad(theta, X[idx], y[idx], dims, dropout, rng)
-        step += 1
-        m = b1 * m + (1 - b1) * g
-        v = b2 * v + (1 - b2) * g * g
-        theta = theta - lr * (m / (1 - b1 ** step)) / (np.sqrt(v / (1 - b2 ** step)) + eps)
-    return theta
+        rows = order[s:s + batch]
+        _, g = loss_and_grad(theta, X[rows], y[rows], dims, dropout, rng)
+        steps += 1
+        m += 0.1 * (g - m)
+        v += 0.001 * (g * g - v)
+        theta -= lr * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.999**steps)) + 1e-7)
+    return np.stack([theta, m, v]), steps
+
+
+def local_epoch(theta, X, y, dims, lr, batch=32, seed=0, dropout=0.0):
+    """One pass of mini-batch Adam over local rows, from ``theta``."""
+    return adam_epoch(adam_start(theta), 0, X, y, dims, lr, batch, seed, dropout)[0][0]

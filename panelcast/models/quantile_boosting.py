@@ -304,7 +304,7 @@ def fit_quantile_trees(data: DataFrame, names: Sequence[str], label: str, id_col
     blocks = rows.repartition(parts).mapInPandas(
         partial(_encode, names=list(names), edges=edges, starts=starts, bases=bases), "block binary")
     if parts == 1:
-        fitted = pickle.loads(blocks.mapInPandas(partial(_boost_in_task, fit=fit), "trees binary").first()[0])
+        fitted = pickle.loads(blocks.mapInPandas(partial(_boost_in_task, fit=fit), "trees binary").collect()[0][0])
     else:
         spread = SpreadRows(blocks.rdd.map(lambda r: pickle.loads(r[0])))
         fitted = _boost(spread, fit)

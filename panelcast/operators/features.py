@@ -180,32 +180,26 @@ def vocabulary(df: DataFrame, col: str) -> list[str]:
             .orderBy(col).collect()]
 
 
-def _index_expr(col: str, vocab: Sequence[str]) -> Column:
-    if not vocab:
-        return F.lit(None).cast("int")
-    pairs = []
-    for i, v in enumerate(vocab):
-        pairs += [F.lit(v), F.lit(i)]
-    return F.create_map(*pairs)[F.col(col)].cast("int")
+def key_index(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Distinct non-null values of ``col`` with their 0-based place in order."""
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return values.withColumn(name, (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
 
 
-def one_hot(df: DataFrame, uf_vocab: Sequence[str], class_vocab: Sequence[str],
-            uf_col: str = "uf", class_col: str = "especie_normalizada") -> DataFrame:
-    """Indices and an indicator list over the given vocabularies.
+def one_hot(df: DataFrame, known: DataFrame, uf_col: str = "uf",
+            class_col: str = "especie_normalizada") -> DataFrame:
+    """Indices and an indicator list over the key values that occur in ``known``.
 
-    The list has one block per key; a value missing from a vocabulary leaves
-    its block all zero.
+    The list has one block per key; a value missing from ``known`` leaves its
+    block all zero.  Values are joined with their indices, so only the two
+    vocabulary sizes reach the plan.
     """
-    nu, nc = len(uf_vocab), len(class_vocab)
-    ui = _index_expr(uf_col, uf_vocab)
-    ci = _index_expr(class_col, class_vocab)
-    with_idx = df.withColumns({"uf_index": ui, "especie_index": ci})
-    vec = F.transform(
-        F.sequence(F.lit(0), F.lit(nu + nc - 1)),
-        lambda i: F.when((i == F.col("uf_index")) | (i == F.col("especie_index") + F.lit(nu)), 1)
-        .otherwise(0),
-    ) if nu + nc > 0 else F.array().cast("array<int>")
-    return with_idx.withColumn("one_hot", vec)
+    ufs, classes = key_index(known, uf_col, "uf_index"), key_index(known, class_col, "especie_index")
+    sizes = known.agg(F.count_distinct(uf_col), F.count_distinct(class_col)).first()
+    place = F.array_compact(F.array("uf_index", F.col("especie_index") + sizes[0]))
+    everywhere = F.sequence(F.lit(0), F.lit(sum(sizes) - 1)) if sum(sizes) else F.array().cast("array<int>")
+    return df.join(ufs, uf_col, "left").join(classes, class_col, "left").withColumn(
+        "one_hot", F.transform(everywhere, lambda i: F.array_contains(place, i).cast("int")))
 
 
 def one_hot_columns(uf_vocab: Sequence[str], class_vocab: Sequence[str],

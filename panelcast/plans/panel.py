@@ -83,17 +83,15 @@ def sequence_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Indicator vectors of the series keys over their sorted vocabularies."""
     m = stored_master(spark, source_dir)
-    uv, cv = ft.vocabulary(m, "uf"), ft.vocabulary(m, "especie_normalizada")
-    return ft.one_hot(m.select(*KEYS, "data"), uv, cv)
+    return ft.one_hot(m.select(*KEYS, "data"), m).select(*KEYS, "data", "uf_index", "especie_index", "one_hot")
 
 
 def align_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation rows encoded with the training vocabularies."""
     m = stored_master(spark, source_dir)
     train = m.where(F.col("data") < F.lit(VALIDATION_START))
-    uv, cv = ft.vocabulary(train, "uf"), ft.vocabulary(train, "especie_normalizada")
     val = m.where(F.col("data") >= F.lit(VALIDATION_START)).select(*KEYS, "data")
-    return ft.one_hot(val, uv, cv).select(*KEYS, "data", "one_hot")
+    return ft.one_hot(val, train).select(*KEYS, "data", "one_hot")
 
 
 def _scaler(spark: SparkSession, source_dir: str):
