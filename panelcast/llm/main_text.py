@@ -5,7 +5,8 @@ tree of its block elements, in which runs of like siblings count once.  The
 host's commonest tree is its reference, and every other tree of the host is
 aligned with it by simple tree matching.  A text that recurs in its slot on enough
 pages of the host is template; all other text is the content, except in elements
-that by their tag or name surround an article.
+that by their tag or name surround an article.  Text that the page itself marks as its
+article is content even where it recurs, as headings do.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +30,12 @@ from panelcast.session import ship_package
 #: these limits, and this share of a large host's, where a few may be near copies.
 LEAST_PAGES, ENOUGH_PAGES, ENOUGH_SHARE = 3, 8, 0.05
 LINKED_SHARE = 0.5
+#: Levels of the tree from which on plain wrappers, and all elements, belong to the one around them.
+DEEP, DEEPEST = 150, 300
 MOST = 0.8  # part of a page's varying text that no name sets aside
 
+STATS = ("length", "linked", "all_length", "all_linked")
+
 #: Elements that flow inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data dfn em font i kbd mark q s samp small span strike strong "
@@ -54,7 +60,7 @@ ASIDE_NAMES = frozenset(
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -84,7 +90,9 @@ def _shape(node: Node) -> list:
 def read_page(source: str) -> tuple[list, list[tuple[int, str, int]]]:
     """The page's tree and its text blocks: node number, text, characters in links."""
     root = Node("")
-    stack, blocks, run, linked, links = [(root, "")], [], [], 0, 0
+    stack, blocks, run, linked, links = [(root, "", 0)], [], [], 0, 0
+
+    unclosed: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal run, linked
@@ -94,9 +102,11 @@ def read_page(source: str) -> tuple[list, list[tuple[int, str, int]]]:
         run, linked = [], 0
 
     def close(tag: str) -> None:
-        if any(name == tag for _, name in stack[1:]):
-            while stack.pop()[1] != tag:
-                pass
+        while unclosed[tag]:
+            closed = stack.pop()[1]
+            unclosed[closed] -= 1
+            if closed == tag:
+                break
 
     at = 0
     for token in _TOKEN.finditer(source):
@@ -104,7 +114,7 @@ def read_page(source: str) -> tuple[list, list[tuple[int, str, int]]]:
         run.append(text)
         linked += len(text) if links else 0
         at = token.end()
-        end, tag = token[2] or token[5], (token[3] or token[6] or "").lower()
+        end, tag = token[2], (token[3] or "").lower()
         if not tag:
             continue
         if tag == "a":
@@ -124,10 +134,15 @@ def read_page(source: str) -> tuple[list, list[tuple[int, str, int]]]:
             continue
         given = " ".join("".join(m) for m in _NAMES.findall(token[4] or "")).lower().split()
         names = sorted({re.sub("[^a-z]+", "-", n).strip("-") for n in given} - {""})
-        name, siblings = " ".join([tag, *names]), stack[-1][0].children
+        unclosed[tag] += 1
+        around, _, depth = stack[-1]
+        if depth >= (DEEP if tag in ("div", "span", "section") and not names else DEEPEST):
+            stack.append((around, tag, depth))
+            continue
+        name, siblings = " ".join([tag, *names]), around.children
         if not siblings or siblings[-1].name != name:
             siblings.append(Node(name))
-        stack.append((siblings[-1], tag))
+        stack.append((siblings[-1], tag, depth + 1))
     run.append(source[at:])
     flush()
     _number(root)
@@ -187,15 +202,34 @@ def slots_of(shape: str, reference: str) -> list[str]:
     return slots
 
 
-def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, float]]) -> list[int]:
-    """Numbers of the nodes whose text is main text: all that vary and are not aside.
+def marked_nodes(tree: Node) -> set[int]:
+    """Nodes in ``article`` elements, or in ``main`` if the page has no article."""
+
+    def inside(tag: str) -> set[int]:
+        found, waiting = set(), [(tree, False)]
+        while waiting:
+            node, within = waiting.pop()
+            within = within or node.name.split(" ")[0] == tag
+            if within:
+                found.add(node.number)
+            waiting += [(child, within) for child in node.children]
+        return found
+
+    return inside("article") or inside("main")
+
+
+def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, ...]]) -> dict[int, bool]:
+    """Numbers of the nodes whose text is main text: all that vary or are marked
+    as article, and are not aside; and whether each is marked.
 
-    ``stats`` has for each slot its characters per page, without template, and
-    those of them in links.  A name, or being a form, sets an element
-    aside only if the main text can be elsewhere: not if it holds every ``main``
-    (or, without one, every ``article``) of the page or most of its varying text.
+    ``stats`` has for each slot its characters per page and those of them in
+    links, both without template, then both with it.  A name, or being a form,
+    sets an element aside only if the main text can be elsewhere: not if it
+    holds every ``main`` (or, without one, every ``article``) of the page or most
+    of its varying text.
     """
     tree = tree_from(json.loads(shape))
+    marked = marked_nodes(tree)
     weight: dict[int, float] = {}
     held: dict[int, tuple[float, int, int]] = {}  # varying text, main and article elements in a node
 
@@ -203,7 +237,8 @@ def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, fl
         tag = node.name.split(" ")[0]
         if tag in ASIDE and tag != "form":
             return 0.0, 0, 0
-        length, in_links = stats.get(slots[node.number], (0.0, 0.0))
+        counts = stats.get(slots[node.number], (0.0,) * 4)
+        length, in_links = counts[2:] if node.number in marked else counts[:2]
         own = weight[node.number] = 0.0 if in_links > LINKED_SHARE * length else length
         parts = [(own, 0, 0), *map(weigh, node.children)]
         text, mains, articles = (sum(column) for column in zip(*parts, strict=True))
@@ -214,8 +249,8 @@ def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, fl
 
     def central(node: Node) -> bool:
         text, mains, articles = held[node.number]
-        marked = mains == all_mains if all_mains else articles == all_articles > 0
-        return marked or text > MOST * whole
+        holds_all = mains == all_mains if all_mains else articles == all_articles > 0
+        return holds_all or text > MOST * whole
 
     found: list[int] = []
 
@@ -231,7 +266,7 @@ def content_nodes(shape: str, slots: list[str], stats: dict[str, tuple[float, fl
             gather(child, inside or tag in ("article", "main"))
 
     gather(tree, False)
-    return found
+    return {n: n in marked for n in found}
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -280,7 +315,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         for batch in batches:
             batch["slots"] = [slots_of(s, r) for s, r in zip(batch["shape"], batch.pop("reference"), strict=True)]
             batch["inner"] = [
-                content_nodes(shape, slots, dict.fromkeys(slots, (1.0, 0.0)))
+                list(content_nodes(shape, slots, dict.fromkeys(slots, (1.0, 0.0, 1.0, 0.0))))
                 for shape, slots in zip(batch["shape"], batch["slots"], strict=True)
             ]
             yield batch
@@ -306,6 +341,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         .agg(
             F.sum(F.when(varies, F.col("n")).otherwise(0)).alias("length"),
             F.sum(F.when(varies, F.col("linked")).otherwise(0)).alias("linked"),
+            F.sum("n").alias("all_length"),
+            F.sum("linked").alias("all_linked"),
             F.collect_list(F.when(~varies, F.col("hash"))).alias("template"),
         )
     )
@@ -314,16 +351,18 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         .groupBy("host", "slot")
         .agg(F.sum("pages").alias("pages"))
     )
-    stat = F.struct("slot", "template", *((F.col(c) / F.col("pages")).alias(c) for c in ("length", "linked")))
+    stat = F.struct("slot", "template", *((F.col(c) / F.col("pages")).alias(c) for c in STATS))
     wrappers = per_slot.join(slot_pages, ["host", "slot"]).groupBy("host").agg(F.collect_list(stat).alias("stats"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content = []
             for shape, slots, stats in zip(batch["shape"], batch.pop("slots"), batch.pop("stats"), strict=True):
-                nodes = content_nodes(shape, list(slots), {s["slot"]: (s["length"], s["linked"]) for s in stats})
+                nodes = content_nodes(shape, list(slots), {s["slot"]: tuple(s[c] for c in STATS) for s in stats})
                 template = {s["slot"]: s["template"] for s in stats}
-                content.append([{"node": n, "template": list(template[slots[n]])} for n in nodes])
+                content.append(
+                    [{"node": n, "template": [] if marked else list(template[slots[n]])} for n, marked in nodes.items()]
+                )
             batch["content"] = content
             yield batch
 

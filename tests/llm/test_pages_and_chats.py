@@ -97,3 +97,19 @@ def test_only_longest_snapshots_stay(spark):
     found = {r.conv_id: r for r in maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, position int")).collect()}
     assert {k: (r.n_turns, r.copies) for k, r in found.items()} == {5: (3, 2), 8: (1, 1), 9: (1, 1)}
     assert found[5].rendered.count("<|im_end|>") == 3
+
+
+def test_main_text_keeps_headings_that_articles_share(spark):
+    """Made-up pages: fixed headings in articles, or in the main element, beside a fixed notice."""
+    inner = "<h2>Introduction</h2><p>Text {0}</p><h2>Conclusion</h2><p>More {0}</p>"
+    bodies = [f"<main><article>{inner}</article><div><p>Terms apply.</p></div></main>", f"<main>{inner}</main><div><p>Terms apply.</p></div>"]
+    pages = [(f"https://h{k}.example/", body.format(i)) for k, body in enumerate(bodies) for i in range(9)]
+    assert main_texts(spark, pages) == [f"Introduction Text {i} Conclusion More {i}" for _ in bodies for i in range(9)]
+
+
+def test_main_text_of_deep_pages_and_stray_quotes(spark):
+    """Made-up pages: thousands of nested elements, and apostrophes that open no value."""
+    deep = "<div>" * 5000 + "<article><p>Far {0}</p><p>down</p></article>" + "</div>" * 5000
+    stray = "<article title=it's data-x = '>'><p>It's text {0}</p><p class=\"a>b\">Don't stop</p></article>"
+    pages = [(f"https://h{k}.example/", body.format(i)) for k, body in enumerate((deep, stray)) for i in range(4)]
+    assert main_texts(spark, pages) == [f"Far {i} down" for i in range(4)] + [f"It's text {i} Don't stop" for i in range(4)]
