@@ -42,7 +42,7 @@ def peak_month(forecast: DataFrame, keys: Sequence[str] = KEYS,
 
 
 def _pct(new: Column, base: Column) -> Column:
-    return F.when(base != 0, F.round(F.lit(100.0) * (new - base) / base, 1))
+    return F.when(base != 0, F.lit(100.0) * (new - base) / base)
 
 
 def _direction(pct: Column) -> Column:
@@ -55,7 +55,8 @@ def dashboard_kpis(master: DataFrame, forecast: DataFrame, keys: Sequence[str] =
     actual and its change from the previous one, and the peak forecast month.
 
     Percentages are rounded half-up to one decimal and are null when their
-    base is 0; a direction is null when its percentage is.
+    base is 0; a direction is null when its percentage is, and otherwise that
+    of the change before rounding.
     """
     w = Window.partitionBy(*keys).orderBy(time_col)
     hist = master.select(*keys, time_col, F.col(target).alias("_y"),
@@ -74,10 +75,10 @@ def dashboard_kpis(master: DataFrame, forecast: DataFrame, keys: Sequence[str] =
     return out.select(
         *keys,
         "final_forecast",
-        growth.alias("growth_pct"),
+        F.round(growth, 1).alias("growth_pct"),
         _direction(growth).alias("growth_direction"),
         "latest_actual",
-        recent.alias("recent_change_pct"),
+        F.round(recent, 1).alias("recent_change_pct"),
         _direction(recent).alias("recent_direction"),
         "peak_month",
     )

@@ -200,15 +200,15 @@ pk AS (SELECT uf, especie_normalizada, data AS peak_month FROM (
   FROM fc WHERE q50 IS NOT NULL) WHERE rn = 1),
 k AS (
   SELECT h.uf, h.especie_normalizada, f.final_forecast,
-    CASE WHEN h.first_actual <> 0 THEN round(100 * (f.final_forecast - h.first_actual) / h.first_actual, 1) END AS growth_pct,
+    CASE WHEN h.first_actual <> 0 THEN 100 * (f.final_forecast - h.first_actual) / h.first_actual END AS growth,
     h.latest_actual,
-    CASE WHEN h.prev <> 0 THEN round(100 * (h.latest_actual - h.prev) / h.prev, 1) END AS recent_change_pct,
+    CASE WHEN h.prev <> 0 THEN 100 * (h.latest_actual - h.prev) / h.prev END AS recent,
     pk.peak_month
   FROM h LEFT JOIN f USING (uf, especie_normalizada) LEFT JOIN pk USING (uf, especie_normalizada)
 )
-SELECT uf, especie_normalizada, final_forecast, growth_pct,
-  CASE WHEN growth_pct > 0 THEN 'up' WHEN growth_pct < 0 THEN 'down' WHEN growth_pct = 0 THEN 'flat' END AS growth_direction,
-  latest_actual, recent_change_pct,
-  CASE WHEN recent_change_pct > 0 THEN 'up' WHEN recent_change_pct < 0 THEN 'down' WHEN recent_change_pct = 0 THEN 'flat' END AS recent_direction,
+SELECT uf, especie_normalizada, final_forecast, round(growth, 1) AS growth_pct,
+  CASE WHEN growth > 0 THEN 'up' WHEN growth < 0 THEN 'down' WHEN growth = 0 THEN 'flat' END AS growth_direction,
+  latest_actual, round(recent, 1) AS recent_change_pct,
+  CASE WHEN recent > 0 THEN 'up' WHEN recent < 0 THEN 'down' WHEN recent = 0 THEN 'flat' END AS recent_direction,
   peak_month
 FROM k""")

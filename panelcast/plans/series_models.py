@@ -88,13 +88,19 @@ TRIALS_DDL = ("uf string, especie_normalizada string, trial_id int, rmse double,
 
 
 def tune_series(features: DataFrame, cutoff: dt.date = VALIDATION_START,
-                space: SearchSpace = SearchSpace(), fit_seed: int = 42) -> DataFrame:
+                space: SearchSpace = SearchSpace(), fit_seed: int = 42,
+                parts: int | None = None) -> DataFrame:
     """All trials of every series with training and validation rows.
 
     Each trial fits on rows before ``cutoff`` and early-stops on the rest;
     its rmse is the best validation RMSE and best_round the tree count there.
+    Trials don't depend on each other, so a series' trials are dealt to
+    ``parts`` groups: by default just enough to give every task slot two.
     """
     trials = trial_table(space)
+    if parts is None:
+        slots = features.sparkSession.sparkContext.defaultParallelism
+        parts = min(len(trials), -(-2 * slots // max(1, features.select(*KEYS).distinct().count())))
     es = space.early_stopping_rounds
     cut = pd.Timestamp(cutoff)
 
@@ -107,8 +113,9 @@ def tune_series(features: DataFrame, cutoff: dt.date = VALIDATION_START,
         X, y = tr[SERIES_FEATURES].to_numpy(float), tr["quantidade_cabecas"].to_numpy(float)
         Xv, yv = va[SERIES_FEATURES].to_numpy(float), va["quantidade_cabecas"].to_numpy(float)
         rows = []
-        results = bst.tune_many(X, y, Xv, yv, trials, seed=fit_seed, early_stopping_rounds=es)
-        for t, (rmse, best_round) in zip(trials, results):
+        own = trials[int(pdf["part"].iloc[0])::parts]
+        results = bst.tune_many(X, y, Xv, yv, own, seed=fit_seed, early_stopping_rounds=es)
+        for t, (rmse, best_round) in zip(own, results):
             rows.append({"uf": pdf["uf"].iloc[0],
                          "especie_normalizada": pdf["especie_normalizada"].iloc[0],
                          "trial_id": t["trial_id"], "rmse": rmse, "best_round": best_round,
@@ -116,7 +123,8 @@ def tune_series(features: DataFrame, cutoff: dt.date = VALIDATION_START,
         return pd.DataFrame(rows, columns=TRIALS_DDL_COLS)
 
     cols = KEYS + ["data", "quantidade_cabecas"] + [c for c in SERIES_FEATURES]
-    return spread_by(features.select(*cols), *KEYS).groupBy(*KEYS).applyInPandas(run, TRIALS_DDL)
+    dealt = features.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return spread_by(dealt, *KEYS, "part").groupBy(*KEYS, "part").applyInPandas(run, TRIALS_DDL)
 
 
 TRIALS_DDL_COLS = [c.strip().split(" ")[0] for c in TRIALS_DDL.split(",")]

@@ -255,3 +255,18 @@ def test_exogenous_orders(spark):
     assert ind.upsample_years(pivot, ["bovinos"], True, last_month=1).count() == 25
     default = ind.exogenous_table(pivot, latest)
     assert default.count() == 24
+
+
+def test_indicator_direction_of_a_change_that_rounds_to_nothing(spark):
+    """A rise of 0.03% and a fall of 0.03% keep their directions."""
+    import datetime
+
+    from panelcast.operators.kpis import dashboard_kpis
+
+    months = [datetime.date(2024, m, 1) for m in (1, 2, 3)]
+    actual = [(m, uf, "AVES", v) for uf, values in (("PR", (10000.0, 10003.0)), ("SC", (10000.0, 9997.0))) for m, v in zip(months, values)]
+    master = spark.createDataFrame(actual, "data date, uf string, especie_normalizada string, quantidade_cabecas double")
+    forecast = spark.createDataFrame([(months[2], uf, "AVES", 10000.0) for uf in ("PR", "SC")], "data date, uf string, especie_normalizada string, q50 double")
+    found = {r.uf: r for r in dashboard_kpis(master, forecast).collect()}
+    assert [(found[u].recent_change_pct, found[u].recent_direction, found[u].growth_direction) for u in ("PR", "SC")] == [
+        (0.0, "up", "flat"), (0.0, "down", "flat")]

@@ -63,6 +63,13 @@ def test_tuning_repeats_under_one_seed(spark):
     assert [r["uf"] for r in a] == ["AA", "BB", "CC"]
 
 
+def test_trials_of_a_series_run_apart_with_the_same_results(spark):
+    space = SearchSpace(n_trials=5, n_estimators=(10, 20))
+    feats = ft.feature_table(_panel(spark)).where("uf = 'AA'")
+    together, apart = (tune_series(feats, dt.date(2021, 1, 1), space, parts=n).orderBy("trial_id").collect() for n in (1, 3))
+    assert together == apart and len(apart) == 5
+
+
 def test_band_widens_to_what_held_out_rows_call_for(spark):
     """Models fitted to noise follow it closely, so their raw band is too narrow."""
     rng = np.random.default_rng(3)
