@@ -40,7 +40,7 @@ _CLASSES[5, 128:] = 1
 STATISTICS = (
     "log_bytes", "upper", "digits", "marks", "signs", "line_ends", "other_letters", "log_words",
     "word_bytes", "distinct_words", "top_word", "same_as_before", "distinct_shingles",
-)
+)
 
 
 def text_statistics(column: pa.Array) -> np.ndarray:

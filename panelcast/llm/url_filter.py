@@ -22,7 +22,7 @@ from panelcast.session import ship_package
 SEED_WORDS = (
     "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "payday",
     "pharma", "pill", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "viagra", "warez", "xxx",
-)
+)
 #: Least chance of a seed word, and chance of an unknown word before its length
 #: counts.  Both are shares, so that names split alike in tables of any size.
 WORD_SHARE = 0.002

@@ -45,7 +45,7 @@ def test_main_text_under_names_that_mention_asides(spark):
     wrappers = [
         "<div class=with-sidebar>%s</div>", "<div id=no-ads>%s</div>", "<article class=comments-open>%s</article>",
         "<div class=sidebar><main>%s</main></div>", "<div class=widget>%s</div>", "<form>%s</form>",
-    ]
+    ]
     pages = [(f"https://h{k}.example/", (w % body + aside).format(i)) for k, w in enumerate(wrappers) for i in range(9)]
     assert main_texts(spark, pages) == [f"Head {i} " + "long " * 20 + str(i) for _ in wrappers for i in range(9)]
 
@@ -70,7 +70,7 @@ def test_url_verdicts(spark):
     urls = [
         "https://casino-win.example.org/de/1", "http://WWW.casinowin.example.org/a?b", "https://garden.example.org/de/1",
         "http://x.net", "http://x.net/", "https://a.b.example.net/en/2", "notaurl", None,
-    ]
+    ]
     rules = (("net", "/", "block"), ("example.net", "/en/", "allow"))
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: r for r in judge_urls(rows, rules).collect()}

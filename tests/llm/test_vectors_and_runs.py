@@ -30,7 +30,7 @@ def test_clusters_match_exhaustive_search(spark, spread):
     vectors[0, 0] = 1e6  # far out, so that one cell spans most of the range
     rows = [(i, [float(x) for x in v], 1, 2) for i, v in enumerate(vectors)]
     odd = [(900, None, 0, 0), (901, [1.0] * 7, 0, 0), (902, [float("nan")] * 8, 0, 0),
-           (903, [float("inf")] + [0.0] * 7, 0, 0), (904, [None] + [0.0] * 7, 0, 0)]
+           (903, [float("inf")] + [0.0] * 7, 0, 0), (904, [None] + [0.0] * 7, 0, 0)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, cluster int, point int")
     found = {r.vec_id: r for r in cluster_vectors(table.repartition(5), 6, 3, 8).collect()}
     nearest, distance, centroids = exhaustive_clusters(range(300), np.floor(vectors * 64).astype(np.int64), 6, 3)
@@ -101,7 +101,7 @@ def test_texts_collapse_to_one_turn_of_each_run(spark):
         assert tuple(digests[i]) == (
             i, len(runs), start, length, period, 1000 * length // period if runs else None,
             hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(collapsed.encode()).hexdigest(),
-        )
+        )
 
 
 def test_no_runs_in_an_empty_table(spark):
