@@ -1,15 +1,16 @@
-"""Fingerprints that tell how much two versions of a text share.
-
-A text is cut into short passages, and their digests go into invertible Bloom
-lookup sketches: every digest is added to three cells, each with a count, the
-xor of its digests and the xor of their checks.  Subtracting the cells of two
-versions cancels what they share.  Peeling then reads the differing digests from
-cells that hold a single one, and takes each out of its other cells.  If a sketch
-holds too many to peel, a larger one is tried.
-
-Digests are dealt into parts by hash, one small sketch a part, so long texts cost
-in proportion to their length.  Everything is DataFrame expressions; no Python
-runs on the executors.
+"""Fingerprints that tell how much two versions of a text share, and where they differ.
+
+A text is cut into short passages, and their digests go into an invertible Bloom
+lookup sketch: every digest is added to three cells, each with a count, the xor of
+its digests and the xor of their checks.  That sketch is the text's fingerprint.
+Subtracting the fingerprints of two versions cancels what they share.  Peeling then
+reads the differing digests from cells that hold a single one, and takes each out of
+its other cells.
+
+Texts that differ in more passages than a fingerprint can give back are compared
+again by larger sketches: digests are dealt into parts by hash, one small sketch a
+part, so long texts cost in proportion to their length.  Everything is DataFrame
+expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -21,14 +22,24 @@ from pyspark.sql import functions as F
 
 #: A passage: some characters of a line, then on to a sentence's end, within limits.
 PASSAGE = r"[^\n]{1,80}[^.!?\n]{0,60}[.!?\n]*|\n+"
+#: A text's start is cut finer, so that short texts have several passages, too:
+#: first character, number of characters and pattern.
+ZONES = ((1, 32, r"[\s\S]{1,8}"), (33, 96, r"[\s\S]{1,32}"), (129, (1 << 31) - 1, PASSAGE))
+FINGERPRINT_CELLS = 48
 PART_DIGESTS = 3
-CELLS = (12, 48, 192)  # sizes tried in turn; multiples of three
+CELLS = (12, 48, 192)  # sizes tried in turn in each part; multiples of three
 ROUNDS = 8
+_LENGTH = 255  # the bits of a digest that hold its passage's length
+
+
+def _digest(hashed: Column, length: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(~_LENGTH)).bitwiseOR(length)
 
 
 def passage_digests(text: Column) -> Column:
-    """Distinct digests of the passages of ``text``.  Where a passage occurs again,
-    its digest is that of the passage and the number of times it came before."""
+    """Distinct digests of the passages of ``text``.  The last byte is the passage's
+    length, at most 255.  Where a passage occurs again, its digest is that of the
+    passage and the number of times it came before."""
     steps = F.array(*(F.lit(1 << k) for k in reversed(range(30))))
 
     def numbered(ordered: Column) -> Column:
@@ -39,22 +50,31 @@ def passage_digests(text: Column) -> Column:
 
         def number(digest: Column, place: Column) -> Column:
             again = F.get(ordered, place - 1) == digest
-            return F.when(again, F.xxhash64(digest, place - first(digest))).otherwise(digest)
+            other = _digest(F.xxhash64(digest, place - first(digest)), digest.bitwiseAND(F.lit(_LENGTH)))
+            return F.when(again, other).otherwise(digest)
 
         return F.transform(ordered, number)
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p))
+    passages = F.concat(
+        *(F.regexp_extract_all(F.substring(text, start, size), F.lit(pattern), F.lit(0)) for start, size, pattern in ZONES)
+    )
+    found = F.transform(passages, lambda p: _digest(F.xxhash64(p), F.least(F.length(p), F.lit(_LENGTH)).cast("long")))
     return _bound(F.array_sort(found), numbered)
 
 
+def passage_lengths(digests: Column) -> Column:
+    """Characters in the passages of ``digests``."""
+    return F.aggregate(digests, F.lit(0).cast("long"), lambda total, d: total + d.bitwiseAND(F.lit(_LENGTH)))
+
+
 def _check(key: Column) -> Column:
-    return F.xxhash64(key, F.lit(99))
+    return F.hash(key, F.lit(99))
 
 
 def _layout(cells: int) -> Column:
     """Where each cell stands: the digest bits that its third goes by, and its place there."""
     third = cells // 3
-    return F.expr("array(" + ", ".join(f"struct({16 * (c // third)} AS shift, {c % third}L AS place)" for c in range(cells)) + ")")
+    return F.expr("array(" + ", ".join(f"struct({16 * (c // third + 1)} AS shift, {c % third}L AS place)" for c in range(cells)) + ")")
 
 
 def _in_cell(key: Column, cell: Column, cells: int) -> Column:
@@ -80,7 +100,7 @@ def sketch(digests: Column, cells: int) -> Column:
         _layout(cells),
         lambda at: F.aggregate(
             F.filter(digests, lambda d: _in_cell(d, at, cells)),
-            _cell(at, F.lit(0), nothing, nothing),
+            _cell(at, F.lit(0), nothing, F.lit(0)),
             lambda cell, d: _add(cell, d, F.lit(1)),
         ),
     )
@@ -105,7 +125,8 @@ def _all_of(items: Column) -> Column:
 
 
 def peel(difference: Column, cells: int) -> Column:
-    """Number of digests recovered from a difference; null if some remain.
+    """Digests recovered from a difference, as ``key`` and ``n`` (1: only the first
+    set has it, -1: only the second); null if some remain.
 
     Mostly every digest stands alone in one of its cells, so that the first look
     finds them all; their xor then equals that of a whole third of the cells.
@@ -119,19 +140,20 @@ def peel(difference: Column, cells: int) -> Column:
                     F.filter(keys, lambda k: _in_cell(k["key"], c, cells)), c, lambda cell, k: _add(cell, k["key"], -k["n"])
                 ),
             )
-            return F.struct(left.alias("cells"), (state["n"] + F.size(keys)).alias("n"))
+            more = F.struct(left.alias("cells"), F.concat(state["found"], keys).alias("found"))
+            return F.when(F.size(keys) > 0, more).otherwise(state)
 
         return F.when(F.exists(state["cells"], lambda c: c["n"] != 0), _bound(_single(state["cells"]), without)).otherwise(state)
 
     def result(state: Column) -> Column:
         rest = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.when(~rest, state["n"])
+        return F.when(~rest, state["found"])
 
     def settle(diff: Column) -> Column:
-        start = F.struct(diff.alias("cells"), F.lit(0).alias("n"))
+        start = F.struct(diff.alias("cells"), F.expr("slice(array(struct(0L AS key, 0 AS n)), 1, 0)").alias("found"))
         rounds = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round, result)
         whole = _all_of(F.slice(diff, 1, cells // 3))
-        return _bound(_single(diff), lambda found: F.when(_all_of(found) == whole, F.size(found)).otherwise(rounds))
+        return _bound(_single(diff), lambda found: F.when(_all_of(found) == whole, found).otherwise(rounds))
 
     return _bound(difference, settle)
 
@@ -142,34 +164,54 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def differing(a: Column, b: Column) -> Column:
-    """How many digests only one of the sets ``a`` and ``b`` has, by sketches of
+    """The digests that only one of the sets ``a`` and ``b`` has, by sketches of
     growing size; sets that no size settles are compared directly."""
 
+    def only(x: Column, y: Column, n: int) -> Column:
+        return F.transform(F.array_except(x, y), lambda d: F.struct(d.alias("key"), F.lit(n).alias("n")))
+
     def attempt(sizes: tuple[int, ...]) -> Column:
         if not sizes:
-            return F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+            return F.concat(only(a, b, 1), only(b, a, -1))
         peeled = peel(subtract(sketch(a, sizes[0]), sketch(b, sizes[0])), sizes[0])
-        return _bound(peeled, lambda n: F.when(n.isNotNull(), n).otherwise(attempt(sizes[1:])))
+        return _bound(peeled, lambda found: F.when(found.isNotNull(), found).otherwise(attempt(sizes[1:])))
 
     return attempt(CELLS)
 
 
-def fingerprint(text: Column, digests: Column) -> Column:
-    """Number of digests, the xor of all of them and of their checks (the one cell
-    that every sketch folds into), and a hash of the text, which tells order."""
-    total = F.aggregate(
-        digests,
-        F.expr("struct(0 AS n, 0L AS key, 0L AS check)"),
-        lambda cell, d: F.struct(
-            (cell["n"] + 1).alias("n"),
-            cell["key"].bitwiseXOR(d).alias("key"),
-            cell["check"].bitwiseXOR(_check(d)).alias("check"),
-        ),
-    )
-    return _bound(
-        total,
-        lambda t: F.concat_ws("-", t["n"].cast("string"), *(F.lower(F.hex(v)) for v in (t["key"], t["check"], F.xxhash64(text)))),
-    )
+def fingerprint(text: Column, cells: Column) -> Column:
+    """A text's sketch as Base64, each cell as count (4 bytes), digests (8) and checks
+    (4), then a hash of the text, which tells the order of its passages."""
+
+    def digits(value: Column, n: int) -> Column:
+        return F.right(F.lpad(F.hex(value.cast("long")), 16, "0"), F.lit(n))
+
+    packed = F.transform(cells, lambda c: F.concat(digits(c["n"], 8), digits(c["key"], 16), digits(c["check"], 8)))
+    return F.concat_ws("-", F.base64(F.unhex(F.array_join(packed, ""))), F.lower(F.hex(F.xxhash64(text))))
+
+
+def fingerprint_cells(printed: Column) -> Column:
+    """The sketch in a fingerprint."""
+
+    def unpack(digits: Column) -> Column:
+        def number(at: Column, start: int, n: int) -> Column:
+            return F.conv(F.substring(digits, at + start, F.lit(n)), 16, -10).cast("long")
+
+        def cell(layout: Column, i: Column) -> Column:
+            at = i * 32
+            # Casting a long to int keeps its low 32 bits, sign included.
+            check = F.shiftright(F.shiftleft(number(at, 25, 8), 32), 32)
+            return _cell(layout, number(at, 1, 8), number(at, 9, 16), check.cast("int"))
+
+        return F.transform(_layout(FINGERPRINT_CELLS), cell)
+
+    return _bound(F.hex(F.unbase64(F.substring_index(printed, "-", 1))), unpack)
+
+
+def fingerprint_difference(a: Column, b: Column) -> Column:
+    """The passage digests in which the texts of two fingerprints differ, as in
+    ``peel``; null if they are too many for fingerprints to tell."""
+    return peel(subtract(fingerprint_cells(a), fingerprint_cells(b)), FINGERPRINT_CELLS)
 
 
 def with_next(docs: DataFrame, ranges: int) -> DataFrame:
@@ -210,10 +252,11 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The edit replaces the last third of a text's characters by the first ones of
     the next document in descending id order.  Columns: ``doc_id``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
-    and ``near_next``: passages shared with the edited and the next text, as a
-    part of those either has.  Null texts are empty; two empty texts are alike
-    (1).  Rows with a null id are left out; those that repeat an id follow each
-    other.  Other columns are ignored.
+    and ``near_next``: characters in passages shared with the edited and the next
+    text, as a part of those in passages that either has; ``removed`` and ``added``:
+    digests of the passages that only the text or only its edited version has.
+    Null texts are empty; two empty texts are alike (1).  Rows with a null id are
+    left out; those that repeat an id follow each other.  Other columns are ignored.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(
@@ -222,6 +265,11 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), "place")
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
+
+    def by_fingerprint(other: str) -> Column:
+        settled = peel(subtract(F.col("own_cells"), sketch(F.col(other), FINGERPRINT_CELLS)), FINGERPRINT_CELLS)
+        return F.when(F.abs(F.size("own") - F.size(other)) <= FINGERPRINT_CELLS, settled)
+
     read = (
         with_next(texts, ranges)
         .withColumn("own", passage_digests(F.col("text")))
@@ -229,33 +277,41 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .where("guest = 0")
         .withColumn("edited", edited)
         .withColumn("changed", passage_digests(F.col("edited")))
+        .withColumn("own_cells", sketch(F.col("own"), FINGERPRINT_CELLS))
+        .withColumn("found0", by_fingerprint("changed"))
+        .withColumn("found1", by_fingerprint("next"))
     )
     about = F.struct(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text"), F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited"), F.col("changed")).alias("edited_fingerprint"),
-        *(F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")),
+        fingerprint(F.col("text"), F.col("own_cells")).alias("fingerprint"),
+        fingerprint(F.col("edited"), sketch(F.col("changed"), FINGERPRINT_CELLS)).alias("edited_fingerprint"),
+        *(passage_lengths(F.col(c)).alias(f"in_{c}") for c in ("own", "changed", "next")),
+        "found0",
+        "found1",
     )
 
     def row(pair: int, part: Column, left: bool, digest: Column) -> Column:
         values = {"pair": F.lit(pair), "part": part.cast("int"), "left": F.lit(left), "digest": digest}
         return F.struct(*(v.alias(k) for k, v in values.items()))
 
+    nothing = F.lit(None)
+    head = F.array(row(-1, nothing, True, nothing.cast("long")))
+
     def rows(pair: int, other: str) -> Column:
+        """What larger sketches need, if the fingerprints did not settle the pair."""
         parts = F.ceil((F.size("own") + F.size(other)) / PART_DIGESTS).cast("int")
 
         def part(digest: Column) -> Column:
             return F.pmod(F.xxhash64(digest, F.lit(7)), parts)
 
-        return F.concat(
+        dealt = F.concat(
             F.transform("own", lambda d: row(pair, part(d), True, d)),
             F.transform(other, lambda d: row(pair, part(d), False, d)),
         )
+        return F.when(F.col(f"found{pair}").isNull(), dealt).otherwise(F.slice(head, 1, 0))
 
-    nothing = F.lit(None)
-    head = F.array(row(-1, nothing, True, nothing.cast("long")))
     dealt = read.select(
         "range", "place", about.alias("about"), F.concat(head, rows(0, "changed"), rows(1, "next")).alias("rows")
     ).select("range", "place", "about", F.explode_outer("rows").alias("r"))
@@ -267,19 +323,29 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.collect_list(F.when(~F.col("left"), F.col("digest"))).alias("b"),
             F.first("about", ignorenulls=True).alias("about"),
         )
-        .select("range", "place", "pair", "about", F.when(F.col("pair") >= 0, differing(F.col("a"), F.col("b"))).alias("n"))
+        .select("range", "place", "pair", "about", F.when(F.col("pair") >= 0, differing(F.col("a"), F.col("b"))).alias("found"))
     )
-    whole = parts.groupBy("range", "place").agg(
-        F.first("about", ignorenulls=True).alias("about"),
-        *(F.coalesce(F.sum(F.when(F.col("pair") == k, F.col("n"))), F.lit(0)).alias(f"d{k}") for k in (0, 1)),
+    whole = (
+        parts.groupBy("range", "place")
+        .agg(
+            F.first("about", ignorenulls=True).alias("about"),
+            *(F.flatten(F.collect_list(F.when(F.col("pair") == k, F.col("found")))).alias(f"larger{k}") for k in (0, 1)),
+        )
+        .select("about", *(F.coalesce(f"about.found{k}", f"larger{k}").alias(f"found{k}") for k in (0, 1)))
     )
 
-    def likeness(other: str, different: str) -> Column:
-        total = F.col("about.n_own") + F.col(f"about.n_{other}")
-        return F.when(total == 0, 1.0).otherwise((total - F.col(different)) / (total + F.col(different)))
+    def likeness(other: str, found: str) -> Column:
+        total = F.col("about.in_own") + F.col(f"about.in_{other}")
+        different = passage_lengths(F.col(found)["key"])
+        return _bound(different, lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
+
+    def side(n: int) -> Column:
+        return F.array_sort(F.transform(F.filter("found0", lambda f: f["n"] == n), lambda f: f["key"]))
 
     return whole.select(
         *(f"about.{c}" for c in ("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint")),
-        likeness("changed", "d0").alias("near_edited"),
-        likeness("next", "d1").alias("near_next"),
+        likeness("changed", "found0").alias("near_edited"),
+        likeness("next", "found1").alias("near_next"),
+        side(1).alias("removed"),
+        side(-1).alias("added"),
     )

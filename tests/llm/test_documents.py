@@ -15,7 +15,7 @@ from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.ngram_model import score_texts, train_ngram_model
 from panelcast.llm.quality_trees import score_quality, train_quality_model
-from panelcast.llm.version_sketch import PASSAGE, compare_versions
+from panelcast.llm.version_sketch import ZONES, compare_versions, fingerprint_difference
 
 DDL = "doc_id long, text string, lang string, source string, doc string, node long, size long"
 
@@ -68,36 +68,58 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), root(i), root(i) == i) for i, s in enumerate(sets)}
 
 
-def test_versions_match_sets_of_passages(docs, texts):
-    found = {r.doc_id: r for r in compare_versions(docs).collect()}
-    texts = [t or "" for t in texts]
+def passages(text):
+    """Every passage of a text and how often it occurs."""
+    return Counter(p for start, size, pattern in ZONES for p in re.findall(pattern, text[start - 1 :][:size]))
+
+
+def likeness(a, b):
+    a, b = passages(a), passages(b)
+    shared, either = (sum(min(len(p), 255) * n for p, n in c.items()) for c in (a & b, a | b))
+    return shared / either if either else 1.0
+
 
-    def likeness(a, b):
-        a, b = set(re.findall(PASSAGE, a)), set(re.findall(PASSAGE, b))
-        return len(a & b) / len(a | b) if a | b else 1.0
+def edited_version(text, other):
+    third = len(text) // 3
+    return text[: len(text) - third] + other[:third]
 
+
+def test_versions_match_passages(docs, texts):
+    found = {r.doc_id: r for r in compare_versions(docs).collect()}
+    texts = [t or "" for t in texts]
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
-        third, other = len(text) // 3, texts[i - 1]
-        edited = text[: len(text) - third] + other[:third]
+        edited = edited_version(text, texts[i - 1])
         assert found[i].near_edited == pytest.approx(likeness(text, edited))
-        assert found[i].near_next == pytest.approx(likeness(text, other))
+        assert found[i].near_edited > 0 or len(text) < 12
+        assert found[i].near_next == pytest.approx(likeness(text, texts[i - 1]))
+        assert len(found[i].removed) == (passages(text) - passages(edited)).total()
+        assert len(found[i].added) == (passages(edited) - passages(text)).total()
     prints = {}
     for i, text in enumerate(texts):
         assert prints.setdefault(text, found[i].fingerprint) == found[i].fingerprint
     assert len(set(prints.values())) == len(prints)
 
 
+def test_stored_fingerprints_give_back_what_differs(docs):
+    """Subtracting two returned fingerprints recovers the differing passages, unless there are too many."""
+    versions = compare_versions(docs)
+    found = versions.withColumn("d", fingerprint_difference(F.col("fingerprint"), F.col("edited_fingerprint"))).collect()
+    for r in found:
+        if r.d is not None:
+            assert sorted(x.key for x in r.d if x.n == 1) == r.removed
+            assert sorted(x.key for x in r.d if x.n == -1) == r.added
+    settled = [r for r in found if r.d is not None]
+    assert len(settled) >= len(found) - 1 and any(r.removed and r.added for r in settled)
+
+
 def test_versions_count_repeated_passages(spark):
     """Made-up texts that repeat the same lines, up to a different number of times."""
     texts = ["The same line again.\n" * 10, "The same line again.\n" * 30, "One line.\nOther line.\n" * 25]
     found = {r.doc_id: r for r in compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     for i, text in enumerate(texts):
-        third, other = len(text) // 3, texts[i - 1]
-        own = Counter(re.findall(PASSAGE, text))
-        for near, version in ((found[i].near_edited, text[: len(text) - third] + other[:third]), (found[i].near_next, other)):
-            against = Counter(re.findall(PASSAGE, version))
-            assert near == pytest.approx((own & against).total() / (own | against).total())
+        assert found[i].near_edited == pytest.approx(likeness(text, edited_version(text, texts[i - 1])))
+        assert found[i].near_next == pytest.approx(likeness(text, texts[i - 1]))
 
 
 def test_mix_meets_targets(spark):
