@@ -2,7 +2,8 @@
 
 A document that should appear e times on average gets its whole copies for
 certain.  For the fraction left, documents are ranked by random odds divided by
-inclusion odds, and the first ones are taken until the group's words are used.
+inclusion odds, and the first ones are taken until the group's words are used.  Short documents have better odds
+than long ones, so that a source shows more of its variety within the same words.
 The ranking is a hash of the document's id, so reruns agree.
 """
 
@@ -16,6 +17,7 @@ from panelcast.llm.tables import keep, lookup
 SLICES = 4096
 PASSES = 3
 TOP_UPS = 2
+SHORT_WORDS = 100
 
 
 def word_count(text: Column) -> Column:
@@ -23,10 +25,27 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def shortness(size: Column) -> Column:
+    """From 1000 for an empty text down to 0; 500 at ``SHORT_WORDS`` words."""
+    return F.floor(1000 * SHORT_WORDS / (SHORT_WORDS + size))
+
+
+def expected_copies(size: Column, mean: Column, mean_shortness: Column) -> Column:
+    """Copies a document should have on average, if its source's words should have ``mean``.
+
+    Short documents have more and long ones fewer, all between the whole numbers
+    around ``mean``.  With the shortness of the source's average word in
+    ``mean_shortness``, the source as a whole keeps its ``mean``.
+    """
+    spread = F.least(mean - F.floor(mean), F.floor(mean) + 1 - mean)
+    return mean + spread * (shortness(size) - mean_shortness) / 1000
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...], share: float, most_copies: float
 ) -> DataFrame:
-    """Words each source should give: ``source``, ``source_size``, ``target``.
+    """Words each source should give: ``source``, ``source_size``, ``target``, and the
+    ``mean_shortness`` of its words.
 
     ``sizes`` has ``source`` and ``size``.  Sources in code-point order, null
     last, take the weights in turn and divide ``share`` times all words by
@@ -37,7 +56,10 @@ def source_targets(
     turns = F.array(*(F.lit(float(w)) for w in weights))
     sources = (
         sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(
+            F.sum("size").alias("source_size"),
+            F.coalesce(F.try_divide(F.sum(F.col("size") * shortness(F.col("size"))), F.sum("size")), F.lit(0.0)).alias("mean_shortness"),
+        )
         .withColumn("weight", F.get(turns, (F.row_number().over(by_name) - 1) % len(weights)))
         .withColumn("most", most_copies * F.col("source_size"))
     )
@@ -57,6 +79,7 @@ def source_targets(
             "source",
             "source_size",
             F.when(F.col("open"), F.col("final.level") * F.col("weight")).otherwise(F.col("most")).alias("target"),
+            "mean_shortness",
         )
     )
 
@@ -204,6 +227,7 @@ def mix_sources(
         "document-sizes",
     )
     targets = keep(source_targets(sizes, weights, share, most_copies), "source-targets")
+    mean = F.col("target") / F.col("source_size")
     named = lookup(targets.withColumnRenamed("source", "target_source"), 128)
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("target_source")), "left").select(
         "id",
@@ -211,7 +235,7 @@ def mix_sources(
         "size",
         "source_size",
         "target",
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("expected"),
+        F.when(F.col("source_size") > 0, expected_copies(F.col("size"), mean, F.col("mean_shortness"))).otherwise(0.0).alias("expected"),
     )
     return pareto_copies(rows).select(
         F.col("id").alias("doc_id"),

@@ -136,6 +136,17 @@ def test_mix_meets_targets(spark):
     assert mixed.where("taken > 2 * size OR size * copies <> taken").isEmpty()
 
 
+def test_mix_prefers_short_documents(spark):
+    """Half of one source's words: odds differ by length, and the target still holds."""
+    rows = [(i, "w " * (400 if i % 2 else 10), "a") for i in range(4000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).collect()
+    assert sum(r.taken for r in mixed) == pytest.approx(mixed[0].target, rel=0.001)
+    part = {size: sum(r.copies for r in mixed if r["size"] == size) / 2000 for size in (10, 400)}
+    # The average word's shortness is (10 * 909 + 400 * 200) / 410 = 217.
+    assert part[10] == pytest.approx(0.5 + 0.5 * (0.909 - 0.217), abs=0.04)
+    assert part[400] == pytest.approx(0.5 + 0.5 * (0.2 - 0.217), abs=0.04)
+
+
 def test_stages_treat_rows_with_repeated_or_missing_ids(spark):
     """Made-up texts, loaded twice, some without an id."""
     rng = random.Random(5)
