@@ -41,13 +41,14 @@ STEPS = 2.0**30  # to which residuals are rounded within the labels' span
 @dataclass
 class QuantileTrees:
     """Ensemble of one quantile, or of the mean (``alpha`` is None): complete
-    trees, their nodes in level order."""
+    trees, their nodes in level order.  ``gain`` is what each split gained."""
 
     alpha: float | None
     base: float
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
+    gain: np.ndarray
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         tree = np.arange(len(self.value))
@@ -58,6 +59,11 @@ class QuantileTrees:
             node = 2 * node + 1 + (x > self.threshold[tree, node])
         return self.base + self.value[tree, node - inner].sum(axis=1)
 
+    def importances(self, n_features: int) -> np.ndarray:
+        """Share of every feature in the gain of all splits; 0 without splits."""
+        total = np.bincount(self.feature.ravel(), self.gain.ravel(), n_features)
+        return total / (total.sum() or 1.0)
+
 
 @dataclass
 class Block:
@@ -141,8 +147,8 @@ def _add_tree(block: Block, trees, values) -> Block:
 
 
 def best_splits(counts: np.ndarray, alpha: float | None, starts: np.ndarray, min_rows: int,
-                min_gain: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per node the feature and last left-hand code with the largest gain."""
+                min_gain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the feature and last left-hand code with the largest gain, and that gain."""
     ends = np.append(starts[1:], counts.shape[2])
     feature_of = np.repeat(np.arange(len(starts)), ends - starts)
     running = np.concatenate([np.zeros_like(counts[:, :, :1]), counts.cumsum(axis=2)], axis=2)
@@ -158,8 +164,9 @@ def best_splits(counts: np.ndarray, alpha: float | None, starts: np.ndarray, min
     gain = score(left) + score(right) - score(whole)
     gain[(left[0] < min_rows) | (right[0] < min_rows)] = -np.inf
     code = gain.argmax(axis=1)
-    split = gain[np.arange(len(code)), code] > min_gain
-    return np.where(split, feature_of[code], 0), np.where(split, code, NO_SPLIT)
+    best = gain[np.arange(len(code)), code]
+    split = best > min_gain
+    return np.where(split, feature_of[code], 0), np.where(split, code, NO_SPLIT), np.where(split, best, 0.0)
 
 
 def leaf_quantiles(found, alphas: Sequence[float], leaves: int) -> np.ndarray:
@@ -231,19 +238,20 @@ class SpreadRows:
 
 
 def _boost(rows: HeldRows | SpreadRows, fit: Fit) -> list[tuple[np.ndarray, ...]]:
-    """Per quantile the features, thresholds and leaf values of all trees."""
+    """Per quantile the features, thresholds, leaf values and gains of all trees."""
     p, n_features = fit.params, len(fit.starts)
-    leaves, ensembles = 2**p.max_depth, [([], [], []) for _ in fit.alphas]
+    leaves, ensembles = 2**p.max_depth, [([], [], [], []) for _ in fit.alphas]
     weight = [1.0 if a is not None else fit.unit for a in fit.alphas]
     for t in range(p.n_estimators):
         rng = np.random.default_rng((p.seed, t))
         columns = np.sort(rng.permutation(n_features)[:max(1, round(p.colsample_bytree * n_features))])
-        trees = [[] for _ in fit.alphas]
+        trees, gains = [[] for _ in fit.alphas], [[] for _ in fit.alphas]
         for _ in range(p.max_depth):
             counts = rows.total(partial(_level_counts, trees=trees, columns=columns, tree=t, fit=fit), np.add)
             scaled = [np.stack([c[0], c[1] * w]) for c, w in zip(counts, weight)]
-            trees = [levels + [best_splits(c, a, fit.starts, p.min_child_weight, p.gamma)]
-                     for levels, c, a in zip(trees, scaled, fit.alphas)]
+            splits = [best_splits(c, a, fit.starts, p.min_child_weight, p.gamma) for c, a in zip(scaled, fit.alphas)]
+            trees = [levels + [(feature, code)] for levels, (feature, code, _) in zip(trees, splits)]
+            gains = [before + [gain] for before, (_, _, gain) in zip(gains, splits)]
         values = np.zeros((len(trees), leaves))
         if any(a is not None for a in fit.alphas):
             found = rows.total(partial(_leaf_residuals, trees=trees, tree=t, fit=fit), _merge)
@@ -254,11 +262,12 @@ def _boost(rows: HeldRows | SpreadRows, fit: Fit) -> list[tuple[np.ndarray, ...]
                 n, pull = counts[q].sum(axis=2)
                 values[q] = pull * fit.unit / (n + 1.0)
         values *= p.learning_rate
-        for (feature, threshold, value), levels, v in zip(ensembles, trees, values):
+        for (feature, threshold, value, gain), levels, v, g in zip(ensembles, trees, values, gains):
             code = np.concatenate([c for _, c in levels])
             feature.append(np.concatenate([f for f, _ in levels]))
             threshold.append(np.where(code == NO_SPLIT, np.inf, fit.limits[np.minimum(code, fit.n_codes - 1)]))
             value.append(v)
+            gain.append(np.concatenate(g))
         rows.add(trees, values)
     return [tuple(map(np.array, parts)) for parts in ensembles]
 
@@ -289,7 +298,7 @@ def fit_quantile_trees(data: DataFrame, names: Sequence[str], label: str, id_col
     if not n:
         inner = 2**params.max_depth - 1
         return [QuantileTrees(a, 0.0, np.empty((0, inner), np.int64), np.empty((0, inner)),
-                              np.empty((0, inner + 1))) for a in alphas]
+                              np.empty((0, inner + 1)), np.empty((0, inner))) for a in alphas]
     share = min(1.0, SAMPLE_ROWS / n)
     sample = rows.where(F.expr("pmod(xxhash64(_key), 1L << 40)") <= int(share * 2**40)).toPandas()
     y = np.sort(sample["_label"].to_numpy()) if len(sample) else np.array([low, high])
@@ -314,10 +323,10 @@ def fit_quantile_trees(data: DataFrame, names: Sequence[str], label: str, id_col
 
 def save_quantile_trees(spark: SparkSession, model: QuantileTrees, path: str) -> None:
     """Store one ensemble as a Parquet table with a row per tree."""
-    rows = [(model.alpha, model.base, i, f.tolist(), t.tolist(), v.tolist())
-            for i, (f, t, v) in enumerate(zip(model.feature, model.threshold, model.value))]
+    rows = [(model.alpha, model.base, i, f.tolist(), t.tolist(), v.tolist(), g.tolist())
+            for i, (f, t, v, g) in enumerate(zip(model.feature, model.threshold, model.value, model.gain))]
     spark.createDataFrame(rows, "alpha double, base double, tree int, feature array<int>, "
-                                "threshold array<double>, value array<double>") \
+                                "threshold array<double>, value array<double>, gain array<double>") \
         .coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -325,6 +334,7 @@ def load_quantile_trees(spark: SparkSession, path: str) -> QuantileTrees:
     """Load an ensemble stored by :func:`save_quantile_trees`."""
     rows = spark.read.parquet(path).orderBy("tree").collect()
     if not rows:
-        return QuantileTrees(0.5, 0.0, np.empty((0, 1), np.int64), np.empty((0, 1)), np.empty((0, 2)))
+        return QuantileTrees(0.5, 0.0, np.empty((0, 1), np.int64), np.empty((0, 1)), np.empty((0, 2)),
+                             np.empty((0, 1)))
     return QuantileTrees(rows[0]["alpha"], rows[0]["base"],
-                         *(np.array([r[c] for r in rows]) for c in ("feature", "threshold", "value")))
+                         *(np.array([r[c] for r in rows]) for c in ("feature", "threshold", "value", "gain")))

@@ -1,13 +1,12 @@
 """Global boosted-tree models over all series at once.
 
-The squared-error model is MLlib's ``GBTRegressor`` in a ``Pipeline`` with a
-``VectorAssembler``, so training is distributed over the feature table's
-partitions.  MLlib has no pinball loss, so the quantile models come from
+The squared-error model and the quantile models come from
 :mod:`panelcast.models.quantile_boosting`, with the same boosting parameters.
+MLlib's ``GBTRegressor`` starts several jobs per tree level, which takes minutes
+for 500 trees however small the panel is, and it has no pinball loss.
 
 Fitted models are stored once per input folder and reused.  Recursive
-forecasts score the exported trees inside ``applyInPandas`` tasks, one
-series per group.
+forecasts score the trees inside ``applyInPandas`` tasks, one series per group.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +27,6 @@ from panelcast.config import (
     VALIDATION_START,
 )
 from panelcast.functions.text import scenario_key
-from panelcast.models import trees as tr
 from panelcast.models.quantile_boosting import (
     QuantileTrees,
     fit_quantile_trees,
@@ -43,7 +38,7 @@ from panelcast.operators import features as ft
 from panelcast.operators import metrics as mt
 from panelcast.operators.splits import split_by_fraction
 from panelcast.plans.master import stored_master
-from panelcast.session import dataset_store, path_exists, spread_by
+from panelcast.session import dataset_store, path_exists, ship_package, spread_by
 from panelcast.sources import json_report
 
 log = logging.getLogger(__name__)
@@ -55,26 +50,6 @@ QUANTILE_BASE = ["mes", "ano", "lag_1", "lag_3", "lag_12", "rolling_mean_3", "ro
                  "n_estabelecimentos_sif", "n_estab_fert_ativos"]
 
 
-def _stage_path(spark: SparkSession, pipeline_path: str, index: int) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{pipeline_path}/stages")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-    return f"{pipeline_path}/stages/{[n for n in names if n.startswith(f'{index}_')][0]}"
-
-
-def gbt_estimator(features_col: str = "features", label_col: str = "label",
-                  params=DEFAULT_TREE_PARAMS, max_bins: int = 32) -> GBTRegressor:
-    """MLlib GBT with the library's default boosting parameters; ``max_bins``
-    bounds the split points tried per feature."""
-    return GBTRegressor(featuresCol=features_col, labelCol=label_col, lossType="squared",
-                        maxIter=params.n_estimators, stepSize=params.learning_rate,
-                        maxDepth=params.max_depth, subsamplingRate=params.subsample,
-                        featureSubsetStrategy=str(params.colsample_bytree),
-                        minInstancesPerNode=max(1, int(params.min_child_weight)),
-                        seed=params.seed, maxBins=max_bins)
-
-
 def encoded_features(feats: DataFrame, uf_vocab, class_vocab,
                      base=BASE_FEATURES) -> tuple[DataFrame, list[str]]:
     """Feature rows with one-hot key columns; returns (frame, feature columns).
@@ -95,25 +70,38 @@ def feature_names(uf_vocab, class_vocab, base=BASE_FEATURES) -> list[str]:
 
 
 def fit_point_model(train: DataFrame, names: list[str], path: str,
-                    label: str = "quantidade_cabecas") -> PipelineModel:
-    """Fit the squared-error pipeline and store it at ``path``."""
-    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
-    data = train.select(*names, F.col(label).cast("double").alias("label"))
-    data = data.persist()
-    model = Pipeline(stages=[assembler, gbt_estimator()]).fit(data)
-    model.write().overwrite().save(path)
+                    label: str = "quantidade_cabecas", params=DEFAULT_TREE_PARAMS) -> QuantileTrees:
+    """Fit the squared-error model and store it at ``path``."""
+    data = train.select(*KEYS, "data", *names, label).persist()
+    model = fit_quantile_trees(data, names, label, [*KEYS, "data"], [None], params)[0]
     data.unpersist()
-    return PipelineModel.load(path)
+    save_quantile_trees(train.sparkSession, model, path)
+    return model
 
 
 def stored_point_model(spark: SparkSession, train: DataFrame, names: list[str],
-                       path: str) -> PipelineModel:
-    """The stored pipeline at ``path`` when complete, else a fresh fit."""
-    if path_exists(spark, f"{path}/stages") and path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return PipelineModel.load(path)
+                       path: str) -> QuantileTrees:
+    """The stored model at ``path`` when complete, else a fresh fit."""
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return load_quantile_trees(spark, path)
     return fit_point_model(train, names, path)
 
 
+SCORED_DDL = "uf string, especie_normalizada string, data date, actual double, prediction double"
+
+
+def score_rows(rows: DataFrame, names: list[str], model: QuantileTrees) -> DataFrame:
+    """Actual head count and prediction of every feature row."""
+    ship_package(rows.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            yield pdf[[*KEYS, "data", "actual"]].assign(prediction=model.predict(pdf[names].to_numpy(float)))
+
+    actual = F.col("quantidade_cabecas").cast("double").alias("actual")
+    return rows.select(*KEYS, "data", actual, *names).mapInPandas(run, SCORED_DDL)
+
+
 def _holdout(spark: SparkSession, source_dir: str):
     from panelcast.plans.panel import stored_features
 
@@ -129,11 +117,8 @@ def _holdout(spark: SparkSession, source_dir: str):
 
 def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-step predictions on validation rows, using their true lags."""
-    enc, _, _, model = _holdout(spark, source_dir)
-    val = enc.where(F.col("data") >= F.lit(VALIDATION_START))
-    scored = model.transform(val)
-    return scored.select(*KEYS, "data", F.col("quantidade_cabecas").cast("double").alias("actual"),
-                         F.col("prediction").alias("prediction"))
+    enc, names, _, model = _holdout(spark, source_dir)
+    return score_rows(enc.where(F.col("data") >= F.lit(VALIDATION_START)), names, model)
 
 
 def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,8 +137,7 @@ def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of total split gain of every named feature of the global model."""
     _, _, names, model = _holdout(spark, source_dir)
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(n, float(v)) for n, v in zip(names, imp)]
+    rows = list(zip(names, model.importances(len(names)).tolist()))
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
@@ -198,9 +182,9 @@ def recursive_paths(uf_vocab, class_vocab, predict):
     return run
 
 
-def _recursive_point(master: DataFrame, trees, weights, uf_vocab, class_vocab,
+def _recursive_point(master: DataFrame, model: QuantileTrees, uf_vocab, class_vocab,
                      horizon: int) -> DataFrame:
-    forecast = recursive_paths(uf_vocab, class_vocab, lambda x: tr.predict_ensemble(trees, weights, x))
+    forecast = recursive_paths(uf_vocab, class_vocab, model.predict)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return forecast(pdf, horizon)
@@ -220,20 +204,18 @@ def global_point_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     uv, cv = ft.vocabulary(train, "uf"), ft.vocabulary(train, "especie_normalizada")
     enc, names = encoded_features(labelled, uv, cv)
     store = dataset_store(spark, source_dir)
-    path = f"{store}/models/point_gbt"
-    model = stored_point_model(spark, enc.where(F.col("tree_split") == "train"), names, path)
-    test = model.transform(enc.where(F.col("tree_split") == "test"))
-    e = F.col("quantidade_cabecas") - F.col("prediction")
+    model = stored_point_model(spark, enc.where(F.col("tree_split") == "train"), names,
+                               f"{store}/models/point_gbt")
+    test = score_rows(enc.where(F.col("tree_split") == "test"), names, model)
+    e = F.col("actual") - F.col("prediction")
     metrics = test.agg(F.avg(F.abs(e)).alias("MAE"), F.sqrt(F.avg(e * e)).alias("RMSE"),
-                       mt.r2_column("quantidade_cabecas", "prediction").alias("R2"))
+                       mt.r2_column("actual", "prediction").alias("R2"))
     json_report.write_report(
         metrics.select(F.lit(REPORT_TASK).alias("task"), F.lit("global").alias("scenario"),
                        F.create_map(F.lit("MAE"), "MAE", F.lit("RMSE"), "RMSE", F.lit("R2"), "R2")
                        .alias("metrics")),
         f"{store}/reports/point_test_metrics")
-    trees, weights = tr.load_ensemble(spark, _stage_path(spark, path, 1))
-    out = _recursive_point(stored_master(spark, source_dir), trees, weights, uv, cv,
-                           POINT_HORIZON)
+    out = _recursive_point(stored_master(spark, source_dir), model, uv, cv, POINT_HORIZON)
     fpath = f"{store}/forecasts/point_forecast"
     out.write.mode("overwrite").parquet(fpath)
     return spark.read.parquet(fpath)

@@ -8,7 +8,7 @@ import numpy as np
 
 from panelcast.config import DEFAULT_TREE_PARAMS
 from panelcast.models import quantile_boosting as qb
-from panelcast.plans.global_models import model_store
+from panelcast.plans.global_models import fit_point_model, model_store
 
 ALPHAS = (0.05, 0.5, 0.95)
 
@@ -60,3 +60,20 @@ def test_reloaded_models_score_every_feature_row_the_same(spark):
     rows = model_store(spark, folder, params).collect()
     assert {r["quantile"] for r in rows} == set(ALPHAS)
     assert rows and all(r["same"] for r in rows)
+
+
+def test_point_model_of_a_small_panel_needs_few_jobs(spark, tmp_path):
+    # invented rows: y follows b, and a only a little
+    df, X, y = _planted(spark, 400)
+    rows = df.selectExpr("'MT' uf", "'AVES' especie_normalizada", "date_add(DATE'2000-01-01', int(id)) data", "a",
+                         "b", "y quantidade_cabecas")
+    spark.sparkContext.setJobGroup("point-model", "fit")
+    try:
+        model = fit_point_model(rows, ["a", "b"], str(tmp_path / "model"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("point-model")) < 30
+    assert len(model.value) == DEFAULT_TREE_PARAMS.n_estimators
+    assert np.mean((model.predict(X) - y) ** 2) < 0.1 * np.var(y)
+    share = qb.load_quantile_trees(spark, str(tmp_path / "model")).importances(2)
+    assert share[1] > share[0] > 0 and abs(share.sum() - 1) < 1e-9
