@@ -13,7 +13,7 @@ from panelcast.operators import clean as cl
 from panelcast.operators import features as ft
 from panelcast.operators import metrics as mt
 from panelcast.operators import splits as sp
-from panelcast.operators.aggregate import monthly_sum
+from panelcast.operators.aggregate import monthly_sum, profile_table
 from panelcast.plans.files import read_clean_csv, write_clean_csv
 from panelcast.session import dataset_store
 from panelcast.sources.report_files import read_report_csv, split_fields
@@ -197,6 +197,16 @@ def test_approx_profile_is_close_to_exact(spark):
         assert abs(rank - p * len(vals)) <= 0.01 * len(vals) + 1
 
 
+def test_profile_counts_every_column_without_copying_rows(spark, capsys):
+    df = spark.createDataFrame([(1, "a", None), (1, "A", None), (2, None, None)], "id long, `odd.name` string, none int")
+    found = profile_table(df)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "id", "bigint", 3, 3, 2), (2, "odd.name", "string", 3, 2, 2), (3, "none", "int", 3, 0, 0)]
+    assert {r["rows"] for r in profile_table(df.limit(0)).collect()} == {0}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # it holds each row once per column
+
+
 def test_accent_folding_is_optional(spark):
     # invented category texts
     df = spark.createDataFrame([("Suíno",), ("Leitão",), ("FRANGO",)], "c string")
