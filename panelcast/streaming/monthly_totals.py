@@ -46,9 +46,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
     landed_path = f"{store}/landed_lines"
     lines = batch.select(*RAW_COLUMNS).withColumn("data", parse_month("mes_ano")) \
         .where(F.col("data").isNotNull())
-    lines.write.mode("append").partitionBy("data").parquet(landed_path)
+    # few files per month, however many tasks read the batch
+    lines.hint("rebalance", "data").write.mode("append").partitionBy("data").parquet(landed_path)
     months = lines.select("data").distinct()
-    landed = spark.read.schema(lines.schema).parquet(landed_path).join(months, "data", "left_semi")
+    # named in the filter, so that folders of other months are not read
+    touched = [row["data"] for row in months.collect()]
+    landed = spark.read.schema(lines.schema).parquet(landed_path).where(F.col("data").isin(touched))
     current = current_report_lines(landed.drop("data")).withColumn("data", parse_month("mes_ano"))
     # one marker row per touched month makes every touched partition be
     # rewritten, also when none of its groups remains valid

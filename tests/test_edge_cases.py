@@ -238,6 +238,21 @@ def test_stream_batch_clears_a_month_that_becomes_invalid(spark):
         [(dt.date(2020, 2, 1), 5.0, 1)]
 
 
+def test_stream_batch_lands_one_file_per_month_and_reads_its_own_months(spark, tmp_path):
+    from panelcast.streaming import monthly_totals as mt
+
+    # invented landed lines of two months, in eight partitions
+    lines = spark.range(0, 80, 1, 8).selectExpr(
+        "id line_id", "IF(id % 2 = 0, '01/2020', '02/2020') mes_ano", "'MT' uf_procedencia", "'VACA' categoria",
+        "'1' qtd", "id sif_id", "string(null) overflow", "timestamp'2020-03-01' loaded_at")
+    store = str(tmp_path)
+    mt.apply_batch(spark, lines, store)
+    assert len(list(tmp_path.glob("landed_lines/*/*.parquet"))) == 2
+    mt.apply_batch(spark, lines.withColumn("mes_ano", F.lit("no month")), store)
+    assert sorted((r["data"], r["lines"]) for r in mt.read_totals(spark, store).collect()) == \
+        [(dt.date(2020, 1, 1), 40), (dt.date(2020, 2, 1), 40)]
+
+
 def _planted_regressors(spark):
     # regressor readings generated from fixed formulas for the test
     rows, rid = [], 0
