@@ -270,8 +270,6 @@ def tune_many(X: np.ndarray, y: np.ndarray, X_val: np.ndarray, y_val: np.ndarray
     gam = np.array([float(t["gamma"]) for t in trials])
     mcw = np.array([float(t["min_child_weight"]) for t in trials])
     rngs = [np.random.default_rng(seed) for _ in trials]
-    vi_all = _ValidPositions(edges, nb)[tuple(range(p))]
-    fi_all = vi_all // nb
     D = int(depth.max())
     n_int = 2 ** D - 1
     base = float(np.mean(y))
@@ -315,40 +313,40 @@ def tune_many(X: np.ndarray, y: np.ndarray, X_val: np.ndarray, y_val: np.ndarray
                 break
             sel = np.nonzero(grow)[0]
             key = ti[sel] * (2 ** level) + (node[sel] - (2 ** level - 1))
-            groups, local, cnt = np.unique(key, return_inverse=True, return_counts=True)
+            cnt = np.bincount(key, minlength=A * 2 ** level)
             # a node with fewer than 2 * min_child_weight rows cannot split
-            can = cnt >= 2 * mcw[act[groups // (2 ** level)]]
+            can = (cnt > 0) & (cnt >= 2 * np.repeat(mcw[act], 2 ** level))
             if not can.any():
                 break
-            if not can.all():
-                keep = can[local]
-                sel = sel[keep]
-                groups, local = np.unique(key[keep], return_inverse=True)
+            keep = can[key]
+            sel = sel[keep]
+            groups, local = np.flatnonzero(can), (np.cumsum(can) - 1)[key[keep]]
             ng = len(groups)
-            idx = (local[:, None] * p + np.arange(p)[None, :]) * nb + B[ri[sel]]
+            idx = ((local[:, None] * p + np.arange(p)[None, :]) * nb + B[ri[sel]]).ravel()
             size = ng * p * nb
-            G = np.bincount(idx.ravel(), weights=np.repeat(gi[sel], p), minlength=size) \
-                .reshape(ng, p, nb)
-            H = np.bincount(idx.ravel(), minlength=size).reshape(ng, p, nb).astype(float)
-            GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
-            Gt, Ht = GL[:, :, -1:], HL[:, :, -1:]
-            GLv, HLv = GL.reshape(ng, -1)[:, vi_all], HL.reshape(ng, -1)[:, vi_all]
-            Gtv, Htv = Gt[:, fi_all, 0], Ht[:, fi_all, 0]
-            GR, HR = Gtv - GLv, Htv - HLv
-            gain = GLv ** 2 / (HLv + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gtv ** 2 / (Htv + LAMBDA)
+            G = np.bincount(idx, weights=np.repeat(gi[sel], p), minlength=size).reshape(-1, nb)
+            H = np.bincount(idx, minlength=size).reshape(-1, nb)
+            # Most bins of a small node hold no row, and a split there equals the one
+            # at the last bin before that does: only bins with rows are compared.
+            used = np.flatnonzero(H)
+            GL, HL = np.cumsum(G, axis=1), np.cumsum(H, axis=1)
+            row = used // nb
+            of = row // p
+            Gt, Ht = GL[row, -1], HL[row, -1]
+            GL, HL = GL.ravel()[used], HL.ravel()[used]
+            GR, HR = Gt - GL, Ht - HL
+            gain = GL ** 2 / (HL + LAMBDA) + GR ** 2 / (HR + LAMBDA) - Gt ** 2 / (Ht + LAMBDA)
             g_trial = groups // (2 ** level)
             g_node = groups % (2 ** level) + (2 ** level - 1)
-            mc = mcw[act[g_trial]][:, None]
-            ok = (HLv >= mc) & (HR >= mc) & cmask[g_trial][:, fi_all]
+            mc = mcw[act[g_trial]][of]
+            ok = (HL >= mc) & (HR >= mc) & cmask[g_trial].ravel()[row]
             gain = np.where(ok, gain, -np.inf)
-            if gain.shape[1] == 0:
-                break
-            bk = np.argmax(gain, axis=1)
-            bg = gain[np.arange(ng), bk]
-            bi = vi_all[bk]
+            bg = np.maximum.reduceat(gain, np.searchsorted(of, np.arange(ng)))
+            top = np.flatnonzero(gain == bg[of])
+            bi = used[top[np.searchsorted(of[top], np.arange(ng))]]  # the first best of each node
             split = np.isfinite(bg) & (0.5 * bg > gam[act[g_trial]])
             ks = np.nonzero(split)[0]
-            feat[g_trial[ks], g_node[ks]] = bi[ks] // nb
+            feat[g_trial[ks], g_node[ks]] = bi[ks] // nb % p
             thr[g_trial[ks], g_node[ks]] = bi[ks] % nb
             node = 2 * node + 1 + (B[ri, feat[ti, node]] > thr[ti, node])
         # rows of trees that stopped early keep descending left to depth D
