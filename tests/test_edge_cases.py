@@ -91,6 +91,16 @@ def test_long_quoted_fields(spark):
         assert df.select(split_fields(F.col("l"), sep)).first()[0] == fields
 
 
+def test_lines_with_and_without_quotes_split_alike(spark):
+    # Made-up lines: a quoted last field must not change how the others are cut.
+    for sep in (";", "|", "."):
+        for fields in (["a", "b"], ["", "a", "", ""], ["", ""], [""], ["a b", "\\", "é"]):
+            line = sep.join(fields)
+            df = spark.createDataFrame([(line, f'{line}{sep}"x"')], "plain string, quoted string")
+            row = df.select(split_fields(F.col("plain"), sep), split_fields(F.col("quoted"), sep)).first()
+            assert row[0] == fields and row[1] == [*fields, "x"]
+
+
 def test_csv_keeps_microseconds(spark, scratch_dir):
     path = f"{scratch_dir}/micro"
     rows = spark.sql("SELECT timestamp_ntz'2024-01-02 03:04:05.456789' AS a, timestamp'2024-01-02 03:04:05.000001' AS b")
