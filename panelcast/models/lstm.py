@@ -44,50 +44,73 @@ def unpack(theta: np.ndarray, n_in: int, u1: int, u2: int, d: int) -> dict[str,
     return out
 
 
-def _sig(x):
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+def _sigmoid(z):
+    """Replace ``z`` by its sigmoid."""
+    np.clip(z, -30, 30, out=z)
+    np.exp(np.negative(z, out=z), out=z)
+    z += 1
+    np.divide(1, z, out=z)
 
 
 def _lstm_forward(X, W, R, b):
-    """Outputs of all steps, and what the backward pass needs of each step."""
+    """Outputs of all steps, and what the backward pass needs of each step.
+
+    Steps come first in the kept arrays, so that one step's rows lie together.
+    """
     N, T, _ = X.shape
     U = R.shape[0]
-    inputs = X @ W + b
-    H = np.zeros((N, T + 1, U), X.dtype)  # H[:, t] is the state before step t
-    C = np.zeros((N, T + 1, U), X.dtype)
-    gates = np.empty_like(inputs)
+    gates = np.empty((T, N, 4 * U), X.dtype)
+    np.add((X @ W).swapaxes(0, 1), b, out=gates)
+    H = np.zeros((T + 1, N, U), X.dtype)  # H[t] is the state before step t
+    C = np.zeros((T + 1, N, U), X.dtype)
+    bent = np.empty((T, N, U), X.dtype)  # tanh of the cells after step t
     for t in range(T):
-        z = inputs[:, t] + H[:, t] @ R
-        z[:, 2 * U:3 * U] *= 2  # tanh(x) = 2 sigmoid(2x) - 1
-        z = _sig(z)
-        z[:, 2 * U:3 * U] = 2 * z[:, 2 * U:3 * U] - 1
+        z = gates[t]
+        z += H[t] @ R
         i, f, g, o = z[:, :U], z[:, U:2 * U], z[:, 2 * U:3 * U], z[:, 3 * U:]
-        gates[:, t] = z
-        C[:, t + 1] = f * C[:, t] + i * g
-        H[:, t + 1] = o * np.tanh(C[:, t + 1])
-    return H[:, 1:], (X, H, C, gates)
-
-
-def _lstm_backward(dH, cache, W, R):
-    X, H, C, gates = cache
+        g *= 2  # tanh(x) = 2 sigmoid(2x) - 1
+        _sigmoid(z)
+        g *= 2
+        g -= 1
+        np.multiply(f, C[t], out=C[t + 1])
+        C[t + 1] += i * g
+        np.tanh(C[t + 1], out=bent[t])
+        np.multiply(o, bent[t], out=H[t + 1])
+    return H[1:].swapaxes(0, 1), (X, H, C, gates, bent)
+
+
+def _lstm_backward(dH, cache, R):
+    """Gradients of the gates' inputs, and of both weight tables and the bias."""
+    X, H, C, gates, bent = cache
     N, T, U = dH.shape
-    dZ = np.empty_like(gates)
+    dZ = np.empty((N, T, 4 * U), X.dtype)
+    dz, slope = np.empty((2, N, 4 * U), X.dtype)
     dh = np.zeros((N, U), X.dtype)
     dc = np.zeros((N, U), X.dtype)
     for t in reversed(range(T)):
-        z = gates[:, t]
+        z, tc = gates[t], bent[t]
         i, f, g, o = z[:, :U], z[:, U:2 * U], z[:, 2 * U:3 * U], z[:, 3 * U:]
-        dh = dh + dH[:, t]
-        tc = np.tanh(C[:, t + 1])
-        dc = dc + dh * o * (1 - tc * tc)
-        slope = z * (1 - z)
+        dh += dH[:, t]
+        dc += dh * o * (1 - tc * tc)
+        np.subtract(1, z, out=slope)
+        slope *= z
         slope[:, 2 * U:3 * U] = 1 - g * g
-        dZ[:, t] = np.concatenate([dc * g, dc * C[:, t], dc * i, dh * tc], axis=1) * slope
-        dc = dc * f
-        dh = dZ[:, t] @ R.T
+        np.multiply(dc, g, out=dz[:, :U])
+        np.multiply(dc, C[t], out=dz[:, U:2 * U])
+        np.multiply(dc, i, out=dz[:, 2 * U:3 * U])
+        np.multiply(dh, tc, out=dz[:, 3 * U:])
+        dz *= slope
+        dZ[:, t] = dz
+        dc *= f
+        np.matmul(dz, R.T, out=dh)
     flat = dZ.reshape(N * T, 4 * U)
-    before = H[:, :-1].reshape(N * T, U)
-    return dZ @ W.T, X.reshape(N * T, -1).T @ flat, before.T @ flat, flat.sum(axis=0)
+    before = H[:-1].swapaxes(0, 1).reshape(N * T, U)
+    return dZ, X.reshape(N * T, -1).T @ flat, before.T @ flat, flat.sum(axis=0)
+
+
+def _mask(shape, rate, dtype, rng):
+    """Inverted dropout: 0 at ``rate`` of the places, else what keeps the mean."""
+    return (rng.random(shape, np.float32) >= rate) * dtype.type(1.0 / (1.0 - rate))
 
 
 def loss_and_grad(theta, X, y, dims, dropout: float | tuple[float, float] = 0.0, rng=None):
@@ -98,12 +121,12 @@ def loss_and_grad(theta, X, y, dims, dropout: float | tuple[float, float] = 0.0,
     H1, c1 = _lstm_forward(X, p["W1"], p["R1"], p["b1"])
     m1 = m2 = None
     if first > 0:
-        m1 = ((rng.random(H1.shape, np.float32) >= first) / (1.0 - first)).astype(X.dtype)
+        m1 = _mask(H1.shape, first, X.dtype, rng)
         H1 = H1 * m1
     H2, c2 = _lstm_forward(H1, p["W2"], p["R2"], p["b2"])
     last = H2[:, -1, :]
     if second > 0:
-        m2 = ((rng.random(last.shape, np.float32) >= second) / (1.0 - second)).astype(X.dtype)
+        m2 = _mask(last.shape, second, X.dtype, rng)
         last = last * m2
     a = last @ p["Wd"] + p["bd"]
     r = np.maximum(a, 0)
@@ -120,10 +143,11 @@ def loss_and_grad(theta, X, y, dims, dropout: float | tuple[float, float] = 0.0,
     dH2[:, -1, :] = da @ p["Wd"].T
     if m2 is not None:
         dH2[:, -1, :] *= m2
-    dH1, g["W2"], g["R2"], g["b2"] = _lstm_backward(dH2, c2, p["W2"], p["R2"])
+    dZ2, g["W2"], g["R2"], g["b2"] = _lstm_backward(dH2, c2, p["R2"])
+    dH1 = dZ2 @ p["W2"].T
     if m1 is not None:
         dH1 = dH1 * m1
-    _, g["W1"], g["R1"], g["b1"] = _lstm_backward(dH1, c1, p["W1"], p["R1"])
+    _, g["W1"], g["R1"], g["b1"] = _lstm_backward(dH1, c1, p["R1"])
     flat = np.concatenate([g[name].ravel() for name, _ in shapes(*dims)])
     return loss, flat
 
