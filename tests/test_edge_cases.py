@@ -217,6 +217,18 @@ def test_profile_counts_every_column_without_copying_rows(spark, capsys):
     assert "Expand" not in capsys.readouterr().out  # it holds each row once per column
 
 
+def test_cleaning_prepares_each_category_text_once(spark, capsys):
+    # invented report line
+    lines = spark.createDataFrame(
+        [(1, "1/2020", " mt\u00a0", "Vaca e Ave", "\u00a07.5 ", 3, dt.datetime(2020, 2, 1))],
+        "line_id long, mes_ano string, uf_procedencia string, categoria string, qtd string, sif_id long, "
+        "loaded_at timestamp")
+    found = cl.drop_null_rows(lines)
+    assert list(map(tuple, found.collect())) == [(1, dt.date(2020, 1, 1), "MT", "AVES", 7.5)]
+    found.explain()
+    assert capsys.readouterr().out.count("upper(categoria") == 1  # not once per search term
+
+
 def test_accent_folding_is_optional(spark):
     # invented category texts
     df = spark.createDataFrame([("Suíno",), ("Leitão",), ("FRANGO",)], "c string")
